@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return.
+
+Each statement lives in its own ``.sql`` file beside the job module that
+computes the query, named after the query; tables are visible as views
+named after the input tables.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_PLANS = Path(__file__).parent / "plans"
+
+
+def _load() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(_PLANS.glob("*.sql"))}
+
+
+ORACLES: dict[str, str] = _load()

@@ -1,6 +1,7 @@
 """Scans, change streams and sinks."""
 
 from shelfwise.sources.tables import (
+    ensure_folder,
     is_directory,
     latest_version,
     load,
@@ -12,6 +13,7 @@ from shelfwise.sources.tables import (
 from shelfwise.sources.sinks import write_keyed, write_rejects, write_snapshot
 
 __all__ = [
+    "ensure_folder",
     "is_directory",
     "latest_version",
     "load",

@@ -46,6 +46,14 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def ensure_folder(spark: SparkSession, path: str) -> str:
+    """Create ``path`` (and parents) if it does not exist yet; returns it."""
+    p, fs = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        fs.mkdirs(p)
+    return path
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming scan of a named input table.
