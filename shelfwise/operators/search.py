@@ -64,14 +64,14 @@ def query_terms(requests: DataFrame, fields: dict[str, str] = FIELD_ANALYZER) ->
 
 
 def text_search(post: DataFrame, stats: DataFrame, requests: DataFrame, boost: float = BOOST,
-                broadcast_rows: int = 1_000_000) -> DataFrame:
+                broadcast_rows: int = 1_000_000, fields: dict[str, str] = FIELD_ANALYZER) -> DataFrame:
     """``(query_id, id, irscore)`` for every product matching at least one query term.
 
     Query terms are joined to the term statistics first (small), then to the
     postings; the query side is broadcast when a count shows it fits, so a
     very common term (``men`` in ``gender``) does not skew a shuffle.
     """
-    q = query_terms(requests).join(stats, ["field", "term"])
+    q = query_terms(requests, fields).join(stats, ["field", "term"])
     if q.count() <= broadcast_rows:
         q = F.broadcast(q)
     idf = F.log(1.0 + (F.col("docs") - F.col("df") + 0.5) / (F.col("df") + 0.5))

@@ -17,7 +17,7 @@ def dedupe_click_events(spark: SparkSession, tables: str) -> DataFrame:
 def parse_event_times(spark: SparkSession, tables: str) -> DataFrame:
     """Text event times parsed to UTC instants and written back, per delivery offset."""
     clicks = events.dedupe_clicks(load(spark, tables, "click_log").select("event_seq", "event_time"))
-    return events.parse_event_times(clicks).select("event_seq", "event_time", "event_ts", "event_text")
+    return events.parse_event_times(clicks).select("event_seq", "event_ts", "event_text")
 
 
 def quarantine_click_events(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
