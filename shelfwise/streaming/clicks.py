@@ -4,7 +4,11 @@ Redelivered click copies repeat the whole row, ``ingested_at`` included, so
 deduplication keys on ``event_seq`` within a watermark on ``ingested_at``:
 a copy arriving while its key is in state is dropped by the state, one
 arriving after the watermark passed it is dropped as late.  Either way it
-counts once, and the state stays bounded by the watermark delay.
+counts once, and the state stays bounded by the watermark delay.  This
+relies on records landing in ``ingested_at`` order (it rises with the
+delivery offset), give or take the delay.  ``delay=None`` deduplicates
+exactly whatever the arrival order, at the price of keeping every
+``event_seq`` in state.
 """
 
 from __future__ import annotations
@@ -24,9 +28,11 @@ QUARANTINE_TABLE = "quarantine"
 
 
 def deduped_clicks(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None,
-                   delay: str = REDELIVERY_WINDOW) -> DataFrame:
+                   delay: str | None = REDELIVERY_WINDOW) -> DataFrame:
     """The click log as a stream with redelivered copies dropped."""
     clicks = stream_table(spark, tables, "click_log", max_files_per_trigger)
+    if delay is None:
+        return clicks.dropDuplicates(["event_seq"])
     return clicks.withWatermark("ingested_at", delay).dropDuplicatesWithinWatermark(["event_seq"])
 
 
@@ -64,10 +70,11 @@ FUNNEL_LOG = "funnel_changes"
 
 
 def live_funnel_counts(spark: SparkSession, tables: str, workspace: str | Workspace | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       delay: str | None = REDELIVERY_WINDOW) -> DataFrame:
     """Funnel counts per product kept by a streaming aggregation; the current counts."""
     ws = resolve(spark, workspace, "live_funnel_counts")
-    counts = events.funnel_counts(deduped_clicks(spark, tables, max_files_per_trigger))
+    counts = events.funnel_counts(deduped_clicks(spark, tables, max_files_per_trigger, delay))
     target = ws.table(FUNNEL_LOG)
     q = run(counts.writeStream.outputMode("update")
             .foreachBatch(lambda b, i: append_version(b, i, target))
@@ -82,7 +89,8 @@ SALES_LOG = "daily_sales_changes"
 
 
 def live_sales_features(spark: SparkSession, tables: str, workspace: str | Workspace | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        delay: str | None = REDELIVERY_WINDOW) -> DataFrame:
     """Daily sales aggregates kept by a streaming aggregation; features with previous-day values.
 
     Late events update their own day's row; the previous-day columns are
@@ -90,7 +98,7 @@ def live_sales_features(spark: SparkSession, tables: str, workspace: str | Works
     day also changes the next day's ``old_`` values.
     """
     ws = resolve(spark, workspace, "live_sales_features")
-    daily = pricing.daily_sales(deduped_clicks(spark, tables, max_files_per_trigger))
+    daily = pricing.daily_sales(deduped_clicks(spark, tables, max_files_per_trigger, delay))
     target = ws.table(SALES_LOG)
     q = run(daily.writeStream.outputMode("update")
             .foreachBatch(lambda b, i: append_version(b, i, target))
