@@ -41,3 +41,18 @@ def wishlist_items(spark: SparkSession, tables: str) -> DataFrame:
 def wishlist_to_cart_adds(spark: SparkSession, tables: str) -> DataFrame:
     """Cart adds of quantity 1 emitted by wishlist moves."""
     return carts.wishlist_to_cart_adds(_actions(spark, tables))
+
+
+# Reference SQL (DuckDB).
+
+WISHLIST_ITEMS_SQL = """
+WITH w AS (SELECT DISTINCT seq, cart_id, action, id FROM cart_actions WHERE list = 'wish' AND id IS NOT NULL)
+SELECT cart_id, id, count(*) FILTER (WHERE action = 'to_cart') AS moved
+FROM w GROUP BY cart_id, id
+HAVING arg_max(action, seq) FILTER (WHERE action IN ('add', 'remove')) = 'add'
+"""
+
+WISHLIST_TO_CART_ADDS_SQL = """
+SELECT DISTINCT cart_id, seq, id, CAST(1 AS BIGINT) AS quantity
+FROM cart_actions WHERE list = 'wish' AND action = 'to_cart' AND id IS NOT NULL
+"""

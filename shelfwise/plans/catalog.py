@@ -187,3 +187,182 @@ def upsert_patch_catalog(spark: SparkSession, tables: str, target: str | None =
     target = target or work_folder(spark, "upsert_patch_catalog") + "/catalog"
     write_keyed(out, target)
     return spark.read.parquet(target).select("id", "count", "atp", "score")
+
+
+# Reference SQL (DuckDB).
+
+def _json(doc: str, field: str, sql_type: str) -> str:
+    if sql_type == "VARCHAR":
+        return f"json_extract_string({doc}, '$.{field}')"
+    return f"TRY_CAST(json_extract_string({doc}, '$.{field}') AS {sql_type})"
+
+
+_DOC_TYPES = {"count": "BIGINT", "atp": "INTEGER", "price": "DOUBLE", "score": "DOUBLE",
+              "pred_price": "DOUBLE", "price_elasticity": "DOUBLE"}
+
+
+def _merged_columns() -> str:
+    cols = []
+    for feed in catalog.FEEDS:
+        for col, field in catalog.FEED_FIELDS[feed]:
+            expr = _json("doc", field, _DOC_TYPES.get(col, "VARCHAR"))
+            cols.append(f'max(CASE WHEN feed = \'{feed}\' THEN {expr} END) AS "{col}"')
+    return ",\n       ".join(cols)
+
+
+MAINTAIN_CATALOG_SQL = f"""
+SELECT id,
+       {_merged_columns()}
+FROM (SELECT feed, id, arg_max(doc, seq) AS doc FROM feed_changes GROUP BY feed, id)
+GROUP BY id
+"""
+
+SERVING_SQL = f"""
+SELECT c.id, c."count", CASE WHEN c.atp IS NULL THEN NULL WHEN c.atp = 0 THEN 0 ELSE 1 END AS atp,
+       link, title, mfg_brand_name, price, articleType, baseColour, gender, masterCategory, subCategory, season,
+       score, pred_price, price_elasticity, price * pred_price AS discountedPrice, e.vec
+FROM ({MAINTAIN_CATALOG_SQL}) c LEFT JOIN title_embeddings e ON c.id = e.id
+"""
+
+MAINTAIN_SERVING_CATALOG_SQL = SERVING_SQL
+
+COMPLETE_PRODUCTS_SQL = f"""
+SELECT id, title, mfg_brand_name, articleType, score, price FROM ({SERVING_SQL})
+WHERE articleType IS NOT NULL AND mfg_brand_name IS NOT NULL AND title IS NOT NULL AND score IS NOT NULL
+  AND price IS NOT NULL AND articleType <> 'null' AND mfg_brand_name <> 'null' AND title <> 'null'
+"""
+
+FEATURED_TYPES_SQL = "('Tshirts', 'Shirts', 'Casual Shoes', 'Watches', 'Handbags')"
+
+AVAILABLE_PRODUCTS_SQL = f"""
+SELECT id, articleType FROM ({SERVING_SQL}) WHERE atp = 1 AND articleType IN {FEATURED_TYPES_SQL}
+"""
+
+FEATURED_PRODUCTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY price_elasticity ASC NULLS FIRST, pred_price ASC NULLS FIRST,
+                                        score DESC NULLS LAST, id) AS INTEGER) AS rank,
+       id, price_elasticity, pred_price, score
+FROM ({SERVING_SQL}) WHERE atp = 1 AND articleType IN {FEATURED_TYPES_SQL}
+ORDER BY rank LIMIT 20
+"""
+
+LOOKUP_PRODUCTS_SQL = f"""
+SELECT id, title, price, discountedPrice, atp, score FROM ({SERVING_SQL})
+WHERE id IN (SELECT id FROM cart_actions WHERE id IS NOT NULL)
+"""
+
+PRODUCT_CARDS_SQL = f"""
+SELECT id, substr(title, 1, 30) AS title_short, substr(mfg_brand_name, 1, 25) AS brand_short,
+       coalesce(round(price_elasticity * 100, 2), 0) AS elasticity_pct,
+       coalesce(price_elasticity < 0, false) AS elasticity_negative,
+       printf('%.2f', round(discountedPrice, 2)) AS price_text, NOT coalesce(atp > 0, false) AS sold_out
+FROM ({SERVING_SQL})
+"""
+
+_LATEST_SQL = "SELECT id, arg_max(doc, seq) AS doc FROM feed_changes WHERE feed = '{feed}' GROUP BY id"
+
+LATEST_SCORES_SQL = f"SELECT id, {_json('doc', 'score', 'DOUBLE')} AS score FROM ({_LATEST_SQL.format(feed='scores')})"
+LATEST_PRICES_SQL = (f"SELECT id, {_json('doc', 'pred_price', 'DOUBLE')} AS pred_price, "
+                     f"{_json('doc', 'price_elasticity', 'DOUBLE')} AS price_elasticity "
+                     f"FROM ({_LATEST_SQL.format(feed='prices')})")
+
+CONFORM_PRODUCT_FEED_SQL = """
+SELECT CAST(id AS VARCHAR) AS id, productDisplayName AS title, brandName AS mfg_brand_name, productDisplayName,
+       brandName, price, articleType, baseColour, colour1, gender, masterCategory, subCategory, season, usage, year,
+       product_description
+FROM product_feed
+"""
+
+ASSEMBLE_CATALOG_OUTER_SQL = f"""
+WITH d AS (SELECT CAST(id AS VARCHAR) AS id, productDisplayName AS title, price FROM product_feed),
+sc AS ({LATEST_SCORES_SQL}), pr AS ({LATEST_PRICES_SQL})
+SELECT coalesce(s.id, i.id, d.id, sc.id, pr.id) AS id, s."count", s.atp, i.link, d.title, d.price, sc.score,
+       pr.pred_price
+FROM stock_feed s
+FULL JOIN image_feed i ON s.id = i.id
+FULL JOIN d ON coalesce(s.id, i.id) = d.id
+FULL JOIN sc ON coalesce(s.id, i.id, d.id) = sc.id
+FULL JOIN pr ON coalesce(s.id, i.id, d.id, sc.id) = pr.id
+"""
+
+REBUILD_CATALOG_SQL = f"""
+WITH sc AS ({LATEST_SCORES_SQL}), pr AS ({LATEST_PRICES_SQL})
+SELECT s.id, s."count", CASE WHEN s.atp IS NULL THEN NULL WHEN s.atp = 0 THEN 0 ELSE 1 END AS atp, i.link,
+       d.productDisplayName AS title, d.brandName AS mfg_brand_name, d.price, d.articleType, d.baseColour, d.colour1,
+       d.gender, d.masterCategory, d.subCategory, d.season, d.usage, d.year, d.product_description, sc.score,
+       pr.pred_price, pr.price_elasticity, d.price * pr.pred_price AS discountedPrice, e.vec
+FROM stock_feed s
+JOIN image_feed i ON s.id = i.id
+JOIN product_feed d ON s.id = CAST(d.id AS VARCHAR)
+JOIN sc ON s.id = sc.id
+JOIN pr ON s.id = pr.id
+LEFT JOIN title_embeddings e ON s.id = e.id
+"""
+
+FEED_COUNTS_SQL = f"""
+SELECT 'stock_feed' AS source, count(*) AS rows, count(DISTINCT id) AS distinct_ids FROM stock_feed
+UNION ALL SELECT 'image_feed', count(*), count(DISTINCT id) FROM image_feed
+UNION ALL SELECT 'product_feed', count(*), count(DISTINCT CAST(id AS VARCHAR)) FROM product_feed
+UNION ALL SELECT 'title_embeddings', count(*), count(DISTINCT id) FROM title_embeddings
+UNION ALL SELECT 'scores', count(DISTINCT seq), count(DISTINCT id) FROM feed_changes WHERE feed = 'scores'
+UNION ALL SELECT 'prices', count(DISTINCT seq), count(DISTINCT id) FROM feed_changes WHERE feed = 'prices'
+UNION ALL SELECT 'catalog', count(*), count(DISTINCT id) FROM ({REBUILD_CATALOG_SQL})
+"""
+
+DUPLICATE_FEED_KEYS_SQL = """
+SELECT 'product_feed' AS source, CAST(id AS VARCHAR) AS id, count(*) AS copies FROM product_feed
+  WHERE id IS NOT NULL GROUP BY 2 HAVING count(*) >= 2
+UNION ALL SELECT 'image_feed', id, count(*) FROM image_feed WHERE id IS NOT NULL GROUP BY 2 HAVING count(*) >= 2
+UNION ALL SELECT 'stock_feed', id, count(*) FROM stock_feed WHERE id IS NOT NULL GROUP BY 2 HAVING count(*) >= 2
+UNION ALL SELECT 'id_mapping', product_id, count(*) FROM id_mapping WHERE product_id IS NOT NULL GROUP BY 2
+  HAVING count(*) >= 2
+UNION ALL SELECT 'title_embeddings', id, count(*) FROM title_embeddings WHERE id IS NOT NULL GROUP BY 2
+  HAVING count(*) >= 2
+"""
+
+CATALOG_GAPS_SQL = """
+WITH k AS (SELECT 'stock' AS s, id FROM stock_feed
+           UNION ALL SELECT 'images', id FROM image_feed
+           UNION ALL SELECT 'descriptions', CAST(id AS VARCHAR) FROM product_feed
+           UNION ALL SELECT 'scores', id FROM feed_changes WHERE feed = 'scores'
+           UNION ALL SELECT 'prices', id FROM feed_changes WHERE feed = 'prices')
+SELECT id, bool_or(s = 'stock') AS in_stock, bool_or(s = 'images') AS in_images,
+       bool_or(s = 'descriptions') AS in_descriptions, bool_or(s = 'scores') AS in_scores,
+       bool_or(s = 'prices') AS in_prices,
+       bool_or(s = 'stock') AND bool_or(s = 'images') AND bool_or(s = 'descriptions') AND bool_or(s = 'scores')
+         AND bool_or(s = 'prices') AS complete
+FROM k WHERE id IS NOT NULL GROUP BY id
+"""
+
+DECODE_FEED_CHANGES_SQL = f"""
+SELECT seq, feed, id, json_extract_string(doc, '$.id') AS doc_id,
+       CASE WHEN feed = 'stock' THEN {_json('doc', 'count', 'BIGINT')} END AS "count",
+       CASE WHEN feed = 'stock' THEN {_json('doc', 'atp', 'INTEGER')} END AS atp,
+       CASE WHEN feed = 'images' THEN {_json('doc', 'link', 'VARCHAR')} END AS link,
+       CASE WHEN feed = 'descriptions' THEN {_json('doc', 'productDisplayName', 'VARCHAR')} END AS title,
+       CASE WHEN feed = 'descriptions' THEN {_json('doc', 'brandName', 'VARCHAR')} END AS mfg_brand_name,
+       CASE WHEN feed = 'descriptions' THEN {_json('doc', 'price', 'DOUBLE')} END AS price,
+       CASE WHEN feed = 'descriptions' THEN {_json('doc', 'articleType', 'VARCHAR')} END AS articleType,
+       CASE WHEN feed = 'scores' THEN {_json('doc', 'score', 'DOUBLE')} END AS score,
+       CASE WHEN feed = 'prices' THEN {_json('doc', 'pred_price', 'DOUBLE')} END AS pred_price,
+       CASE WHEN feed = 'prices' THEN {_json('doc', 'price_elasticity', 'DOUBLE')} END AS price_elasticity
+FROM (SELECT DISTINCT * FROM feed_changes) WHERE json_valid(doc) AND json_type(doc) = 'OBJECT'
+"""
+
+UPSERT_REPLACE_STOCK_SQL = f"""
+WITH n AS (SELECT id, {_json('doc', 'count', 'BIGINT')} AS "count", {_json('doc', 'atp', 'INTEGER')} AS atp
+           FROM ({_LATEST_SQL.format(feed='stock')}))
+SELECT id, "count", atp FROM n
+UNION ALL SELECT id, "count", atp FROM stock_feed WHERE id NOT IN (SELECT id FROM n)
+"""
+
+UPSERT_PATCH_CATALOG_SQL = f"""
+WITH st AS (SELECT id, {_json('doc', 'count', 'BIGINT')} AS "count", {_json('doc', 'atp', 'INTEGER')} AS atp
+            FROM ({_LATEST_SQL.format(feed='stock')})),
+sc AS ({LATEST_SCORES_SQL})
+SELECT coalesce(s.id, st.id, sc.id) AS id,
+       CASE WHEN st.id IS NOT NULL THEN st."count" ELSE s."count" END AS "count",
+       CASE WHEN st.id IS NOT NULL THEN st.atp ELSE s.atp END AS atp,
+       sc.score
+FROM stock_feed s FULL JOIN st ON s.id = st.id FULL JOIN sc ON coalesce(s.id, st.id) = sc.id
+"""

@@ -76,3 +76,35 @@ def publish_stock_updates(spark: SparkSession, tables: str, target: str | None =
                    "request_id", "pos")
      .write.mode("overwrite").parquet(target))
     return ledger
+
+
+# Reference SQL (DuckDB).
+
+MATCH_STOCK_SQL = """
+SELECT p.event_seq, s.id, CAST(coalesce(p."count", 1) AS BIGINT) AS units, s."count" AS opening_count
+FROM (SELECT DISTINCT event_seq, product_id, "count" FROM click_log WHERE event_type = 'purchase') p
+JOIN stock_feed s ON p.product_id = s.id
+"""
+
+STOCK_LEDGER_SQL = f"""
+WITH l AS (SELECT event_seq, id,
+                  opening_count - CAST(sum(units) OVER (PARTITION BY id ORDER BY event_seq
+                                                        ROWS UNBOUNDED PRECEDING) AS BIGINT) AS c
+           FROM ({MATCH_STOCK_SQL}))
+SELECT event_seq, id, c AS "count", CAST(CASE WHEN c > 0 THEN 1 WHEN c <= 0 THEN 0 END AS INTEGER) AS atp FROM l
+"""
+
+QUARANTINE_PUSH_REQUESTS_SQL = """
+WITH r AS (
+  SELECT request_id,
+         CASE WHEN NOT json_valid(body) THEN 'invalid_json'
+              WHEN json_type(body) <> 'OBJECT' THEN 'not_object'
+              WHEN coalesce(json_type(body, '$.topic'), '') <> 'VARCHAR' THEN 'no_topic'
+              WHEN json_type(body, '$.message') = 'OBJECT' THEN NULL
+              WHEN json_type(body, '$.message') = 'ARRAY'
+                   AND coalesce(list_bool_and(list_transform(json_extract(body, '$.message[*]'),
+                                                             lambda e: json_type(e) = 'OBJECT')), true) THEN NULL
+              ELSE 'bad_message' END AS reason
+  FROM push_requests)
+SELECT request_id, reason FROM r WHERE reason IS NOT NULL
+"""

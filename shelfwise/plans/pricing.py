@@ -89,3 +89,46 @@ def top_discounts(spark: SparkSession, tables: str) -> DataFrame:
     """The ten largest discounts from the latest price multiplier of each product."""
     prices = catalog.latest_feed(load(spark, tables, "feed_changes"), "prices")
     return pricing.top_discounts(prices)
+
+
+# Reference SQL (DuckDB).
+
+SUMMARY_SQL = """
+SELECT id, sum(coalesce(total_sales, 0)) AS total_sales, sum(coalesce(old_sales, 0)) AS old_sales,
+       coalesce(avg(avg_price), 0) AS avg_price, coalesce(avg(max_price), 0) AS max_price,
+       coalesce(avg(min_price), 0) AS min_price, coalesce(avg(old_avg_price), 0) AS old_avg_price
+FROM (SELECT DISTINCT * FROM sales_periods) GROUP BY id
+"""
+
+SUMMARIZE_SALES_SQL = SUMMARY_SQL
+
+PRICE_ELASTICITY_SQL = f"""
+SELECT id, CASE WHEN old_sales + total_sales = 0 OR old_avg_price + avg_price = 0
+                     OR old_avg_price - avg_price + 1 = 0 THEN NULL
+                ELSE ((old_sales - total_sales) / (old_sales + total_sales))
+                     / ((old_avg_price - avg_price + 1) / (old_avg_price + avg_price)) END AS price_elasticity
+FROM ({SUMMARY_SQL})
+"""
+
+SALES_FEATURES_SQL = """
+WITH v AS (SELECT *, try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') AS ts
+           FROM (SELECT DISTINCT * FROM click_log)
+           WHERE product_id IS NOT NULL
+             AND regexp_matches(event_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$')),
+d AS (SELECT product_id AS id, CAST(ts AS DATE) AS day,
+             CAST(sum(CASE WHEN event_type = 'purchase' THEN coalesce("count", 1) END) AS DOUBLE) AS total_sales,
+             avg(price) AS avg_price, max(price) AS max_price, min(price) AS min_price
+      FROM v WHERE ts IS NOT NULL GROUP BY ALL)
+SELECT id, day, total_sales, avg_price, max_price, min_price,
+       lag(avg_price) OVER w AS old_avg_price, lag(total_sales) OVER w AS old_sales
+FROM d WINDOW w AS (PARTITION BY id ORDER BY day)
+"""
+
+TOP_DISCOUNTS_SQL = """
+WITH l AS (SELECT id, arg_max(doc, seq) AS doc FROM feed_changes WHERE feed = 'prices' GROUP BY id),
+p AS (SELECT id, TRY_CAST(json_extract_string(doc, '$.pred_price') AS DOUBLE) AS pred_price FROM l),
+d AS (SELECT id, pred_price, CAST(ceil((1 - pred_price) * 100) AS BIGINT) AS discount FROM p
+      WHERE pred_price IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY discount DESC, id) AS INTEGER) AS rank, id, pred_price, discount
+FROM d ORDER BY discount DESC, id LIMIT 10
+"""

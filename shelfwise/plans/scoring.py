@@ -32,3 +32,42 @@ def product_scores(spark: SparkSession, tables: str, target: str | None = None)
 def product_scores_cart_corrected(spark: SparkSession, tables: str) -> DataFrame:
     """Score variant whose cart rate uses each product's own cart count."""
     return score_table(spark, tables, cart_numerator="cart")
+
+
+# Reference SQL (DuckDB).  DuckDB has no Beta CDF; I_x(a, b) is summed as the
+# series  x^a (1-x)^b  sum_j  Gamma(a+b+j) / (Gamma(a+1+j) Gamma(b))  x^j.
+
+def _priors_sql(cart_numerator: str) -> str:
+    from shelfwise.plans.clicks import FUNNEL_SQL
+
+    return f"""
+WITH f AS ({FUNNEL_SQL}),
+m AS (SELECT avg(total_views) AS v, avg(purchase) AS ap, avg(cart) AS ac FROM f)
+SELECT product_id, total_views, purchase, cart,
+       ap AS purchase_alpha, v - ap AS purchase_beta, ac AS cart_alpha, v - ac AS cart_beta,
+       (purchase + ap) / nullif(total_views + v, 0) AS purchase_pct,
+       ({cart_numerator} + ac) / nullif(total_views + v, 0) AS cart_pct
+FROM f, m
+"""
+
+
+def _beta_sql(x: str, a: str, b: str) -> str:
+    return (f"(SELECT sum(exp(({a} + j) * ln({x}) + {b} * ln(1 - {x}) + lgamma({a} + {b} + j)"
+            f" - lgamma({a} + 1 + j) - lgamma({b}))) FROM range(2000) t(j))")
+
+
+def _scores_sql(cart_numerator: str) -> str:
+    return f"""
+WITH p AS ({_priors_sql(cart_numerator)}),
+s AS (SELECT product_id,
+             CASE WHEN purchase_alpha > 0 AND purchase_beta > 0 AND cart_alpha > 0 AND cart_beta > 0
+                  THEN 70 * {_beta_sql('purchase_pct', 'purchase_alpha', 'purchase_beta')}
+                     + 30 * {_beta_sql('cart_pct', 'cart_alpha', 'cart_beta')} END AS score
+      FROM p)
+SELECT m.product_uid, s.score FROM id_mapping m LEFT JOIN s ON m.product_id = s.product_id
+"""
+
+
+FUNNEL_PRIORS_SQL = _priors_sql("purchase")
+PRODUCT_SCORES_SQL = _scores_sql("purchase")
+PRODUCT_SCORES_CART_CORRECTED_SQL = _scores_sql("cart")

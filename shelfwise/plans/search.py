@@ -151,3 +151,153 @@ def replay_search_requests(spark: SparkSession, tables: str) -> DataFrame:
             .unionByName(shape(fac, "facets", "value", "count", facet="facet", count="total_hits"))
             .unionByName(shape(sug, "suggest", "suggestion", "irscore", count="count"))
             .unionByName(shape(feat, "featured", "id", "score")))
+
+
+# Reference SQL (DuckDB).  The analyzers are the same regular expressions
+# (RE2 and Java agree on these classes), generated per indexed field.
+
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def _tokens_sql(expr: str, analyzer: str) -> str:
+    from shelfwise.functions.text import SIMPLE_TOKEN, STANDARD_TOKEN
+
+    pattern = STANDARD_TOKEN if analyzer == "standard" else SIMPLE_TOKEN
+    return f"regexp_extract_all(lower({expr}), {_sql_literal(pattern)})"
+
+
+def _postings_sql() -> str:
+    from shelfwise.functions.text import FIELD_ANALYZER
+    from shelfwise.plans.catalog import SERVING_SQL
+
+    per_field = "\n  UNION ALL ".join(f"SELECT id, '{f}' AS field, {_tokens_sql(f, a)} AS toks FROM s"
+                                      for f, a in FIELD_ANALYZER.items())
+    return f"""
+WITH s AS ({SERVING_SQL}),
+x AS (SELECT field, id, toks, len(toks) AS n FROM ({per_field}) WHERE len(toks) > 0)
+SELECT field, id, term, n AS len, count(*) AS tf FROM (SELECT field, id, n, unnest(toks) AS term FROM x) GROUP BY ALL
+"""
+
+
+POSTINGS_SQL = _postings_sql()
+
+TERM_STATISTICS_SQL = f"""
+WITH p AS ({POSTINGS_SQL}),
+t AS (SELECT field, term, count(*) AS df, CAST(sum(tf) AS BIGINT) AS occurrences FROM p GROUP BY ALL),
+f AS (SELECT field, count(*) AS docs, avg(len) AS avg_len FROM (SELECT DISTINCT field, id, len FROM p) GROUP BY field)
+SELECT t.field, t.term, t.df, t.occurrences, f.docs, f.avg_len FROM t JOIN f USING (field)
+"""
+
+
+def _requests_sql(mode: str, text: bool = True, vec: bool = False) -> str:
+    cond = [f"mode = '{mode}'"] + (["text IS NOT NULL"] if text else []) + (["qvec IS NOT NULL"] if vec else [])
+    return f"SELECT query_id, text, qvec FROM search_requests WHERE {' AND '.join(cond)}"
+
+
+def _text_hits_sql(mode: str, vec: bool = False) -> str:
+    from shelfwise.functions.text import FIELD_ANALYZER
+
+    per_field = "\n  UNION ALL ".join(
+        f"SELECT query_id, '{f}' AS field, unnest({_tokens_sql('text', a)}) AS term FROM q"
+        for f, a in FIELD_ANALYZER.items())
+    return f"""
+WITH t AS ({TERM_STATISTICS_SQL}),
+p AS ({POSTINGS_SQL}),
+q AS ({_requests_sql(mode, True, vec)}),
+qt AS (SELECT DISTINCT query_id, field, term FROM ({per_field}))
+SELECT qt.query_id, p.id,
+       sum(3 * ln(1 + (t.docs - t.df + 0.5) / (t.df + 0.5)) * p.tf
+           / (p.tf + 1.2 * (1 - 0.75 + 0.75 * p.len / t.avg_len))) AS irscore
+FROM qt JOIN p USING (field, term) JOIN t USING (field, term)
+GROUP BY qt.query_id, p.id
+"""
+
+
+TEXT_SEARCH_SQL = _text_hits_sql("text")
+
+
+def _serving():
+    from shelfwise.plans.catalog import SERVING_SQL
+
+    return SERVING_SQL
+
+
+SEARCH_RESULTS_PAGE_SQL = f"""
+WITH h AS (SELECT query_id, id, CAST(printf('%.8e', irscore) AS DOUBLE) AS irscore FROM ({TEXT_SEARCH_SQL})),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY irscore DESC, id) AS r FROM h)
+        WHERE r <= 20),
+s AS ({_serving()})
+SELECT query_id,
+       CAST(row_number() OVER (PARTITION BY query_id ORDER BY irscore DESC, score DESC NULLS LAST,
+                                                      price_elasticity ASC NULLS FIRST, id) AS INTEGER) AS rank,
+       top.id, irscore, score, price_elasticity, discountedPrice, title
+FROM top LEFT JOIN s USING (id)
+"""
+
+
+def _facets_sql(hits: str) -> str:
+    return f"""
+WITH h AS ({hits}), s AS ({_serving()}),
+j AS (SELECT h.query_id, s.mfg_brand_name, s.articleType FROM h JOIN s USING (id)),
+tot AS (SELECT query_id, count(*) AS total_hits FROM j GROUP BY ALL),
+c AS (SELECT query_id, 'mfg_brand_name' AS facet, mfg_brand_name AS value, count(*) AS "count" FROM j
+      WHERE mfg_brand_name IS NOT NULL GROUP BY ALL
+      UNION ALL
+      SELECT query_id, 'articleType', articleType, count(*) FROM j WHERE articleType IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY query_id, facet ORDER BY "count" DESC, value) AS rn FROM c)
+SELECT query_id, facet, value, "count", total_hits FROM r JOIN tot USING (query_id) WHERE rn <= 10
+"""
+
+
+TEXT_FACETS_SQL = _facets_sql(_text_hits_sql("facets"))
+
+_USABLE = "{v} IS NOT NULL AND list_max(list_transform({v}, lambda x: abs(x))) > 0"
+
+
+def _vector_top_sql(pairs: str) -> str:
+    return f"""
+SELECT query_id, CAST(rank AS INTEGER) AS rank, id, vscore FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY vscore DESC, id) AS rank FROM ({pairs}))
+WHERE rank <= 100
+"""
+
+
+VECTOR_SEARCH_SQL = _vector_top_sql(f"""
+  WITH s AS ({_serving()}),
+  c AS (SELECT id, CAST(vec AS DOUBLE[]) AS vec FROM s WHERE {_USABLE.format(v='vec')}),
+  q AS (SELECT query_id, CAST(qvec AS DOUBLE[]) AS qvec FROM ({_requests_sql('vector', False, True)})
+        WHERE {_USABLE.format(v='qvec')})
+  SELECT q.query_id, c.id, (1 + list_cosine_similarity(q.qvec, c.vec)) / 2 AS vscore FROM q, c""")
+
+HYBRID_SEARCH_SQL = _vector_top_sql(f"""
+  WITH h AS ({_text_hits_sql('hybrid', vec=True)}), s AS ({_serving()}),
+  c AS (SELECT id, CAST(vec AS DOUBLE[]) AS vec FROM s WHERE {_USABLE.format(v='vec')}),
+  q AS (SELECT query_id, CAST(qvec AS DOUBLE[]) AS qvec FROM ({_requests_sql('hybrid', True, True)})
+        WHERE {_USABLE.format(v='qvec')})
+  SELECT h.query_id, h.id, (1 + list_cosine_similarity(q.qvec, c.vec)) / 2 AS vscore
+  FROM h JOIN c USING (id) JOIN q USING (query_id)""")
+
+VECTOR_FACETS_SQL = _facets_sql(VECTOR_SEARCH_SQL)
+
+EDGE_GRAMS_SQL = """
+WITH w AS (SELECT query, unnest(string_split_regex(lower(query), '\\s+')) AS word FROM suggestion_log)
+SELECT DISTINCT query, substr(word, 1, n) AS gram FROM w, range(3, 8) t(n)
+WHERE length(word) >= 3 AND n <= length(word)
+"""
+
+AUTOCOMPLETE_SQL = f"""
+WITH g AS ({EDGE_GRAMS_SQL}),
+s AS (SELECT DISTINCT query, "count" FROM suggestion_log),
+q AS ({_requests_sql('suggest')}),
+w AS (SELECT query_id, pos, substr(word, 1, 7) AS w FROM (
+        SELECT query_id, unnest(string_split_regex(lower(text), '\\s+')) AS word,
+               generate_subscripts(string_split_regex(lower(text), '\\s+'), 1) AS pos FROM q)
+      WHERE length(word) >= 3),
+m AS (SELECT w.query_id, w.pos, g.query, min(levenshtein(w.w, g.gram)) AS d
+      FROM w JOIN g ON substr(w.w, 1, 3) = substr(g.gram, 1, 3) GROUP BY ALL HAVING min(levenshtein(w.w, g.gram)) <= 2),
+sc AS (SELECT m.query_id, s.query, s."count", sum(1.0 / (1 + d)) AS irscore FROM m JOIN s USING (query) GROUP BY ALL)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, query AS suggestion, "count", irscore FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY irscore DESC, "count" DESC NULLS LAST, query) AS rank
+  FROM sc) WHERE rank <= 10
+"""
