@@ -75,10 +75,12 @@ def cart_totals(lines: DataFrame) -> DataFrame:
 
 
 def checkouts(actions: DataFrame) -> DataFrame:
-    """Checkout rows, numbered 1, 2, ... within their cart."""
+    """Checkout rows, numbered 1, 2, ... within their cart (a block-split running count)."""
+    from shelfwise.operators.inventory import running_total
+
     c = actions.where((F.col("list") == "cart") & (F.col("action") == "checkout")).select(
-        "cart_id", "seq").distinct()
-    return c.withColumn("k", F.row_number().over(Window.partitionBy("cart_id").orderBy("seq")))
+        "cart_id", "seq").distinct().withColumn("one", F.lit(1))
+    return running_total(c, "cart_id", ["seq"], "one", "k").drop("one")
 
 
 def lines_at_checkouts(actions: DataFrame) -> DataFrame:
@@ -88,14 +90,16 @@ def lines_at_checkouts(actions: DataFrame) -> DataFrame:
     line.  The checkouts of the cart inside that interval form a contiguous
     run of checkout numbers, so each state is exploded over exactly the
     checkouts that see it and then equi-joined to them: no pairing of
-    checkouts with states outside their interval.
+    checkouts with states outside their interval.  Checkout numbers are
+    block-split running counts, so a very active cart is not one task.
     """
+    from shelfwise.operators.inventory import running_total
+
     states = line_states(cart_actions(actions))
     ck = checkouts(actions)
     events = (states.select("cart_id", "seq", F.lit(0).alias("is_ck"))
               .unionByName(ck.select("cart_id", "seq", F.lit(1).alias("is_ck"))))
-    before = events.withColumn("ck_before", F.sum("is_ck").over(
-        Window.partitionBy("cart_id").orderBy("seq").rowsBetween(*_RUNNING))).where(F.col("is_ck") == 0)
+    before = running_total(events, "cart_id", ["seq"], "is_ck", "ck_before").where(F.col("is_ck") == 0)
     total_ck = ck.groupBy("cart_id").agg(F.max("k").alias("n_ck"))
     line = Window.partitionBy("cart_id", "id").orderBy("seq")
     s = (states.join(before.select("cart_id", "seq", "ck_before"), ["cart_id", "seq"])

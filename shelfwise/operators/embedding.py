@@ -2,7 +2,8 @@
 
 The default encoder is feature hashing (Weinberger et al., 2009) of the
 standard-analyzer tokens into ``dim`` signed buckets, scaled to unit length.
-It is deterministic and runs entirely as Spark expressions.  It captures
+It is deterministic: tokens and hashes come from Spark expressions, and the
+bucket sums from NumPy on Arrow batches.  It captures
 shared words, not meaning: for semantic search supply a sentence model
 through :func:`pandas_encoder`, which runs it on Arrow batches.
 """
@@ -23,17 +24,29 @@ DIM = 384
 
 
 def hashing_encoder(dim: int = DIM) -> Callable[[Column], Column]:
-    """Encoder: token -> (bucket, sign) by xxhash64, summed per bucket, L2-normalized.
+    """Encoder: each token's xxhash64 ``h`` adds ``+1`` or ``-1`` (by ``(h // dim) % 2``)
+    to bucket ``h % dim``; the vector is L2-normalized, and null for text without tokens.
 
-    Null for text without tokens.
+    Tokenizing and hashing run in Spark; the per-row bucket sums run in NumPy
+    on Arrow batches (a per-bucket Spark lambda would be interpreted, not
+    code-generated).
     """
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    def fold(hashes: pd.Series) -> pd.Series:
+        out = []
+        for h in hashes:
+            if h is None or len(h) == 0:
+                out.append(None)
+                continue
+            hs = np.asarray(h, dtype=np.int64)
+            v = np.zeros(dim, dtype=np.float64)
+            np.add.at(v, np.mod(hs, dim), np.where(np.mod(np.floor_divide(hs, dim), 2) == 0, 1.0, -1.0))
+            n = np.linalg.norm(v)
+            out.append((v / n).astype(np.float32) if n > 0 else None)
+        return pd.Series(out, dtype=object)
+
     def encode(text: Column) -> Column:
-        hashed = F.transform(tokens(text, "standard"), lambda t: F.xxhash64(t))
-        buckets = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda i: F.aggregate(
-            F.filter(hashed, lambda h: F.pmod(h, F.lit(dim)) == i), F.lit(0.0),
-            lambda acc, h: acc + F.when(F.pmod(F.floor(h / dim), F.lit(2)) == 0, 1.0).otherwise(-1.0)))
-        length = F.sqrt(F.aggregate(buckets, F.lit(0.0), lambda acc, x: acc + x * x))
-        return F.when(length > 0, F.transform(buckets, lambda x: (x / length).cast("float")))
+        return fold(F.transform(tokens(text, "standard"), lambda t: F.xxhash64(t)))
     return encode
 
 

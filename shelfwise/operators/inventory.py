@@ -42,6 +42,13 @@ def match_stock(bought: DataFrame, stock: DataFrame, key: str = "product_id"):
     return matched, rejects
 
 
+def flag_stock_matches(bought: DataFrame, stock: DataFrame, key: str = "product_id") -> DataFrame:
+    """Purchases with their stock row when one matches (exact id), and a ``matched`` flag."""
+    opening = broadcast_if_small(stock.select(F.col("id"), F.col("count").alias("opening_count")))
+    joined = bought.join(opening, bought[key] == opening["id"], "left")
+    return joined.withColumn("matched", opening["id"].isNotNull())
+
+
 def running_total(df: DataFrame, key: str, order: list[str], value: str, out: str,
                   block: int = RUNNING_BLOCK) -> DataFrame:
     """Running sum of ``value`` per ``key`` in ``order``, split into bounded blocks.

@@ -29,7 +29,8 @@ K1, B, BOOST = 1.2, 0.75, 3.0
 FACET_FIELDS = ("mfg_brand_name", "articleType")
 
 # Requests answered per exact vector pass; larger request sets run in blocks.
-QUERY_BLOCK = 4096
+# A block's score matrix per Arrow batch is QUERY_BLOCK x batch rows doubles.
+QUERY_BLOCK = 1024
 
 
 # ------------------------------------------------------------------ index
@@ -131,25 +132,47 @@ _TOPK_SCHEMA = T.StructType([T.StructField("query_id", T.LongType()), T.StructFi
                              T.StructField("vscore", T.DoubleType())])
 
 
-def _local_topk(qids: np.ndarray, qmat: np.ndarray, k: int):
-    """``mapInPandas`` body: each partition's best ``k`` products per request."""
+def _topk_body(shared, k: int):
+    """``mapInPandas`` body: each partition's best ``k`` products per request.
+
+    Arrow batches are scored one at a time and merged into a running top-k
+    per request, so memory stays at one batch's score matrix plus ``k``
+    candidates per request, whatever the partition size.  Everything the
+    executors run is defined inside this factory, so it ships with the task.
+    """
+    def best_k(ids, scores):
+        # Per row, the k best entries by (score desc, id asc); a vectorized
+        # k-th-value cut keeps the survivors (ties included), ordered exactly.
+        m, n = scores.shape
+        take = min(k, n)
+        kth = np.partition(-scores, take - 1, axis=1)[:, take - 1] if n > take else None
+        out_ids = np.empty((m, take), dtype=object)
+        out_scores = np.empty((m, take))
+        for i in range(m):
+            row_ids = ids if ids.ndim == 1 else ids[i]
+            cand = np.nonzero(-scores[i] <= kth[i])[0] if kth is not None else np.arange(n)
+            order = sorted(cand.tolist(), key=lambda j: (-scores[i, j], row_ids[j]))[:take]
+            out_ids[i] = row_ids[order]
+            out_scores[i] = scores[i, order]
+        return out_ids, out_scores
+
     def run(batches):
-        ids, vecs = [], []
+        qids, qmat = shared.value
+        best = None
         for pdf in batches:
-            ids.extend(pdf["id"].tolist())
-            vecs.extend(pdf["vec"].tolist())
-        if not ids:
+            if pdf.empty:
+                continue
+            v = np.asarray([np.asarray(x, dtype=np.float64) for x in pdf["vec"]])
+            v /= np.linalg.norm(v, axis=1, keepdims=True)
+            top = best_k(np.asarray(pdf["id"].tolist(), dtype=object), (1.0 + qmat @ v.T) / 2.0)
+            if best is not None:
+                top = best_k(np.concatenate([best[0], top[0]], axis=1), np.concatenate([best[1], top[1]], axis=1))
+            best = top
+        if best is None:
             return
-        v = np.asarray([np.asarray(x, dtype=np.float64) for x in vecs])
-        v /= np.linalg.norm(v, axis=1, keepdims=True)
-        scores = (1.0 + qmat @ v.T) / 2.0
-        id_arr = np.asarray(ids, dtype=object)
-        id_rank = np.argsort(np.argsort(id_arr, kind="stable"), kind="stable")
-        take = min(k, len(ids))
-        for i, qid in enumerate(qids):
-            order = np.lexsort((id_rank, -scores[i]))[:take]
-            yield pd.DataFrame({"query_id": np.full(take, qid, dtype=np.int64),
-                                "id": id_arr[order], "vscore": scores[i][order]})
+        take = best[0].shape[1]
+        yield pd.DataFrame({"query_id": np.repeat(qids, take), "id": best[0].reshape(-1),
+                            "vscore": best[1].reshape(-1).astype(np.float64)})
     return run
 
 
@@ -178,11 +201,7 @@ def vector_search(catalog: DataFrame, requests: DataFrame, k: int = 100,
         qmat = np.asarray([np.asarray(r["qvec"], dtype=np.float64) for r in chunk])
         qmat /= np.linalg.norm(qmat, axis=1, keepdims=True)
         shared = spark.sparkContext.broadcast((qids, qmat))
-
-        def body(batches, shared=shared):
-            q_ids, q_mat = shared.value
-            yield from _local_topk(q_ids, q_mat, k)(batches)
-        parts.append(cands.mapInPandas(body, _TOPK_SCHEMA))
+        parts.append(cands.mapInPandas(_topk_body(shared, k), _TOPK_SCHEMA))
     if not parts:
         return spark.createDataFrame([], "query_id bigint, rank int, id string, vscore double")
     local = parts[0]

@@ -14,11 +14,17 @@ def _click_purchases(spark: SparkSession, tables: str) -> DataFrame:
     return inventory.purchases(events.dedupe_clicks(clicks))
 
 
-def match_stock(spark: SparkSession, tables: str, rejects: str | None = None) -> DataFrame:
-    """Purchases matched to their stock row; unmatched purchases go to a reject output."""
-    matched, rejected = inventory.match_stock(_click_purchases(spark, tables), load(spark, tables, "stock_feed"))
-    write_rejects(rejected, rejects or work_folder(spark, "match_stock") + "/rejects")
-    return matched.select("event_seq", "id", "units", "opening_count")
+def match_stock(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Purchases matched to their stock row; unmatched purchases go to a reject output.
+
+    One pass: a left join flags each purchase, and a single write lays the
+    matches out under ``matched=true`` and the rejects under ``matched=false``.
+    """
+    flagged = inventory.flag_stock_matches(_click_purchases(spark, tables), load(spark, tables, "stock_feed"))
+    target = target or work_folder(spark, "match_stock") + "/purchases"
+    flagged.write.mode("overwrite").partitionBy("matched").parquet(target)
+    return (spark.read.parquet(target).where(F.col("matched").cast("string") == "true")
+            .select("event_seq", "id", "units", "opening_count"))
 
 
 def stock_ledger(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,9 +52,8 @@ def route_push_requests(spark: SparkSession, tables: str, target: str | None = N
     requests = load(spark, tables, "push_requests")
     target = target or work_folder(spark, "route_push_requests")
     write_rejects(envelopes.invalid_requests(requests).select("request_id", "reason", "body"), target + "/rejects")
-    routed = envelopes.route_requests(requests)
-    routed.write.mode("overwrite").partitionBy("topic").parquet(target + "/topics")
-    return routed
+    envelopes.route_requests(requests).write.mode("overwrite").partitionBy("topic").parquet(target + "/topics")
+    return spark.read.parquet(target + "/topics").select("request_id", "pos", "topic", "value")
 
 
 def quarantine_push_requests(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
@@ -73,9 +78,9 @@ def publish_stock_updates(spark: SparkSession, tables: str, target: str | None =
     ledger = inventory.stock_ledger(matched, ["request_id", "pos"]).select("request_id", "pos", "id", "count", "atp")
     target = target or work_folder(spark, "publish_stock_updates") + "/atp"
     (ledger.select(F.col("id").alias("key"), F.to_json(F.struct("id", "count", "atp")).alias("value"),
-                   "request_id", "pos")
+                   "request_id", "pos", "id", "count", "atp")
      .write.mode("overwrite").parquet(target))
-    return ledger
+    return spark.read.parquet(target).select("request_id", "pos", "id", "count", "atp")
 
 
 # Reference SQL (DuckDB).

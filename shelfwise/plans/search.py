@@ -112,7 +112,8 @@ def replay_search_requests(spark: SparkSession, tables: str) -> DataFrame:
     Rows: ``query_id, mode, rank, item, score, facet, count``; ``item`` is a
     product id, a suggestion phrase or a facet value.
     """
-    s = serving(spark, tables)
+    # The serving catalog feeds every mode: materialize it once (reliable checkpoint).
+    s = serving(spark, tables).checkpoint(eager=True)
     post, terms = build_text_index(spark, tables)
     all_reqs = load(spark, tables, "search_requests").select("query_id", "mode", "text", "qvec")
 
