@@ -124,11 +124,14 @@ def checkout_totals(actions: DataFrame) -> DataFrame:
 
 
 def checkout_events(actions: DataFrame) -> DataFrame:
-    """One purchase per cart line at each checkout whose cart total is above 0."""
+    """One purchase per cart line at each checkout whose cart total is above 0.
+
+    The total is a window over the checkout's own lines (bounded by one cart's
+    size), so the lines are computed once.
+    """
     lines = lines_at_checkouts(actions)
-    totals = lines.groupBy("checkout_seq").agg(F.sum(F.col("price") * F.col("quantity")).alias("total"))
-    emitted = totals.where(F.col("total") > 0).select("checkout_seq")
-    return (lines.join(emitted, "checkout_seq", "left_semi")
+    total = F.sum(F.col("price") * F.col("quantity")).over(Window.partitionBy("checkout_seq"))
+    return (lines.withColumn("total", total).where(F.col("total") > 0)
             .select("cart_id", "checkout_seq", "id", F.col("quantity").alias("count"), "price"))
 
 

@@ -62,7 +62,8 @@ def rebuild_catalog(spark: SparkSession, tables: str, target: str | None = None,
     written = spark.read.parquet(target)
     stock, images, descriptions, scores_df, prices_df = _batch_feeds(spark, tables, scores, prices)
     catalog.id_counts({"stock_feed": stock, "image_feed": images, "product_feed": descriptions,
-                       "scores": scores_df, "prices": prices_df, "catalog": written}).show(truncate=False)
+                       "scores": catalog.conform_scores(scores_df), "prices": catalog.conform_prices(prices_df),
+                       "catalog": written}).show(truncate=False)
     return written
 
 

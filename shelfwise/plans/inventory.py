@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.functions.scalar import stock_flag
 from shelfwise.operators import carts, envelopes, events, inventory
 from shelfwise.sources import load, work_folder, write_rejects
 
@@ -33,14 +34,23 @@ def stock_ledger(spark: SparkSession, tables: str) -> DataFrame:
     return inventory.stock_ledger(matched, ["event_seq"]).select("event_seq", "id", "count", "atp")
 
 
-def checkout_stock_update(spark: SparkSession, tables: str, rejects: str | None = None) -> DataFrame:
-    """Opening stock minus all checkout purchases, per affected product; unknown ids rejected."""
+def checkout_stock_update(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Opening stock minus all checkout purchases, per affected product; unknown ids rejected.
+
+    The checkout purchases are computed once and written flagged
+    (``matched=true`` / ``matched=false``, the rejects); the stock update
+    aggregates the matched ones.
+    """
     bought = (carts.checkout_events(load(spark, tables, "cart_actions"))
-              .withColumn("units", F.coalesce(F.col("count"), F.lit(1)).cast("bigint")))
+              .withColumn("units", F.coalesce(F.col("count"), F.lit(1)).cast("bigint"))
+              .withColumnRenamed("id", "product_id"))
     stock = load(spark, tables, "stock_feed")
-    _, rejected = inventory.match_stock(bought, stock, key="id")
-    write_rejects(rejected, rejects or work_folder(spark, "checkout_stock_update") + "/rejects")
-    return inventory.final_stock(bought, stock, key="id")
+    target = target or work_folder(spark, "checkout_stock_update") + "/purchases"
+    inventory.flag_stock_matches(bought, stock).write.mode("overwrite").partitionBy("matched").parquet(target)
+    matched = spark.read.parquet(target).where(F.col("matched").cast("string") == "true")
+    sold = matched.groupBy("id").agg(F.sum("units").alias("sold"), F.max("opening_count").alias("opening"))
+    count = F.col("opening") - F.col("sold")
+    return sold.select("id", count.alias("count"), stock_flag(count).alias("atp"))
 
 
 def route_push_requests(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:

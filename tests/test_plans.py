@@ -29,7 +29,11 @@ JVM_ONLY = {
     "text_search": search.text_search,
     "search_results_page": search.search_results_page,
     "autocomplete": search.autocomplete,
+}
+
+ARROW_BATCHED = {
     "embed_titles": search.embed_titles,
+    "vector_search": search.vector_search,
 }
 
 
@@ -40,6 +44,13 @@ def test_no_python_and_no_cartesian(spark, sf001, name):
         assert bad not in plan, f"{name} plans {bad}"
 
 
+@pytest.mark.parametrize("name", sorted(ARROW_BATCHED))
+def test_python_runs_only_on_arrow_batches(spark, sf001, name):
+    plan = _plan(ARROW_BATCHED[name](spark, sf001))
+    assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+    assert "ArrowEvalPython" in plan or "MapInPandas" in plan
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(clicks.funnel_counts(spark, sf001))
     assert "ReadSchema: struct<event_seq:bigint,event_type:string,product_id:string>" in plan
