@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog, upserts
-from shelfwise.sources import load, work_folder, write_keyed, write_rejects
+from shelfwise.sources import load, work_folder, write_keyed, write_rejects, write_snapshot
 
 
 def serving(spark: SparkSession, tables: str) -> DataFrame:
@@ -58,8 +58,7 @@ def rebuild_catalog(spark: SparkSession, tables: str, target: str | None = None,
                     scores: DataFrame | None = None, prices: DataFrame | None = None) -> DataFrame:
     """Full rebuild of the serving catalog (inner join); writes it keyed by id and reports counts."""
     target = target or work_folder(spark, "rebuild_catalog") + "/serving_catalog"
-    write_keyed(rebuild_plan(spark, tables, scores, prices), target)
-    written = spark.read.parquet(target)
+    written = spark.read.parquet(write_keyed(rebuild_plan(spark, tables, scores, prices), target))
     stock, images, descriptions, scores_df, prices_df = _batch_feeds(spark, tables, scores, prices)
     catalog.id_counts({"stock_feed": stock, "image_feed": images, "product_feed": descriptions,
                        "scores": catalog.conform_scores(scores_df), "prices": catalog.conform_prices(prices_df),
@@ -173,8 +172,7 @@ def upsert_replace_stock(spark: SparkSession, tables: str, target: str | None =
     typed = changes.select("id", "seq", doc.getField("count").alias("count"), doc.getField("atp").alias("atp"))
     out = upserts.upsert_replace(load(spark, tables, "stock_feed"), typed)
     target = target or work_folder(spark, "upsert_replace_stock") + "/stock"
-    write_keyed(out, target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(write_keyed(out, target))
 
 
 def upsert_patch_catalog(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
@@ -186,8 +184,7 @@ def upsert_patch_catalog(spark: SparkSession, tables: str, target: str | None =
     current = load(spark, tables, "stock_feed").withColumn("score", F.lit(None).cast("double"))
     out = upserts.upsert_patch(current, typed, {"stock": ("count", "atp"), "scores": ("score",)})
     target = target or work_folder(spark, "upsert_patch_catalog") + "/catalog"
-    write_keyed(out, target)
-    return spark.read.parquet(target).select("id", "count", "atp", "score")
+    return spark.read.parquet(write_keyed(out, target)).select("id", "count", "atp", "score")
 
 
 # Reference SQL (DuckDB).

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.scalar import stock_flag
 from shelfwise.operators import carts, envelopes, events, inventory
-from shelfwise.sources import load, work_folder, write_rejects
+from shelfwise.sources import load, work_folder, write_rejects, write_snapshot
 
 
 def _click_purchases(spark: SparkSession, tables: str) -> DataFrame:
@@ -23,8 +23,8 @@ def match_stock(spark: SparkSession, tables: str, target: str | None = None) ->
     """
     flagged = inventory.flag_stock_matches(_click_purchases(spark, tables), load(spark, tables, "stock_feed"))
     target = target or work_folder(spark, "match_stock") + "/purchases"
-    flagged.write.mode("overwrite").partitionBy("matched").parquet(target)
-    return (spark.read.parquet(target).where(F.col("matched").cast("string") == "true")
+    path = write_snapshot(flagged, target, partition_by=["matched"])
+    return (spark.read.parquet(path).where(F.col("matched").cast("string") == "true")
             .select("event_seq", "id", "units", "opening_count"))
 
 
@@ -46,8 +46,8 @@ def checkout_stock_update(spark: SparkSession, tables: str, target: str | None =
               .withColumnRenamed("id", "product_id"))
     stock = load(spark, tables, "stock_feed")
     target = target or work_folder(spark, "checkout_stock_update") + "/purchases"
-    inventory.flag_stock_matches(bought, stock).write.mode("overwrite").partitionBy("matched").parquet(target)
-    matched = spark.read.parquet(target).where(F.col("matched").cast("string") == "true")
+    path = write_snapshot(inventory.flag_stock_matches(bought, stock), target, partition_by=["matched"])
+    matched = spark.read.parquet(path).where(F.col("matched").cast("string") == "true")
     sold = matched.groupBy("id").agg(F.sum("units").alias("sold"), F.max("opening_count").alias("opening"))
     count = F.col("opening") - F.col("sold")
     return sold.select("id", count.alias("count"), stock_flag(count).alias("atp"))
@@ -62,8 +62,8 @@ def route_push_requests(spark: SparkSession, tables: str, target: str | None = N
     requests = load(spark, tables, "push_requests")
     target = target or work_folder(spark, "route_push_requests")
     write_rejects(envelopes.invalid_requests(requests).select("request_id", "reason", "body"), target + "/rejects")
-    envelopes.route_requests(requests).write.mode("overwrite").partitionBy("topic").parquet(target + "/topics")
-    return spark.read.parquet(target + "/topics").select("request_id", "pos", "topic", "value")
+    path = write_snapshot(envelopes.route_requests(requests), target + "/topics", partition_by=["topic"])
+    return spark.read.parquet(path).select("request_id", "pos", "topic", "value")
 
 
 def quarantine_push_requests(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
@@ -87,10 +87,9 @@ def publish_stock_updates(spark: SparkSession, tables: str, target: str | None =
     matched, _ = inventory.match_stock(_request_purchases(spark, tables), load(spark, tables, "stock_feed"))
     ledger = inventory.stock_ledger(matched, ["request_id", "pos"]).select("request_id", "pos", "id", "count", "atp")
     target = target or work_folder(spark, "publish_stock_updates") + "/atp"
-    (ledger.select(F.col("id").alias("key"), F.to_json(F.struct("id", "count", "atp")).alias("value"),
-                   "request_id", "pos", "id", "count", "atp")
-     .write.mode("overwrite").parquet(target))
-    return spark.read.parquet(target).select("request_id", "pos", "id", "count", "atp")
+    messages = ledger.select(F.col("id").alias("key"), F.to_json(F.struct("id", "count", "atp")).alias("value"),
+                             "request_id", "pos", "id", "count", "atp")
+    return spark.read.parquet(write_snapshot(messages, target)).select("request_id", "pos", "id", "count", "atp")
 
 
 # Reference SQL (DuckDB).

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog, events, pricing
-from shelfwise.sources import load, work_folder, write_keyed
+from shelfwise.sources import load, next_version, work_folder, write_keyed
+from shelfwise.sources.tables import latest_version
 
 PRICE_MODEL = "price_model"
 
@@ -31,26 +32,28 @@ def price_elasticity(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fit_and_save_model(spark: SparkSession, tables: str, models: str, name: str = PRICE_MODEL):
-    """Fit the price model on the summarized sales periods and save it under ``models/name``.
+    """Fit the price model on the summarized sales periods and save it as a new version of ``name``.
 
-    The feature order is saved beside the model, so a caller can check it
-    before scoring.
+    Versions live in ``models/name/v=<n>``; the feature order is saved inside
+    the version, so a caller can check it before scoring.
     """
     summary = pricing.summarize_sales(load(spark, tables, "sales_periods"))
     model = pricing.train_price_model(summary)
-    path = f"{models.rstrip('/')}/{name}"
-    model.write().overwrite().save(path)
+    path = next_version(spark, f"{models.rstrip('/')}/{name}", marker="metadata")
+    model.write().save(path)
     spark.createDataFrame([(json.dumps(list(pricing.MODEL_FEATURES)),)], "features string") \
-        .write.mode("overwrite").json(path + "_features")
+        .write.json(path + "/feature_order")
     return path
 
 
 def load_model(spark: SparkSession, models: str, name: str = PRICE_MODEL):
-    """Load a saved price model by name, checking its recorded feature order."""
+    """Load the newest saved version of a price model by name, checking its feature order."""
     from pyspark.ml import PipelineModel
 
-    path = f"{models.rstrip('/')}/{name}"
-    recorded = json.loads(spark.read.json(path + "_features").first()["features"])
+    path = latest_version(spark, f"{models.rstrip('/')}/{name}", marker="metadata")
+    if path is None:
+        raise FileNotFoundError(f"no saved model {name} under {models}")
+    recorded = json.loads(spark.read.json(path + "/feature_order").first()["features"])
     if tuple(recorded) != pricing.MODEL_FEATURES:
         raise ValueError(f"model {name} expects features {recorded}")
     return PipelineModel.load(path)
@@ -79,8 +82,7 @@ def product_prices(spark: SparkSession, tables: str, models: str | None = None,
     summary = pricing.summarize_sales(load(spark, tables, "sales_periods"))
     prices = pricing.product_prices(summary, model)
     target = target or work_folder(spark, "product_prices") + "/prices"
-    write_keyed(prices, target)
-    written = spark.read.parquet(target)
+    written = spark.read.parquet(write_keyed(prices, target))
     pricing.top_discounts(written).show(10, truncate=False)
     return written
 

@@ -25,8 +25,7 @@ def score_table(spark: SparkSession, tables: str, cart_numerator: str = "purchas
 def product_scores(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Sellability scores per mapped catalog product; replaces the scores table."""
     target = target or work_folder(spark, "product_scores") + "/scores"
-    write_snapshot(score_table(spark, tables), target, ["product_uid", "score"])
-    return spark.read.parquet(target)
+    return spark.read.parquet(write_snapshot(score_table(spark, tables), target, ["product_uid", "score"]))
 
 
 def product_scores_cart_corrected(spark: SparkSession, tables: str) -> DataFrame:

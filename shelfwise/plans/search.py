@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog, embedding, search
 from shelfwise.plans.catalog import serving
-from shelfwise.sources import load, work_folder
+from shelfwise.sources import load, work_folder, write_snapshot
 
 
 def _requests(spark: SparkSession, tables: str, mode: str, need_text: bool = True,
@@ -24,10 +24,9 @@ def build_text_index(spark: SparkSession, tables: str, index: str | None = None)
     """Write the postings and term tables of the serving catalog; returns both, read back."""
     index = index or work_folder(spark, "text_index")
     post = search.postings(serving(spark, tables))
-    post.write.mode("overwrite").parquet(index + "/postings")
-    post = spark.read.parquet(index + "/postings")
-    search.term_statistics(post).write.mode("overwrite").parquet(index + "/terms")
-    return post, spark.read.parquet(index + "/terms")
+    post = spark.read.parquet(write_snapshot(post, index + "/postings"))
+    terms = spark.read.parquet(write_snapshot(search.term_statistics(post), index + "/terms"))
+    return post, terms
 
 
 def term_statistics(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,8 +84,7 @@ def approx_vector_search(spark: SparkSession, tables: str) -> DataFrame:
 def edge_grams(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Prefix index of the suggestion phrases, saved for autocomplete."""
     target = target or work_folder(spark, "edge_grams") + "/grams"
-    search.suggestion_grams(load(spark, tables, "suggestion_log")).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(write_snapshot(search.suggestion_grams(load(spark, tables, "suggestion_log")), target))
 
 
 def autocomplete(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,7 @@ from shelfwise.sources.tables import (
     table_path,
     work_folder,
 )
-from shelfwise.sources.sinks import write_keyed, write_rejects, write_snapshot
+from shelfwise.sources.sinks import next_version, read_snapshot, write_keyed, write_rejects, write_snapshot
 
 __all__ = [
     "ensure_folder",
@@ -21,6 +21,8 @@ __all__ = [
     "stream_table",
     "table_path",
     "work_folder",
+    "next_version",
+    "read_snapshot",
     "write_keyed",
     "write_rejects",
     "write_snapshot",

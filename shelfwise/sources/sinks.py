@@ -1,25 +1,53 @@
-"""Sinks: snapshot tables, keyed tables and reject outputs."""
+"""Sinks: versioned snapshot tables, keyed tables and reject outputs.
+
+Replacing a table writes a new version folder ``<target>/v=<n>`` next to the
+old ones and readers take the newest committed version, so no write ever
+deletes data: an interrupted write leaves the previous version in place, and
+old versions can be expired by whoever owns the storage.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfwise.sources.tables import latest_version
+
 
+def next_version(spark: SparkSession, target: str, marker: str = "_SUCCESS") -> str:
+    """Path of the version after the newest one under ``target`` (``v=0`` for a new table)."""
+    latest = latest_version(spark, target, marker=marker)
+    n = 0 if latest is None else int(latest.rstrip("/").rsplit("v=", 1)[1]) + 1
+    return f"{target.rstrip('/')}/v={n}"
 
-def write_snapshot(df: DataFrame, target: str, columns: list[str] | None = None) -> None:
-    """Replace a result table (scores, prices) with ``df``."""
+
+def write_snapshot(df: DataFrame, target: str, columns: list[str] | None = None,
+                   partition_by: list[str] | None = None) -> str:
+    """Replace a result table (scores, prices, ...) by a new version; returns its path."""
     out = df.select(*columns) if columns else df
-    out.write.mode("overwrite").parquet(target)
+    path = next_version(df.sparkSession, target)
+    writer = out.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
 
 
-def write_keyed(df: DataFrame, target: str, key: str = "id", partitions: int | None = None) -> None:
-    """Replace a table keyed by ``key``: rows of one key land in one file, sorted by key.
+def write_keyed(df: DataFrame, target: str, key: str = "id", partitions: int | None = None) -> str:
+    """Replace a table keyed by ``key`` by a new version: rows of a key in one file, sorted.
 
     Hash-partitioning on the key lets later joins and lookups on it read only
     the matching files' row groups (min/max statistics on a sorted column).
     """
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    (df.repartition(int(n), key).sortWithinPartitions(key)
-       .write.mode("overwrite").parquet(target))
+    return write_snapshot(df.repartition(int(n), key).sortWithinPartitions(key), target)
+
+
+def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
+    """The newest committed version of a table written by :func:`write_snapshot`."""
+    path = latest_version(spark, target)
+    if path is None:
+        raise FileNotFoundError(f"no committed version under {target}")
+    return spark.read.parquet(path)
 
 
 def write_rejects(df: DataFrame, target: str) -> None:

@@ -86,8 +86,11 @@ def work_folder(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/shelfwise/{job}/{uuid.uuid4().hex}"
 
 
-def latest_version(spark: SparkSession, folder: str, prefix: str = "v=") -> str | None:
-    """Path of the highest committed ``v=<n>`` version under ``folder``, if any."""
+def latest_version(spark: SparkSession, folder: str, prefix: str = "v=", marker: str = "_SUCCESS") -> str | None:
+    """Path of the highest committed ``v=<n>`` version under ``folder``, if any.
+
+    A version counts as committed once its ``marker`` entry exists.
+    """
     p, fs = _hadoop_path(spark, folder)
     if not fs.exists(p):
         return None
@@ -96,7 +99,7 @@ def latest_version(spark: SparkSession, folder: str, prefix: str = "v=") -> str
         name = status.getPath().getName()
         if not (status.isDirectory() and name.startswith(prefix)):
             continue
-        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)
         if not fs.exists(done):
             continue
         n = int(name[len(prefix):])
