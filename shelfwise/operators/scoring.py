@@ -22,7 +22,7 @@ def funnel_priors(counts: DataFrame, cart_numerator: str = "purchase") -> DataFr
     """Attach the Beta prior parameters and the smoothed purchase and cart rates.
 
     ``cart_numerator="purchase"`` keeps the purchase count as the numerator of
-    the cart rate, as the scoring job always did; ``"cart"`` uses each
+    the cart rate (the published score definition); ``"cart"`` uses each
     product's own cart count.
     """
     means = counts.select(F.struct(F.avg("total_views").alias("v"), F.avg("purchase").alias("ap"),

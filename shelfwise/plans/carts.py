@@ -43,7 +43,7 @@ def wishlist_to_cart_adds(spark: SparkSession, tables: str) -> DataFrame:
     return carts.wishlist_to_cart_adds(_actions(spark, tables))
 
 
-# Reference SQL (DuckDB).
+# The results above stated in SQL (DuckDB), used by the tests to check the jobs.
 
 WISHLIST_ITEMS_SQL = """
 WITH w AS (SELECT DISTINCT seq, cart_id, action, id FROM cart_actions WHERE list = 'wish' AND id IS NOT NULL)

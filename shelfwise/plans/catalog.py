@@ -187,7 +187,7 @@ def upsert_patch_catalog(spark: SparkSession, tables: str, target: str | None =
     return spark.read.parquet(write_keyed(out, target)).select("id", "count", "atp", "score")
 
 
-# Reference SQL (DuckDB).
+# The results above stated in SQL (DuckDB), used by the tests to check the jobs.
 
 def _json(doc: str, field: str, sql_type: str) -> str:
     if sql_type == "VARCHAR":

@@ -46,7 +46,8 @@ def unmapped_click_products(spark: SparkSession, tables: str) -> DataFrame:
     return events.unmapped_click_products(clicks, load(spark, tables, "id_mapping"))
 
 
-# Reference SQL (DuckDB) of the jobs above, over views named after the input tables.
+# The results of the jobs above stated in SQL (DuckDB), over views named after the input tables;
+# the tests check each job against its statement.
 
 DEDUPE_CLICK_EVENTS_SQL = "SELECT DISTINCT * FROM click_log"
 

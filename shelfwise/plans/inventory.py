@@ -92,7 +92,7 @@ def publish_stock_updates(spark: SparkSession, tables: str, target: str | None =
     return spark.read.parquet(write_snapshot(messages, target)).select("request_id", "pos", "id", "count", "atp")
 
 
-# Reference SQL (DuckDB).
+# The results above stated in SQL (DuckDB), used by the tests to check the jobs.
 
 MATCH_STOCK_SQL = """
 SELECT p.event_seq, s.id, CAST(coalesce(p."count", 1) AS BIGINT) AS units, s."count" AS opening_count

@@ -93,7 +93,7 @@ def top_discounts(spark: SparkSession, tables: str) -> DataFrame:
     return pricing.top_discounts(prices)
 
 
-# Reference SQL (DuckDB).
+# The results above stated in SQL (DuckDB), used by the tests to check the jobs.
 
 SUMMARY_SQL = """
 SELECT id, sum(coalesce(total_sales, 0)) AS total_sales, sum(coalesce(old_sales, 0)) AS old_sales,

@@ -33,7 +33,7 @@ def product_scores_cart_corrected(spark: SparkSession, tables: str) -> DataFrame
     return score_table(spark, tables, cart_numerator="cart")
 
 
-# Reference SQL (DuckDB).  DuckDB has no Beta CDF; I_x(a, b) is summed as the
+# The results above stated in SQL (DuckDB), used by the tests.  DuckDB has no Beta CDF; I_x(a, b) is summed as the
 # series  x^a (1-x)^b  sum_j  Gamma(a+b+j) / (Gamma(a+1+j) Gamma(b))  x^j.
 
 def _priors_sql(cart_numerator: str) -> str:

@@ -152,7 +152,7 @@ def replay_search_requests(spark: SparkSession, tables: str) -> DataFrame:
             .unionByName(shape(feat, "featured", "id", "score")))
 
 
-# Reference SQL (DuckDB).  The analyzers are the same regular expressions
+# The results above stated in SQL (DuckDB), used by the tests.  The analyzers are the same regular expressions
 # (RE2 and Java agree on these classes), generated per indexed field.
 
 def _sql_literal(text: str) -> str:

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force loops and laws on the real tables."""
+"""Jobs without a SQL statement of their result, checked against brute-force loops and laws on the tables."""
 
 from __future__ import annotations
 

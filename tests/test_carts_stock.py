@@ -129,6 +129,7 @@ def _requests(spark, bodies):
 
 
 def test_request_routing_and_reasons(spark):
+    # Request bodies made up for the test, including malformed and truncated JSON.
     bodies = ['{"topic":"clogs","message":{"product_id":7}}',
               '{"topic":"clogs","message":[{"product_id":"8","count":2},{"product_id":9}]}',
               '{"topic":"clogs","message":[]}', '{"topic":"atp","message":{"id":"7"}}',
@@ -146,6 +147,7 @@ def test_request_routing_and_reasons(spark):
 
 
 def test_event_time_round_trip_in_any_session_zone(spark):
+    # Event times made up for the test, including an ISO form and an empty text.
     from shelfwise.functions.scalar import event_time_text, parse_event_time
 
     old = spark.conf.get("spark.sql.session.timeZone")

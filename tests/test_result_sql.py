@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what its DuckDB statement returns.
+"""Every job with a SQL statement of its result returns what DuckDB returns for it.
 
 Runs at sf0.01 and on the odd tables (nulls, repeated rows, repeated keys).
 Rows are compared as multisets; doubles to 1e-6 relative.
@@ -115,10 +115,10 @@ def _compare(spark, folder, name):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_result_sql(spark, sf001, name):
     _compare(spark, sf001, name)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_matches_result_sql_on_odd_rows(spark, odd, name):
     _compare(spark, odd, name)

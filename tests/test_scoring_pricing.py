@@ -65,6 +65,7 @@ def test_degenerate_priors_give_null_scores(spark):
 
 
 def test_funnel_counts_exact_types_and_copies(spark):
+    # Clicks made up for the test: a redelivered copy, mis-cased and padded types, null ids.
     rows = [(1, None, "t", "view", "a", 1.0, "s", 1), (1, None, "t", "view", "a", 1.0, "s", 1),
             (2, None, "t", "View", "a", 1.0, "s", 1), (3, None, "t", "purchase ", "a", 1.0, "s", 1),
             (4, None, "t", None, None, 1.0, "s", 1), (5, None, "t", "cart", None, 1.0, "s", 1)]
