@@ -220,10 +220,11 @@ def featured_products(catalog: DataFrame, n: int = 20, types: tuple[str, ...] =
 # -------------------------------------------------------------- validation
 
 def key_sources(stock: DataFrame, images: DataFrame, descriptions: DataFrame,
-                scores_ids: DataFrame, prices_ids: DataFrame) -> DataFrame:
-    """``(source, id)`` rows of the five catalog feeds, ids as text."""
+                scores_ids: DataFrame | None = None, prices_ids: DataFrame | None = None) -> DataFrame:
+    """``(source, id)`` rows of the catalog feeds given, ids as text."""
     parts = [("stock", stock), ("images", images), ("descriptions", descriptions),
              ("scores", scores_ids), ("prices", prices_ids)]
+    parts = [(n, df) for n, df in parts if df is not None]
     out = None
     for name, df in parts:
         one = df.select(F.lit(name).alias("source"), F.col("id").cast("string").alias("id"))

@@ -27,11 +27,14 @@ def conform_product_feed(spark: SparkSession, tables: str) -> DataFrame:
 
 def _batch_feeds(spark: SparkSession, tables: str, scores: DataFrame | None = None,
                  prices: DataFrame | None = None):
-    changes = load(spark, tables, "feed_changes")
-    if scores is None:
-        scores = catalog.latest_feed(changes, "scores")
-    if prices is None:
-        prices = catalog.latest_feed(changes, "prices")
+    if scores is None or prices is None:
+        # One aggregation over the change stream serves both feeds.
+        changes = load(spark, tables, "feed_changes").where(F.col("feed").isin("scores", "prices"))
+        latest = catalog.catalog_rows(catalog.catalog_state(changes), keep_seq=True)
+        if scores is None:
+            scores = latest.where(F.col("scores_seq").isNotNull()).select("id", "score")
+        if prices is None:
+            prices = latest.where(F.col("prices_seq").isNotNull()).select("id", "pred_price", "price_elasticity")
     return (load(spark, tables, "stock_feed"), load(spark, tables, "image_feed"),
             load(spark, tables, "product_feed"), scores, prices)
 
@@ -66,34 +69,45 @@ def rebuild_catalog(spark: SparkSession, tables: str, target: str | None = None,
     return written
 
 
-def _feed_change_rows(spark: SparkSession, tables: str, feed: str) -> DataFrame:
-    return load(spark, tables, "feed_changes").where(F.col("feed") == feed).distinct()
-
-
 def feed_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Rows and exact distinct ids per feed and of the inner-joined catalog."""
-    return catalog.id_counts({
+    """Rows and exact distinct ids per feed and of the inner-joined catalog.
+
+    The scores and prices counts come from one pass over the change stream,
+    grouped by feed; replayed changes (same seq) count once.
+    """
+    feeds = catalog.id_counts({
         "stock_feed": load(spark, tables, "stock_feed"),
         "image_feed": load(spark, tables, "image_feed"),
         "product_feed": load(spark, tables, "product_feed"),
         "title_embeddings": load(spark, tables, "title_embeddings"),
-        "scores": _feed_change_rows(spark, tables, "scores"),
-        "prices": _feed_change_rows(spark, tables, "prices"),
         "catalog": rebuild_plan(spark, tables),
     })
+    changes = (load(spark, tables, "feed_changes").select("seq", "feed", "id")
+               .where(F.col("feed").isin("scores", "prices")).distinct()
+               .groupBy(F.col("feed").alias("source"))
+               .agg(F.count("*").alias("rows"), F.count_distinct("id").alias("distinct_ids")))
+    return feeds.unionByName(changes)
 
 
 def feed_counts_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Rows and HyperLogLog++ distinct estimates of the feed ids, click products and sessions."""
-    clicks = load(spark, tables, "click_log")
-    return catalog.id_counts({
+    feeds = catalog.id_counts({
         "stock_feed": load(spark, tables, "stock_feed"),
         "image_feed": load(spark, tables, "image_feed"),
         "product_feed": load(spark, tables, "product_feed"),
         "title_embeddings": load(spark, tables, "title_embeddings"),
-        "click_log_products": clicks.select(F.col("product_id").alias("id")).where(F.col("id").isNotNull()),
-        "click_log_sessions": clicks.select(F.col("user_session").alias("id")).where(F.col("id").isNotNull()),
     }, exact=False)
+    # The click log is the largest table: both of its estimates come from one scan.
+    rsd = 0.01
+    clicks = load(spark, tables, "click_log").agg(
+        F.count("product_id").alias("p_rows"), F.approx_count_distinct("product_id", rsd).alias("p_est"),
+        F.count("user_session").alias("s_rows"), F.approx_count_distinct("user_session", rsd).alias("s_est"))
+    both = clicks.select(F.explode(F.array(
+        F.struct(F.lit("click_log_products").alias("source"), F.col("p_rows").alias("rows"),
+                 F.col("p_est").cast("double").alias("distinct_estimate")),
+        F.struct(F.lit("click_log_sessions").alias("source"), F.col("s_rows").alias("rows"),
+                 F.col("s_est").cast("double").alias("distinct_estimate")))).alias("r")).select("r.*")
+    return feeds.unionByName(both)
 
 
 def duplicate_feed_keys(spark: SparkSession, tables: str) -> DataFrame:
@@ -109,10 +123,10 @@ def duplicate_feed_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 def catalog_gaps(spark: SparkSession, tables: str) -> DataFrame:
     """Which of the five feeds carry each product id."""
-    changes = load(spark, tables, "feed_changes")
+    changes = (load(spark, tables, "feed_changes").where(F.col("feed").isin("scores", "prices"))
+               .select(F.col("feed").alias("source"), "id"))
     keys = catalog.key_sources(load(spark, tables, "stock_feed"), load(spark, tables, "image_feed"),
-                               load(spark, tables, "product_feed"),
-                               changes.where(F.col("feed") == "scores"), changes.where(F.col("feed") == "prices"))
+                               load(spark, tables, "product_feed")).unionByName(changes)
     out = catalog.catalog_gaps(keys)
     return out.select("id", *[F.col(f"in_{f}") for f in catalog.FEEDS], "complete")
 
