@@ -110,7 +110,9 @@ def replay_search_requests(spark: SparkSession, tables: str) -> DataFrame:
     Rows: ``query_id, mode, rank, item, score, facet, count``; ``item`` is a
     product id, a suggestion phrase or a facet value.
     """
-    # The serving catalog feeds every mode: materialize it once (reliable checkpoint).
+    # The serving catalog feeds every mode: materialize it once (reliable checkpoint in the
+    # session's shared checkpoint folder).
+    work_folder(spark, "replay_search_requests")
     s = serving(spark, tables).checkpoint(eager=True)
     post, terms = build_text_index(spark, tables)
     all_reqs = load(spark, tables, "search_requests").select("query_id", "mode", "text", "qvec")
@@ -300,3 +302,29 @@ SELECT query_id, CAST(rank AS INTEGER) AS rank, query AS suggestion, "count", ir
   SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY irscore DESC, "count" DESC NULLS LAST, query) AS rank
   FROM sc) WHERE rank <= 10
 """
+
+
+def unanswered_search_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Requests of the search log that get no answer in their mode, with the reason.
+
+    ``no_text`` (a text mode without usable text), ``no_vector`` (a vector mode
+    without a usable query vector), ``unknown_mode``, or ``no_match`` (nothing
+    matched).  Answers come from :func:`replay_search_requests`, so the report
+    agrees with what the log replay returns.
+    """
+    from shelfwise.functions.text import words
+    from shelfwise.functions.vectors import usable
+
+    answered = replay_search_requests(spark, tables).select("query_id").distinct()
+    reqs = load(spark, tables, "search_requests").select("query_id", "mode", "text", "qvec")
+    mode = F.col("mode")
+    needs_text = mode.isin("text", "facets", "suggest", "hybrid")
+    needs_vec = mode.isin("vector", "hybrid")
+    has_text = F.coalesce(F.size(words(F.col("text"))) > 0, F.lit(False))
+    has_vec = F.coalesce(usable(F.col("qvec")), F.lit(False))
+    reason = (F.when(~F.coalesce(mode.isin("text", "facets", "suggest", "hybrid", "vector", "featured"),
+                                 F.lit(False)), F.lit("unknown_mode"))
+              .when(needs_text & ~has_text, F.lit("no_text"))
+              .when(needs_vec & ~has_vec, F.lit("no_vector"))
+              .otherwise(F.lit("no_match")))
+    return reqs.join(answered, "query_id", "left_anti").select("query_id", "mode", reason.alias("reason"))

@@ -82,7 +82,9 @@ def work_folder(spark: SparkSession, job: str) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="shelfwise-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        # DataFrame.checkpoint() writes where the SparkContext points: the same shared folder.
+        spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/rdd")
     return f"{root.rstrip('/')}/shelfwise/{job}/{uuid.uuid4().hex}"
 
 

@@ -13,7 +13,8 @@ from shelfwise.plans import carts, catalog, inventory, nightly, pricing, scoring
 
 
 def _rows(folder, table, sql="SELECT * FROM t"):
-    return duckdb.sql(sql.replace(" t", f" '{folder}/{table}.parquet'")).fetchall()
+    assert sql.count("FROM t") == 1
+    return duckdb.sql(sql.replace("FROM t", f"FROM '{folder}/{table}.parquet'")).fetchall()
 
 
 def _loop_carts(folder):
@@ -216,3 +217,23 @@ def test_nightly_refresh_uses_the_new_scores(spark, sf001, tmp_path):
     rows = out.collect()
     assert rows and all(r["score"] in scores[r["id"]] for r in rows)
     assert all((r["discountedPrice"] is None) == (r["price"] is None or r["pred_price"] is None) for r in rows)
+
+
+def test_unanswered_requests_are_exactly_those_missing_from_the_replay(spark, sf001):
+    replay = {r["query_id"] for r in search.replay_search_requests(spark, sf001).select("query_id").collect()}
+    unanswered = {r["query_id"]: (r["mode"], r["reason"]) for r in
+                  search.unanswered_search_requests(spark, sf001).collect()}
+    log = _rows(sf001, "search_requests", "SELECT query_id, mode, text, qvec FROM t")
+    assert set(unanswered) == {q for q, *_ in log} - replay
+    for q, mode, text, qvec in log:
+        if q not in unanswered:
+            continue
+        blank = text is None or not text.split()
+        no_vec = qvec is None or not any(x != 0 for x in qvec)
+        reason = unanswered[q][1]
+        if mode in ("text", "facets", "suggest", "hybrid") and blank:
+            assert reason == "no_text"
+        elif mode in ("vector", "hybrid") and no_vec:
+            assert reason == "no_vector"
+        else:
+            assert reason == "no_match"
