@@ -5,6 +5,7 @@ from shelfwise.sources.tables import (
     is_directory,
     latest_version,
     load,
+    read_changes,
     read_table,
     stream_table,
     table_path,
@@ -17,6 +18,7 @@ __all__ = [
     "is_directory",
     "latest_version",
     "load",
+    "read_changes",
     "read_table",
     "stream_table",
     "table_path",

@@ -46,6 +46,19 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def read_changes(spark: SparkSession, source: str, schema: T.StructType, fmt: str = "parquet",
+                 max_files_per_trigger: int | None = None, **options: str) -> DataFrame:
+    """Streaming scan of a change stream (full row image per change) with a declared schema.
+
+    ``fmt`` and ``options`` pass through to the streaming source (a file format
+    here; a message-bus source takes its connection options the same way).
+    """
+    reader = spark.readStream.format(fmt).schema(schema).options(**options)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.load(source)
+
+
 def ensure_folder(spark: SparkSession, path: str) -> str:
     """Create ``path`` (and parents) if it does not exist yet; returns it."""
     p, fs = _hadoop_path(spark, path)

@@ -16,7 +16,6 @@ log, keeping the stage-1 version so the latest change of an id wins.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.operators import catalog

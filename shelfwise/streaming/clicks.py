@@ -14,10 +14,8 @@ exactly whatever the arrival order, at the price of keeping every
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.operators import envelopes, events, pricing
-from shelfwise.schemas import CLICK_LOG
 from shelfwise.sources import stream_table
 from shelfwise.streaming.common import Workspace, append_version, finish, read_latest, resolve, run
 
@@ -107,5 +105,4 @@ def live_sales_features(spark: SparkSession, tables: str, workspace: str | Works
     return pricing.with_previous_day(read_latest(spark, target, ["id", "day"]))
 
 
-__all__ = ["CLICK_LOG", "deduped_clicks", "ingest_click_events", "live_funnel_counts", "live_sales_features",
-           "start_ingest"]
+__all__ = ["deduped_clicks", "ingest_click_events", "live_funnel_counts", "live_sales_features", "start_ingest"]

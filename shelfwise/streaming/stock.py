@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.scalar import stock_flag
 from shelfwise.operators import inventory
-from shelfwise.schemas import CLICK_MESSAGE
 from shelfwise.sources import ensure_folder, load
 from shelfwise.streaming import clicks as click_streams
 from shelfwise.streaming.common import Workspace, append_version, finish, read_latest, resolve, run
@@ -77,4 +76,4 @@ def _has_files(spark: SparkSession, path: str) -> bool:
     return is_directory(spark, path)
 
 
-__all__ = ["CLICK_MESSAGE", "read_stock", "stream_purchases_to_stock", "track_stock"]
+__all__ = ["read_stock", "stream_purchases_to_stock", "track_stock"]

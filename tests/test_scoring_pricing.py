@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfwise.operators import events, pricing, scoring
 from shelfwise.schemas import CLICK_LOG

@@ -120,3 +120,16 @@ def test_request_stream_to_stock_equals_batch(spark, sf001, split_tables, tmp_pa
     ingested = spark.read.parquet(ws.table("clicks"))
     assert ingested.count() == envelopes.click_messages(load(spark, sf001, "push_requests")).count()
     assert ingested.groupBy("request_id", "pos").count().where(F.col("count") > 1).count() == 0
+
+
+def test_generic_change_scan_reads_every_change_once(spark, sf001, split_tables, tmp_path):
+    from shelfwise.schemas import FEED_CHANGES
+    from shelfwise.sources import read_changes
+
+    out = _split(spark, sf001, split_tables, "feed_changes", 3, "seq")
+    stream = read_changes(spark, str(out), FEED_CHANGES, max_files_per_trigger=1)
+    sink = str(tmp_path / "copy")
+    q = (stream.writeStream.format("parquet").option("path", sink)
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert spark.read.parquet(sink).count() == load(spark, sf001, "feed_changes").count()
