@@ -28,9 +28,20 @@ def match_stock(spark: SparkSession, tables: str, target: str | None = None) ->
             .select("event_seq", "id", "units", "opening_count"))
 
 
-def stock_ledger(spark: SparkSession, tables: str) -> DataFrame:
+def _matched_table(spark: SparkSession, bought: DataFrame, stock: DataFrame, target: str) -> DataFrame:
+    """Write the flagged purchases once and read back the matched ones.
+
+    The running total reads its input in two branches (block sums and rows);
+    reading a written table keeps the large source to a single scan.
+    """
+    path = write_snapshot(inventory.flag_stock_matches(bought, stock), target, partition_by=["matched"])
+    return spark.read.parquet(path).where(F.col("matched").cast("string") == "true").drop("matched")
+
+
+def stock_ledger(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """Count and availability after each matched click purchase, in event_seq order."""
-    matched, _ = inventory.match_stock(_click_purchases(spark, tables), load(spark, tables, "stock_feed"))
+    target = target or work_folder(spark, "stock_ledger") + "/purchases"
+    matched = _matched_table(spark, _click_purchases(spark, tables), load(spark, tables, "stock_feed"), target)
     return inventory.stock_ledger(matched, ["event_seq"]).select("event_seq", "id", "count", "atp")
 
 
@@ -84,9 +95,11 @@ def publish_stock_updates(spark: SparkSession, tables: str, target: str | None =
 
     Messages are written as JSON values keyed by product id.
     """
-    matched, _ = inventory.match_stock(_request_purchases(spark, tables), load(spark, tables, "stock_feed"))
+    root = work_folder(spark, "publish_stock_updates")
+    matched = _matched_table(spark, _request_purchases(spark, tables).drop("received_at"),
+                             load(spark, tables, "stock_feed"), root + "/purchases")
     ledger = inventory.stock_ledger(matched, ["request_id", "pos"]).select("request_id", "pos", "id", "count", "atp")
-    target = target or work_folder(spark, "publish_stock_updates") + "/atp"
+    target = target or root + "/atp"
     messages = ledger.select(F.col("id").alias("key"), F.to_json(F.struct("id", "count", "atp")).alias("value"),
                              "request_id", "pos", "id", "count", "atp")
     return spark.read.parquet(write_snapshot(messages, target)).select("request_id", "pos", "id", "count", "atp")
