@@ -83,7 +83,7 @@ def checkouts(actions: DataFrame) -> DataFrame:
     return running_total(c, "cart_id", ["seq"], "one", "k").drop("one")
 
 
-def lines_at_checkouts(actions: DataFrame) -> DataFrame:
+def lines_at_checkouts(actions: DataFrame, states: DataFrame | None = None) -> DataFrame:
     """The cart's lines as of every checkout: ``(cart_id, checkout_seq, id, quantity, price)``.
 
     Each line state holds from its action to the next action on the same
@@ -95,7 +95,7 @@ def lines_at_checkouts(actions: DataFrame) -> DataFrame:
     """
     from shelfwise.operators.inventory import running_total
 
-    states = line_states(cart_actions(actions))
+    states = line_states(cart_actions(actions)) if states is None else states
     ck = checkouts(actions)
     events = (states.select("cart_id", "seq", F.lit(0).alias("is_ck"))
               .unionByName(ck.select("cart_id", "seq", F.lit(1).alias("is_ck"))))
@@ -112,9 +112,13 @@ def lines_at_checkouts(actions: DataFrame) -> DataFrame:
             .select("cart_id", "checkout_seq", "id", "quantity", "price"))
 
 
-def checkout_totals(actions: DataFrame) -> DataFrame:
-    """Per checkout: lines of the cart at that moment, its total and whether events are emitted."""
-    lines = lines_at_checkouts(actions)
+def checkout_totals(actions: DataFrame, states: DataFrame | None = None) -> DataFrame:
+    """Per checkout: lines of the cart at that moment, its total and whether events are emitted.
+
+    ``states`` may carry precomputed :func:`line_states` (for instance a
+    written table), since the checkout snapshot reads them in several branches.
+    """
+    lines = lines_at_checkouts(actions, states)
     totals = lines.groupBy("checkout_seq").agg(F.count("*").alias("lines"),
                                                F.sum(F.col("price") * F.col("quantity")).alias("total"))
     ck = checkouts(actions).select("cart_id", F.col("seq").alias("checkout_seq"))
@@ -123,13 +127,13 @@ def checkout_totals(actions: DataFrame) -> DataFrame:
                       "total", F.coalesce(F.col("total") > 0, F.lit(False)).alias("emitted"))
 
 
-def checkout_events(actions: DataFrame) -> DataFrame:
+def checkout_events(actions: DataFrame, states: DataFrame | None = None) -> DataFrame:
     """One purchase per cart line at each checkout whose cart total is above 0.
 
     The total is a window over the checkout's own lines (bounded by one cart's
-    size), so the lines are computed once.
+    size), so the lines are computed once.  ``states`` as in :func:`checkout_totals`.
     """
-    lines = lines_at_checkouts(actions)
+    lines = lines_at_checkouts(actions, states)
     total = F.sum(F.col("price") * F.col("quantity")).over(Window.partitionBy("checkout_seq"))
     return (lines.withColumn("total", total).where(F.col("total") > 0)
             .select("cart_id", "checkout_seq", "id", F.col("quantity").alias("count"), "price"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import carts
-from shelfwise.sources import load
+from shelfwise.sources import load, work_folder, write_snapshot
 
 
 def _actions(spark: SparkSession, tables: str) -> DataFrame:
@@ -23,14 +23,24 @@ def cart_totals(spark: SparkSession, tables: str) -> DataFrame:
     return carts.cart_totals(carts.cart_lines(_actions(spark, tables)))
 
 
+def line_states_table(spark: SparkSession, tables: str, job: str) -> DataFrame:
+    """The line state after every cart action, written once and read back.
+
+    The checkout snapshot reads the states in several branches; a written
+    table keeps the action log to one scan and cuts the lineage.
+    """
+    states = carts.line_states(carts.cart_actions(_actions(spark, tables)))
+    return spark.read.parquet(write_snapshot(states, work_folder(spark, job) + "/line_states"))
+
+
 def checkout_events(spark: SparkSession, tables: str) -> DataFrame:
     """Purchase events emitted at each checkout of a cart worth more than 0."""
-    return carts.checkout_events(_actions(spark, tables))
+    return carts.checkout_events(_actions(spark, tables), line_states_table(spark, tables, "checkout_events"))
 
 
 def checkout_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Order value and line count of the cart at each checkout."""
-    return carts.checkout_totals(_actions(spark, tables))
+    return carts.checkout_totals(_actions(spark, tables), line_states_table(spark, tables, "checkout_totals"))
 
 
 def wishlist_items(spark: SparkSession, tables: str) -> DataFrame:

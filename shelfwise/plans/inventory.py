@@ -52,7 +52,10 @@ def checkout_stock_update(spark: SparkSession, tables: str, target: str | None =
     (``matched=true`` / ``matched=false``, the rejects); the stock update
     aggregates the matched ones.
     """
-    bought = (carts.checkout_events(load(spark, tables, "cart_actions"))
+    from shelfwise.plans.carts import line_states_table
+
+    states = line_states_table(spark, tables, "checkout_stock_update")
+    bought = (carts.checkout_events(load(spark, tables, "cart_actions"), states)
               .withColumn("units", F.coalesce(F.col("count"), F.lit(1)).cast("bigint"))
               .withColumnRenamed("id", "product_id"))
     stock = load(spark, tables, "stock_feed")
