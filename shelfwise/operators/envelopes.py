@@ -66,6 +66,28 @@ def route_requests(requests: DataFrame) -> DataFrame:
                     F.to_json(F.col("elem")).alias("value")))
 
 
+def route_or_reject(requests: DataFrame) -> DataFrame:
+    """Routed records and rejects in one pass over the bodies.
+
+    Each routable body yields its elements (``status = "routed"``: request_id,
+    pos, topic, value); each other body yields one record (``status =
+    "rejected"``: request_id, reason, body).  One scan feeds both outputs.
+    """
+    r = with_reason(requests)
+    v = F.try_parse_json(F.col("body"))
+    topic = F.try_variant_get(v, "$.topic", "string")
+    routed = F.transform(_elements(F.col("body")), lambda e, i: F.struct(
+        F.lit("routed").alias("status"), i.cast("int").alias("pos"), topic.alias("topic"),
+        F.to_json(e).alias("value"), F.lit(None).cast("string").alias("reason"),
+        F.lit(None).cast("string").alias("body")))
+    rejected = F.array(F.struct(
+        F.lit("rejected").alias("status"), F.lit(None).cast("int").alias("pos"),
+        F.lit(None).cast("string").alias("topic"), F.lit(None).cast("string").alias("value"),
+        F.col("reason").alias("reason"), F.col("body").alias("body")))
+    out = r.select("request_id", F.explode(F.when(F.col("reason").isNull(), routed).otherwise(rejected)).alias("o"))
+    return out.select("request_id", "o.*")
+
+
 def click_messages(requests: DataFrame, topic: str = CLICK_TOPIC) -> DataFrame:
     """Typed click events, one per message element of routable bodies of ``topic``.
 

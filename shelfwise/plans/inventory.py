@@ -70,14 +70,19 @@ def checkout_stock_update(spark: SparkSession, tables: str, target: str | None =
 def route_push_requests(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """One record per message element, tagged with its topic; invalid bodies rejected.
 
-    Records are delivered per topic as ``topic=<name>`` partitions of the
-    target; invalid bodies go to its ``rejects`` folder.
+    Records are delivered per topic as ``status=routed/topic=<name>``
+    partitions of the target; invalid bodies, with request_id and reason, go
+    to ``status=rejected``.
     """
     requests = load(spark, tables, "push_requests")
     target = target or work_folder(spark, "route_push_requests")
-    write_rejects(envelopes.invalid_requests(requests).select("request_id", "reason", "body"), target + "/rejects")
-    path = write_snapshot(envelopes.route_requests(requests), target + "/topics", partition_by=["topic"])
-    return spark.read.parquet(path).select("request_id", "pos", "topic", "value")
+    # One scan: routed records land under status=routed/topic=<name>, rejects under status=rejected.
+    path = write_snapshot(envelopes.route_or_reject(requests), target + "/records", partition_by=["status", "topic"])
+    # Declared schema: partition values such as a numeric-looking topic stay text.
+    schema = ("request_id bigint, pos int, value string, reason string, body string, "
+              "status string, topic string")
+    return (spark.read.schema(schema).parquet(path).where(F.col("status") == "routed")
+            .select("request_id", "pos", "topic", "value"))
 
 
 def quarantine_push_requests(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
