@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog, upserts
-from shelfwise.sources import load, work_folder, write_keyed, write_rejects
+from shelfwise.sources import load, work_folder, write_keyed, write_snapshot
 
 
 def serving(spark: SparkSession, tables: str) -> DataFrame:
@@ -159,24 +159,27 @@ def featured_products(spark: SparkSession, tables: str) -> DataFrame:
     return catalog.featured_products(serving(spark, tables))
 
 
-def decode_feed_changes(spark: SparkSession, tables: str, rejects: str | None = None) -> DataFrame:
-    """Typed columns of each change, by feed; changes whose doc is not a JSON object are rejected."""
+def decode_feed_changes(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Typed columns of each change, by feed; changes whose doc is not a JSON object are rejected.
+
+    One pass: every distinct change is written once with its typed columns and
+    a ``valid`` flag; rejects are the ``valid=false`` part, kept whole.
+    """
     changes = load(spark, tables, "feed_changes").distinct()
-    is_object = F.json_object_keys(F.col("doc")).isNotNull()
-    target = rejects or work_folder(spark, "decode_feed_changes") + "/rejects"
-    write_rejects(changes.where(~is_object), target)
-    good = changes.where(is_object)
     docs = {f: catalog.decode_doc(F.col("doc"), f) for f in catalog.FEEDS}
     wanted = {"stock": ("count", "atp"), "images": ("link",),
               "descriptions": ("title", "mfg_brand_name", "price", "articleType"),
               "scores": ("score",), "prices": ("pred_price", "price_elasticity")}
-    cols = [F.col("seq"), F.col("feed"), F.col("id"),
-            F.from_json(F.col("doc"), "id string").getField("id").alias("doc_id")]
+    typed = [F.from_json(F.col("doc"), "id string").getField("id").alias("doc_id")]
     for f, names in wanted.items():
         fields = dict(catalog.FEED_FIELDS[f])
         for name in names:
-            cols.append(F.when(F.col("feed") == f, docs[f].getField(fields[name])).alias(name))
-    return good.select(*cols)
+            typed.append(F.when(F.col("feed") == f, docs[f].getField(fields[name])).alias(name))
+    flagged = changes.select("*", *typed, F.json_object_keys(F.col("doc")).isNotNull().alias("valid"))
+    target = target or work_folder(spark, "decode_feed_changes") + "/changes"
+    path = write_snapshot(flagged, target, partition_by=["valid"])
+    good = spark.read.parquet(path).where(F.col("valid").cast("string") == "true")
+    return good.select("seq", "feed", "id", "doc_id", *[n for names in wanted.values() for n in names])
 
 
 def upsert_replace_stock(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
