@@ -253,12 +253,15 @@ def duplicate_keys(sources: dict[str, DataFrame]) -> DataFrame:
 
 
 def id_counts(sources: dict[str, DataFrame], exact: bool = True, rsd: float = 0.01) -> DataFrame:
-    """Rows and distinct non-null ids per source; ``exact=False`` uses HyperLogLog++."""
-    out = None
+    """Rows and distinct non-null ids per source; ``exact=False`` uses HyperLogLog++.
+
+    The sources' ids are tagged and unioned into one grouped aggregation, so
+    all counts come from a single aggregation stage.
+    """
+    tagged = None
     for name, df in sources.items():
-        key = F.col("id").cast("string")
-        distinct = (F.count_distinct(key) if exact else F.approx_count_distinct(key, rsd).cast("double"))
-        d = df.agg(F.count("*").alias("rows"), distinct.alias("distinct_ids" if exact else "distinct_estimate"))
-        d = d.select(F.lit(name).alias("source"), *d.columns)
-        out = d if out is None else out.unionByName(d)
-    return out
+        part = df.select(F.lit(name).alias("source"), F.col("id").cast("string").alias("id"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    distinct = (F.count_distinct("id").alias("distinct_ids") if exact
+                else F.approx_count_distinct("id", rsd).cast("double").alias("distinct_estimate"))
+    return tagged.groupBy("source").agg(F.count("*").alias("rows"), distinct)

@@ -92,13 +92,8 @@ def feed_counts(spark: SparkSession, tables: str) -> DataFrame:
 def feed_counts_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Rows and HyperLogLog++ distinct estimates of the feed ids, click products and sessions."""
     rsd = 0.01
-    # The four feeds' ids, tagged by source, in one grouped aggregation (one HyperLogLog++ per source).
-    tagged = None
-    for name in ("stock_feed", "image_feed", "product_feed", "title_embeddings"):
-        part = load(spark, tables, name).select(F.lit(name).alias("source"), F.col("id").cast("string").alias("id"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    feeds = tagged.groupBy("source").agg(
-        F.count("*").alias("rows"), F.approx_count_distinct("id", rsd).cast("double").alias("distinct_estimate"))
+    feeds = catalog.id_counts({name: load(spark, tables, name) for name in
+                               ("stock_feed", "image_feed", "product_feed", "title_embeddings")}, exact=False, rsd=rsd)
     # The click log is the largest table: both of its estimates come from one scan.
     clicks = load(spark, tables, "click_log").agg(
         F.count("product_id").alias("p_rows"), F.approx_count_distinct("product_id", rsd).alias("p_est"),
