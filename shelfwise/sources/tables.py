@@ -8,6 +8,7 @@ pushdown apply and no job infers types.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -84,21 +85,27 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def work_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job``, under the session's checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that driver and executors share for intermediate tables.
 
-    The cluster names a shared folder in ``spark.checkpoint.dir``; it is read from
-    the session.  Only when the setting is absent (local runs) is a private
-    folder created and set.
+    That is the SparkContext's checkpoint folder if one is set, else the one that
+    ``spark.checkpoint.dir`` names.  A private temporary folder serves a local
+    master only, where all tasks run in this process; on a cluster the job stops.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="shelfwise-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        # DataFrame.checkpoint() writes where the SparkContext points: the same shared folder.
-        spark.sparkContext.setCheckpointDir(f"{root.rstrip('/')}/rdd")
-    return f"{root.rstrip('/')}/shelfwise/{job}/{uuid.uuid4().hex}"
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def work_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of ``job`` in the shared folder."""
+    return f"{shared_folder(spark)}/shelfwise/{job}/{uuid.uuid4().hex}"
 
 
 def latest_version(spark: SparkSession, folder: str, prefix: str = "v=", marker: str = "_SUCCESS") -> str | None:
