@@ -78,7 +78,8 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
     ones = np.zeros(64, dtype=np.int64)
     for low in range(0, len(hashes), 1 << 16):  # a long text needs no more memory than its hashes
         part = hashes[low:low + (1 << 16)]
-        ones += np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0)
+        ones += np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(
+            axis=0, dtype=np.int64)
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
@@ -111,7 +112,7 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(a ^ b)
+    return np.bitwise_count((a ^ b).view(np.uint64))  # of a signed number it would count the magnitude's bits
 
 
 def _forest(bits: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:

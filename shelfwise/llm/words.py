@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text handled at a time; a longer single text makes a slice of its own.
 SLICE_BYTES = 4 << 20
@@ -64,7 +65,7 @@ def slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[tu
     has none.
     """
     for batch in batches:
-        lengths = np.asarray(pa.compute.binary_length(batch[text]).fill_null(0), dtype=np.int64)
+        lengths = np.asarray(pc.binary_length(batch[text]).fill_null(0), dtype=np.int64)
         piece = np.cumsum(lengths) // SLICE_BYTES
         bounds = [0, *(np.flatnonzero(np.diff(piece)) + 1), batch.num_rows]
         for low, high in zip(bounds, bounds[1:]):
