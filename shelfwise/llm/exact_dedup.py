@@ -12,12 +12,13 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 GROUPS = "digest string, copies long, last struct<doc_id: long, file: string, row: long>"
 
 #: Where a text lies: its file and its row there.  Unlike an id, no two rows share one.
-LOCATOR = (F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+LOCATOR = {"file": "_metadata.file_path", "row": "_metadata.row_index"}
 
 
 def _digested(docs: DataFrame, digest_bits: int) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
-    return (docs.select("doc_id", text.alias("text"), F.sha2(text, digest_bits).alias("digest"), *LOCATOR))
+    return (docs.select("doc_id", text.alias("text"), F.sha2(text, digest_bits).alias("digest"),
+                        *(F.col(place).alias(name) for name, place in LOCATOR.items())))
 
 
 def update_digests(spark: SparkSession, documents: str, state: str, digest_bits: int = 256) -> DataFrame:

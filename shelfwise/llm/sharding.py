@@ -14,9 +14,9 @@ from shelfwise.llm.tables import keep, load
 STEPS = 1 << 16
 #: The metadata dimensions.  A category has no order, so a hash of its value is its position.
 DIMENSIONS = {
-    "by_source": F.pmod(F.xxhash64("source"), F.lit(STEPS)),
-    "by_lang": F.pmod(F.xxhash64("lang"), F.lit(STEPS)),
-    "by_length": F.floor(F.log2("size") * (STEPS // 64)),
+    "by_source": f"pmod(xxhash64(source), {STEPS})",
+    "by_lang": f"pmod(xxhash64(lang), {STEPS})",
+    "by_length": f"floor(log2(size) * {STEPS // 64})",
 }
 
 
@@ -35,24 +35,25 @@ def _split(groups: DataFrame) -> DataFrame:
 
     A first histogram finds the position of the median, a second one, over the hashes of
     the texts at that position, the cut between them, so one value may hold most rows.
+    What is broadcast has one row per node, so no more rows than there are shards.
     """
     spans = groups.groupBy("node").agg(
         (F.sum("weight") / 2).alias("half"),
         *((F.max(d) - F.min(d)).alias(f"{d}_span") for d in DIMENSIONS))
     widest = F.greatest(*(F.col(f"{d}_span") for d in DIMENSIONS))
     position = F.coalesce(*(F.when(F.col(f"{d}_span") == widest, F.col(d)) for d in DIMENSIONS))
-    placed = (groups.join(spans, "node").withColumn("at", position)
+    placed = (groups.join(F.broadcast(spans), "node").withColumn("at", position)
               .withColumn("part", F.pmod("text_key", F.lit(STEPS)))
               .drop(*(f"{d}_span" for d in DIMENSIONS)))
     coarse = _cut(placed, "at", "half").select("node", F.col("cut").alias("at_cut"), "before")
-    placed = placed.join(coarse, "node").withColumn("rest", F.col("half") - F.col("before"))
+    placed = placed.join(F.broadcast(coarse), "node").withColumn("rest", F.col("half") - F.col("before"))
     fine = (_cut(placed.where(F.col("at") == F.col("at_cut")), "part", "rest")
             .join(placed.groupBy("node").agg(F.first("rest").alias("rest")), "node")
             # The part that holds the median goes to the side that it leaves more even.
             .select("node", F.when(F.col("upto") - F.col("rest") <= F.col("rest") - F.col("before"), F.col("cut"))
                     .otherwise(F.col("cut") - 1).alias("part_cut")))
     right = (F.col("at") > F.col("at_cut")) | ((F.col("at") == F.col("at_cut")) & (F.col("part") > F.col("part_cut")))
-    return (placed.join(fine, "node").withColumn("node", F.col("node") * 2 + right.cast("int"))
+    return (placed.join(F.broadcast(fine), "node").withColumn("node", F.col("node") * 2 + right.cast("int"))
             .select(*groups.columns))
 
 
@@ -78,7 +79,8 @@ def shard_documents(docs: DataFrame, leaves: int | None = None, target_bytes: in
     groups = (rows.groupBy("text_key").agg(F.sum("size").alias("weight"), F.max("size").alias("size"),
                                            F.min("source").alias("source"), F.min("lang").alias("lang"))
               .select("text_key", "weight", F.lit(0).alias("node"),
-                      *(place.cast("long").alias(name) for name, place in DIMENSIONS.items())))
+                      *(F.expr(place).cast("long").alias(name) for name, place in DIMENSIONS.items())))
+    groups = keep(groups, "sharding")
     for _ in range(int(math.log2(leaves))):
         groups = keep(_split(groups), "sharding")
     placed = (rows.join(groups.select("text_key", F.col("node").alias("shard")), "text_key")
