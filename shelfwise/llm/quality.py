@@ -96,12 +96,17 @@ class Network:
     """Two layers, and the temperature that makes its outputs probabilities."""
 
     weights: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
-    scale: tuple[np.ndarray, np.ndarray]
+    scale: tuple[np.ndarray | float, np.ndarray | float]
     temperature: float = 1.0
 
     @classmethod
     def fit(cls, x: np.ndarray, y: np.ndarray, hidden: int = 32, steps: int = 600, decay: float = 1e-4) -> "Network":
-        """Train on four fifths of the rows by full-batch Adam, and set the temperature on the rest."""
+        """Train on four fifths of the rows by full-batch Adam, and set the temperature on the rest.
+
+        With too few rows for that, every score is one half.
+        """
+        if len(x) < 5:
+            return cls((np.zeros((x.shape[1], 1)), np.zeros(1), np.zeros(1), np.zeros(1)), (0.0, 1.0))
         draw = np.random.default_rng(7)
         scale = x.mean(axis=0), x.std(axis=0) + 1e-6
         held = np.arange(len(x)) % 5 == 4

@@ -147,7 +147,7 @@ def _telling(rows: np.ndarray, wide: np.ndarray, toxic: np.ndarray) -> np.ndarra
     left = list(documents.values())
     while left:
         key, count = Counter(k for keys in left for k in keys).most_common(1)[0]
-        if count < LEAST_DOCUMENTS:
+        if count < max(LEAST_DOCUMENTS, LEAST_SHARE * toxic.sum()):
             break
         telling.append(key)
         left = [keys for keys in left if key not in keys]
