@@ -35,6 +35,8 @@ def update_digests(spark: SparkSession, documents: str, state: str, digest_bits:
     # A session of its own: the choice of state store is not the caller's concern.
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    # Many small stores would otherwise reserve more disk than their state takes.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     reader = session.readStream.schema(SCHEMAS["documents"])
     if is_directory(spark, documents):

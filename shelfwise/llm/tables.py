@@ -42,11 +42,15 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, where: Column,
              per_class: int, max_chars: int) -> list[tuple[str, int]]:
     """(text, label) of a bounded sample to fit a classifier on: per label value the
     ``per_class`` documents with the smallest hash among those allowed by ``where``,
-    none longer than ``max_chars``."""
+    none longer than ``max_chars``.
+
+    The sample is drawn from ids alone, so only the texts drawn leave their tasks.
+    """
     known = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias("label"))
-    rows = (docs.where(where & F.col("text").isNotNull() & (F.length("text") <= max_chars))
-            .select("doc_id", "text").join(known, "doc_id")
-            .withColumn("draw", F.xxhash64("doc_id", "text")))
-    picked = [rows.where(F.col("label") == value).orderBy("draw").limit(per_class) for value in (0, 1)]
-    return [(r.text, int(r.label)) for r in picked[0].unionByName(picked[1]).select("text", "label", "draw")
-            .orderBy("draw").collect()]
+    fits = where & F.col("text").isNotNull() & (F.length("text") <= max_chars)
+    rows = (docs.where(fits).select("doc_id").distinct().join(known, "doc_id")
+            .withColumn("draw", F.xxhash64("doc_id")))
+    picked = [rows.where(F.col("label") == value).orderBy("draw", "doc_id").limit(per_class) for value in (0, 1)]
+    # At most 2 * per_class rows are broadcast and collected.
+    drawn = docs.where(fits).join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
+    return [(r.text, int(r.label)) for r in drawn.select("text", "label", "draw").orderBy("draw", "text").collect()]
