@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog, upserts
 from shelfwise.sources import load, work_folder, write_keyed, write_snapshot
+from shelfwise.sources.sinks import store
 
 
 def serving(spark: SparkSession, tables: str) -> DataFrame:
@@ -173,8 +174,7 @@ def decode_feed_changes(spark: SparkSession, tables: str, target: str | None = N
             typed.append(F.when(F.col("feed") == f, docs[f].getField(fields[name])).alias(name))
     flagged = changes.select("*", *typed, F.json_object_keys(F.col("doc")).isNotNull().alias("valid"))
     target = target or work_folder(spark, "decode_feed_changes") + "/changes"
-    path = write_snapshot(flagged, target, partition_by=["valid"])
-    good = spark.read.parquet(path).where(F.col("valid").cast("string") == "true")
+    good = store(flagged, target, ["valid"]).where("valid")
     return good.select("seq", "feed", "id", "doc_id", *[n for names in wanted.values() for n in names])
 
 

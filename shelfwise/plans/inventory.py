@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.scalar import stock_flag
 from shelfwise.operators import carts, envelopes, events, inventory
-from shelfwise.sources import load, work_folder, write_rejects, write_snapshot
+from shelfwise.sources import load, work_folder, write_rejects
+from shelfwise.sources.sinks import store
 
 
 def _click_purchases(spark: SparkSession, tables: str) -> DataFrame:
@@ -23,9 +24,7 @@ def match_stock(spark: SparkSession, tables: str, target: str | None = None) ->
     """
     flagged = inventory.flag_stock_matches(_click_purchases(spark, tables), load(spark, tables, "stock_feed"))
     target = target or work_folder(spark, "match_stock") + "/purchases"
-    path = write_snapshot(flagged, target, partition_by=["matched"])
-    return (spark.read.parquet(path).where(F.col("matched").cast("string") == "true")
-            .select("event_seq", "id", "units", "opening_count"))
+    return store(flagged, target, ["matched"]).where("matched").select("event_seq", "id", "units", "opening_count")
 
 
 def _matched_table(spark: SparkSession, bought: DataFrame, stock: DataFrame, target: str) -> DataFrame:
@@ -34,8 +33,7 @@ def _matched_table(spark: SparkSession, bought: DataFrame, stock: DataFrame, tar
     The running total reads its input in two branches (block sums and rows);
     reading a written table keeps the large source to a single scan.
     """
-    path = write_snapshot(inventory.flag_stock_matches(bought, stock), target, partition_by=["matched"])
-    return spark.read.parquet(path).where(F.col("matched").cast("string") == "true").drop("matched")
+    return store(inventory.flag_stock_matches(bought, stock), target, ["matched"]).where("matched").drop("matched")
 
 
 def stock_ledger(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
@@ -60,8 +58,7 @@ def checkout_stock_update(spark: SparkSession, tables: str, target: str | None =
               .withColumnRenamed("id", "product_id"))
     stock = load(spark, tables, "stock_feed")
     target = target or work_folder(spark, "checkout_stock_update") + "/purchases"
-    path = write_snapshot(inventory.flag_stock_matches(bought, stock), target, partition_by=["matched"])
-    matched = spark.read.parquet(path).where(F.col("matched").cast("string") == "true")
+    matched = store(inventory.flag_stock_matches(bought, stock), target, ["matched"]).where("matched")
     sold = matched.groupBy("id").agg(F.sum("units").alias("sold"), F.max("opening_count").alias("opening"))
     count = F.col("opening") - F.col("sold")
     return sold.select("id", count.alias("count"), stock_flag(count).alias("atp"))
@@ -70,19 +67,14 @@ def checkout_stock_update(spark: SparkSession, tables: str, target: str | None =
 def route_push_requests(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
     """One record per message element, tagged with its topic; invalid bodies rejected.
 
-    Records are delivered per topic as ``status=routed/topic=<name>``
-    partitions of the target; invalid bodies, with request_id and reason, go
-    to ``status=rejected``.
+    Records go to the ``status=routed`` partition of the target, with their topic as a
+    column: senders choose the topics, so a folder for each could mean any number of
+    folders.  Invalid bodies, with request_id and reason, go to ``status=rejected``.
     """
     requests = load(spark, tables, "push_requests")
     target = target or work_folder(spark, "route_push_requests")
-    # One scan: routed records land under status=routed/topic=<name>, rejects under status=rejected.
-    path = write_snapshot(envelopes.route_or_reject(requests), target + "/records", partition_by=["status", "topic"])
-    # Declared schema: partition values such as a numeric-looking topic stay text.
-    schema = ("request_id bigint, pos int, value string, reason string, body string, "
-              "status string, topic string")
-    return (spark.read.schema(schema).parquet(path).where(F.col("status") == "routed")
-            .select("request_id", "pos", "topic", "value"))
+    records = store(envelopes.route_or_reject(requests), target + "/records", ["status"])
+    return records.where(F.col("status") == "routed").select("request_id", "pos", "topic", "value")
 
 
 def quarantine_push_requests(spark: SparkSession, tables: str, quarantine: str | None = None) -> DataFrame:
@@ -90,7 +82,7 @@ def quarantine_push_requests(spark: SparkSession, tables: str, quarantine: str |
     bad = envelopes.invalid_requests(load(spark, tables, "push_requests"))
     target = quarantine or work_folder(spark, "quarantine_push_requests") + "/quarantine"
     write_rejects(bad, target)
-    return spark.read.parquet(target).select("request_id", "reason")
+    return spark.read.schema(bad.schema).parquet(target).select("request_id", "reason")
 
 
 def _request_purchases(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,7 +102,7 @@ def publish_stock_updates(spark: SparkSession, tables: str, target: str | None =
     target = target or root + "/atp"
     messages = ledger.select(F.col("id").alias("key"), F.to_json(F.struct("id", "count", "atp")).alias("value"),
                              "request_id", "pos", "id", "count", "atp")
-    return spark.read.parquet(write_snapshot(messages, target)).select("request_id", "pos", "id", "count", "atp")
+    return store(messages, target).select("request_id", "pos", "id", "count", "atp")
 
 
 # The results above stated in SQL (DuckDB), used by the tests to check the jobs.

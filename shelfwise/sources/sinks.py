@@ -32,6 +32,12 @@ def write_snapshot(df: DataFrame, target: str, columns: list[str] | None = None,
     return path
 
 
+def store(df: DataFrame, target: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace a table by ``df`` and read it back, with the same columns even if it has no rows."""
+    path = write_snapshot(df, target, partition_by=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_keyed(df: DataFrame, target: str, key: str = "id", partitions: int | None = None) -> str:
     """Replace a table keyed by ``key`` by a new version: rows of a key in one file, sorted.
 

@@ -1,14 +1,9 @@
 """Streaming click jobs: request ingest and live funnel and sales aggregates.
 
-Redelivered click copies repeat the whole row, ``ingested_at`` included, so
-deduplication keys on ``event_seq`` within a watermark on ``ingested_at``:
-a copy arriving while its key is in state is dropped by the state, one
-arriving after the watermark passed it is dropped as late.  Either way it
-counts once, and the state stays bounded by the watermark delay.  This
-relies on records landing in ``ingested_at`` order (it rises with the
-delivery offset), give or take the delay.  ``delay=None`` deduplicates
-exactly whatever the arrival order, at the price of keeping every
-``event_seq`` in state.
+Redelivered clicks repeat the ``event_seq`` of the first delivery.  By default every
+``event_seq`` is kept in state, so each click counts once in whatever order files arrive.
+Where records are sure to land in ``ingested_at`` order, give or take a ``delay``, passing
+that delay keeps only keys that recent; clicks read later than that are then dropped.
 """
 
 from __future__ import annotations
@@ -19,14 +14,12 @@ from shelfwise.operators import envelopes, events, pricing
 from shelfwise.sources import stream_table
 from shelfwise.streaming.common import Workspace, append_version, finish, read_latest, resolve, run
 
-REDELIVERY_WINDOW = "1 hour"
-
 CLICK_TABLE = "clicks"
 QUARANTINE_TABLE = "quarantine"
 
 
 def deduped_clicks(spark: SparkSession, tables: str, max_files_per_trigger: int | None = None,
-                   delay: str | None = REDELIVERY_WINDOW) -> DataFrame:
+                   delay: str | None = None) -> DataFrame:
     """The click log as a stream with redelivered copies dropped."""
     clicks = stream_table(spark, tables, "click_log", max_files_per_trigger)
     if delay is None:
@@ -69,7 +62,7 @@ FUNNEL_LOG = "funnel_changes"
 
 def live_funnel_counts(spark: SparkSession, tables: str, workspace: str | Workspace | None = None,
                        max_files_per_trigger: int | None = None,
-                       delay: str | None = REDELIVERY_WINDOW) -> DataFrame:
+                       delay: str | None = None) -> DataFrame:
     """Funnel counts per product kept by a streaming aggregation; the current counts."""
     ws = resolve(spark, workspace, "live_funnel_counts")
     counts = events.funnel_counts(deduped_clicks(spark, tables, max_files_per_trigger, delay))
@@ -88,7 +81,7 @@ SALES_LOG = "daily_sales_changes"
 
 def live_sales_features(spark: SparkSession, tables: str, workspace: str | Workspace | None = None,
                         max_files_per_trigger: int | None = None,
-                        delay: str | None = REDELIVERY_WINDOW) -> DataFrame:
+                        delay: str | None = None) -> DataFrame:
     """Daily sales aggregates kept by a streaming aggregation; features with previous-day values.
 
     Late events update their own day's row; the previous-day columns are

@@ -48,7 +48,7 @@ def read_stock(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 def track_stock(spark: SparkSession, tables: str, workspace: str | Workspace | None = None,
                 max_files_per_trigger: int | None = None,
-                delay: str | None = click_streams.REDELIVERY_WINDOW) -> DataFrame:
+                delay: str | None = None) -> DataFrame:
     """Stock after all click purchases, per product with a matched purchase."""
     ws = resolve(spark, workspace, "track_stock")
     bought = inventory.purchases(click_streams.deduped_clicks(spark, tables, max_files_per_trigger, delay))
