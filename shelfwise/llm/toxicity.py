@@ -33,6 +33,8 @@ WINDOW_BYTES = 8
 #: Fewest bytes of a beginning that is learned as toxic.
 LEAST_BEGINNING = 4
 DICTIONARY_BYTES = 65_536
+#: Most windows that the dictionary of ordinary text is trained on.
+ORDINARY_WINDOWS = 400_000
 #: Toxic text to train on is what occurs in this share of toxic documents and is so many times rarer in others.
 LEAST_SHARE, LEAST_LIFT = 0.005, 10
 #: And in at least so many toxic documents.
@@ -125,23 +127,26 @@ def _calibrate(hits: np.ndarray, toxic: np.ndarray) -> tuple[float, tuple[float,
     return float(-np.mean(np.log(np.where(toxic == 1, p, 1 - p)))), (float(w[0]), float(w[1]))
 
 
-def _telling(rows: np.ndarray, wide: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def _telling(rows: np.ndarray, wide: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Whether each window begins in a way that sets toxic documents apart.
 
     Most text of a toxic document is ordinary.  Among beginnings that are much more frequent
     in toxic documents, this takes the one in most of them, leaves those documents out, and
     goes on, so that a group of near copies doesn't bring in all its own words.
     """
+    beginnings = lambda: (np.concatenate([w[:, i] for w in wide]) for i in range(LEAST_BEGINNING, WINDOW_BYTES + 1))
     documents: dict[int, set[int]] = {}
-    for beginning in wide.T[LEAST_BEGINNING:]:
-        held = np.unique(np.stack([rows, beginning.view(np.int64)])[:, beginning != 0], axis=1)
-        known, at = np.unique(held[1], return_inverse=True)
-        inside = toxic[held[0]] == 1
+    for beginning in beginnings() if wide else ():
+        inner = np.flatnonzero(beginning)
+        once = inner[np.unique(mix(beginning[inner] ^ mix(rows[inner].astype(np.uint64))), return_index=True)[1]]
+        held, keys = rows[once], beginning[once]
+        known, at = np.unique(keys, return_inverse=True)
+        inside = toxic[held] == 1
         count = np.bincount(at[inside], minlength=len(known))
         other = (np.bincount(at[~inside], minlength=len(known)) + 1) / max(1, (1 - toxic).sum())
         share = count / max(1, toxic.sum())
         good = (count >= LEAST_DOCUMENTS) & (share >= LEAST_SHARE) & (share >= LEAST_LIFT * other)
-        for row, key in held[:, good[at] & inside].T.tolist():
+        for row, key in zip(held[good[at] & inside].tolist(), keys[good[at] & inside].tolist()):
             documents.setdefault(row, set()).add(key)
     telling: list[int] = []
     left = list(documents.values())
@@ -151,7 +156,10 @@ def _telling(rows: np.ndarray, wide: np.ndarray, toxic: np.ndarray) -> np.ndarra
             break
         telling.append(key)
         left = [keys for keys in left if key not in keys]
-    return np.isin(wide.view(np.int64), telling).any(axis=1)
+    found = np.zeros(len(rows), dtype=bool)
+    for beginning in beginnings() if telling else ():
+        found |= np.isin(beginning, np.array(telling, dtype=np.uint64))
+    return found
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, where: Column) -> Classifier:
@@ -165,11 +173,18 @@ def train(sample: list[tuple[str, int]]) -> Classifier:
     toxic = np.array([label for _, label in sample], dtype=np.int64)
     first = np.cumsum([0, *(p.rows for p in parts)])
     rows = np.concatenate([np.empty(0, dtype=np.int64), *(p.row + at for p, at in zip(parts, first))])
-    wide = np.concatenate([np.empty((0, WINDOW_BYTES + 1), dtype=np.uint64), *map(windows, parts)])
-    telling = _telling(rows, wide, toxic)
-    cut = lambda chosen: [w.tobytes().rstrip(b"\0") for w in wide[chosen]]
-    ordinary = np.flatnonzero(toxic[rows] == 0)
-    model = Classifier(_dictionary(cut(telling & (toxic[rows] == 1)), whole=True), _dictionary(cut(ordinary[:400_000])))
+    wide = [windows(p) for p in parts]
+    bounds = np.cumsum([0, *map(len, wide)])
+
+    def cut(chosen: np.ndarray) -> list[bytes]:
+        return [w.tobytes().rstrip(b"\0") for part, low, high in zip(wide, bounds, bounds[1:])
+                for w in part[chosen[low:high]]]
+
+    ordinary = toxic[rows] == 0
+    ordinary &= np.cumsum(ordinary) <= ORDINARY_WINDOWS
+    model = Classifier(_dictionary(cut(_telling(rows, wide, toxic) & (toxic[rows] == 1)), whole=True),
+                       _dictionary(cut(ordinary)))
+    del wide
     saved = np.concatenate([np.empty(0, dtype=np.int64), *map(model.savings, parts)])
     best = min((*_calibrate(np.bincount(rows[saved >= least], minlength=len(sample)), toxic), least)
                for least in range(1, 8 * WINDOW_BYTES + 1))
