@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import folds, labelled, load
+from shelfwise.llm.tables import fit, folds, labelled, load
 
 #: Most documents of either label to fit on, and the longest of them in characters.
 SAMPLE_PER_CLASS = 2000
@@ -143,7 +143,11 @@ TEMPERATURES = np.geomspace(0.25, 16, 49)
 
 def fit_quality(docs: DataFrame, labels: DataFrame, where: Column) -> tuple[WordVectors, Network]:
     """Fit on a bounded sample of the labelled documents allowed by ``where``."""
-    sample = labelled(docs, labels, "quality", where, SAMPLE_PER_CLASS, SAMPLE_CHARS)
+    return fit(labelled(docs, labels, "quality", where, SAMPLE_PER_CLASS, SAMPLE_CHARS), train)
+
+
+def train(sample: list[tuple[str, int]]) -> tuple[WordVectors, Network]:
+    """Word vectors and the network, from (text, label) pairs."""
     words = WordVectors.fit([text for text, _ in sample])
     x = np.stack([words.pool(text) for text, _ in sample]) if sample else np.zeros((0, DIMENSIONS))
     return words, Network.fit(x, np.array([label for _, label in sample], dtype=float))

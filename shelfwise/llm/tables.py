@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +44,7 @@ def folds(doc_id: Column, parts: int) -> Column:
 
 
 def labelled(docs: DataFrame, labels: DataFrame, label: str, where: Column,
-             per_class: int, max_chars: int) -> list[tuple[str, int]]:
+             per_class: int, max_chars: int) -> DataFrame:
     """(text, label) of a bounded sample to fit a classifier on: per label value the
     ``per_class`` documents with the smallest hash among those allowed by ``where``,
     none longer than ``max_chars``.
@@ -51,6 +56,15 @@ def labelled(docs: DataFrame, labels: DataFrame, label: str, where: Column,
     rows = (docs.where(fits).select("doc_id").distinct().join(known, "doc_id")
             .withColumn("draw", F.xxhash64("doc_id")))
     picked = [rows.where(F.col("label") == value).orderBy("draw", "doc_id").limit(per_class) for value in (0, 1)]
-    # At most 2 * per_class rows are broadcast and collected.
-    drawn = docs.where(fits).join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
-    return [(r.text, int(r.label)) for r in drawn.select("text", "label", "draw").orderBy("draw", "text").collect()]
+    # At most 2 * per_class rows are broadcast.
+    return docs.where(fits).join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").select("draw", "text", "label")
+
+
+def fit(sample: DataFrame, train: Callable[[list[tuple[str, int]]], Any]) -> Any:
+    """``train`` on the rows of :func:`labelled`, in one task, as the sample is bounded; the model comes back."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for b in batches for row in zip(*(b[c].to_pylist() for c in ("draw", "text", "label"))))
+        yield pa.record_batch({"model": [pickle.dumps(train([(text, label) for _, text, label in rows]))]})
+
+    fitted = sample.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(fitted.model) if fitted else train([])

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import folds, labelled, load
+from shelfwise.llm.tables import fit, folds, labelled, load
 from shelfwise.llm.words import Words, mix, slices
 
 #: Most documents of either label to fit on, and the longest of them in characters.
@@ -164,7 +164,7 @@ def _telling(rows: np.ndarray, wide: list[np.ndarray], toxic: np.ndarray) -> np.
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, where: Column) -> Classifier:
     """Fit on a bounded sample of the labelled documents allowed by ``where``."""
-    return train(labelled(docs, labels, "toxic", where, SAMPLE_PER_CLASS, SAMPLE_CHARS))
+    return fit(labelled(docs, labels, "toxic", where, SAMPLE_PER_CLASS, SAMPLE_CHARS), train)
 
 
 def train(sample: list[tuple[str, int]]) -> Classifier:
