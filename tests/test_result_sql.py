@@ -13,9 +13,10 @@ import os
 import duckdb
 import pytest
 
-from shelfwise.plans import carts, catalog, clicks, inventory, pricing, scoring, search
+from shelfwise.plans import carts, catalog, changes, clicks, inventory, pricing, scoring, search
 from shelfwise.streaming import catalog as catalog_streams
 from shelfwise.streaming import clicks as click_streams
+from shelfwise.streaming import freshness
 
 CASES = {
     "dedupe_click_events": (clicks.dedupe_click_events, clicks.DEDUPE_CLICK_EVENTS_SQL),
@@ -47,6 +48,8 @@ CASES = {
     "feed_counts": (catalog.feed_counts, catalog.FEED_COUNTS_SQL),
     "duplicate_feed_keys": (catalog.duplicate_feed_keys, catalog.DUPLICATE_FEED_KEYS_SQL),
     "catalog_gaps": (catalog.catalog_gaps, catalog.CATALOG_GAPS_SQL),
+    "compact_feed_changes": (changes.compact_feed_changes, changes.COMPACT_FEED_CHANGES_SQL),
+    "catalog_freshness": (freshness.catalog_freshness, freshness.CATALOG_FRESHNESS_SQL),
     "decode_feed_changes": (catalog.decode_feed_changes, catalog.DECODE_FEED_CHANGES_SQL),
     "upsert_replace_stock": (catalog.upsert_replace_stock, catalog.UPSERT_REPLACE_STOCK_SQL),
     "upsert_patch_catalog": (catalog.upsert_patch_catalog, catalog.UPSERT_PATCH_CATALOG_SQL),
