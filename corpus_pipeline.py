@@ -40,9 +40,10 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def in_target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that each source has its target share of the words."""
-    copies = mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(docs.columns)
+    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
+    wanted = copies.select("doc_id", F.explode(F.array_repeat(F.lit(0), F.col("copies"))))
+    same = F.col("document.doc_id").eqNullSafe(F.col("wanted.doc_id"))
+    return docs.alias("document").join(wanted.alias("wanted"), same).select("document.*")
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
