@@ -47,10 +47,10 @@ def update_digests(spark: SparkSession, documents: str, state: str, digest_bits:
     groups = (_digested(stream, digest_bits).groupBy("digest")
               .agg(F.count("*").alias("copies"), F.max(F.struct("doc_id", "file", "row")).alias("last")))
     query = (groups.writeStream.outputMode("update")
-             .foreachBatch(lambda changed, batch: changed.write.mode("overwrite").parquet(f"{state}/digests/b={batch}"))
+             .foreachBatch(lambda changed, batch: changed.write.mode("append").parquet(f"{state}/digests"))
              .option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    # Both values only ever rise, so their maxima are the latest ones.
+    # Both values only ever rise, so their maxima are the latest ones, also after a repeated batch.
     return (spark.read.schema(GROUPS).parquet(f"{state}/digests")
             .groupBy("digest").agg(F.max("copies").alias("copies"), F.max("last").alias("last")))
 
