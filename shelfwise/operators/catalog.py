@@ -50,8 +50,12 @@ COMPLETE_REQUIRED = ("articleType", "mfg_brand_name", "title", "score", "price")
 
 
 def decode_doc(doc: Column, feed: str) -> Column:
-    """The document of a ``feed`` change as a struct of its declared fields."""
-    return F.from_json(doc, FEED_DOCS[feed])
+    """The document of a ``feed`` change as a struct of its declared fields.
+
+    The mode is the default one.  Naming it keeps the optimizer from splitting the call
+    into one parse of the document per field.
+    """
+    return F.from_json(doc, FEED_DOCS[feed], {"mode": "PERMISSIVE"})
 
 
 def feed_columns(doc: Column, feed: str) -> list[Column]:

@@ -304,24 +304,25 @@ def autocomplete(grams: DataFrame, suggestions: DataFrame, requests: DataFrame,
                  max_edits: int = 2, prefix_len: int = 3, max_len: int = 7) -> DataFrame:
     """Top ``n`` fuzzy prefix suggestions per request.
 
-    Query words are cut to ``max_len`` characters; each word is equi-joined
-    to the grams sharing its first ``prefix_len`` characters, and matches when
-    the smallest edit distance to a gram is at most ``max_edits``.
+    Query words are cut to ``max_len`` characters.  A word matches a suggestion
+    when they share the first ``prefix_len`` characters and the smallest edit
+    distance to one of its grams is at most ``max_edits``.  Each distinct word is
+    compared once with each distinct gram, however many requests and
+    suggestions have them; only matches are joined back.
     ``irscore`` sums ``1 / (1 + d)`` over matching words; ranking is
     ``irscore`` desc, ``count`` desc (nulls last), ``query`` asc.
     """
-    sugg = suggestions.select("query", "count").distinct()
-    g = (grams.join(sugg, "query")
-         .withColumn("p", F.substring("gram", 1, prefix_len)))
-    q = (requests.where(F.col("text").isNotNull())
-         .select("query_id", F.posexplode(words(F.col("text"))).alias("wpos", "word"))
-         .where(F.length("word") >= prefix_len)
-         .withColumn("w", F.substring("word", 1, max_len))
-         .withColumn("p", F.substring("w", 1, prefix_len)))
-    cand = q.join(g, "p").where(F.abs(F.length("w") - F.length("gram")) <= max_edits)
-    d = cand.withColumn("d", F.levenshtein(F.col("w"), F.col("gram"), max_edits)).where(F.col("d") >= 0)
-    best = d.groupBy("query_id", "wpos", "query", "count").agg(F.min("d").alias("d"))
-    scored = best.groupBy("query_id", "query", "count").agg(F.sum(1.0 / (1.0 + F.col("d"))).alias("irscore"))
+    asked = (requests.where(F.col("text").isNotNull())
+             .select("query_id", F.explode(words(F.col("text"))).alias("word"))
+             .where(F.length("word") >= prefix_len)
+             .select("query_id", F.substring("word", 1, max_len).alias("w")))
+    typed = asked.select("w").distinct().withColumn("p", F.substring("w", 1, prefix_len))
+    known = grams.select("gram").distinct().withColumn("p", F.substring("gram", 1, prefix_len))
+    near = (typed.join(known, "p").where(F.abs(F.length("w") - F.length("gram")) <= max_edits)
+            .withColumn("d", F.levenshtein(F.col("w"), F.col("gram"), max_edits)).where(F.col("d") >= 0))
+    best = near.join(grams, "gram").groupBy("w", "query").agg(F.min("d").alias("d"))
+    scored = (asked.join(best, "w").groupBy("query_id", "query").agg(F.sum(1.0 / (1.0 + F.col("d"))).alias("irscore"))
+              .join(suggestions.select("query", "count").distinct(), "query"))
     w = Window.partitionBy("query_id").orderBy(F.col("irscore").desc(), F.col("count").desc_nulls_last(),
                                                F.col("query").asc())
     return (scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
