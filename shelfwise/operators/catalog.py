@@ -9,8 +9,8 @@ The catalog has one row per product id.  Five feeds contribute columns:
     scores        score
     prices        pred_price, price_elasticity
 
-The latest change of a (feed, id) is found with ``max_by(doc, seq)``: a hash
-aggregation with map-side partial combine, so a product that owns a large
+The latest change of a (feed, id) is found with ``max_by(doc, seq)``, which
+each map task aggregates before the shuffle, so a product that owns a large
 share of the change stream still shuffles one row per map task.
 """
 

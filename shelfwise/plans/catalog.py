@@ -29,7 +29,6 @@ def conform_product_feed(spark: SparkSession, tables: str) -> DataFrame:
 def _batch_feeds(spark: SparkSession, tables: str, scores: DataFrame | None = None,
                  prices: DataFrame | None = None):
     if scores is None or prices is None:
-        # One aggregation over the change stream serves both feeds.
         changes = load(spark, tables, "feed_changes").where(F.col("feed").isin("scores", "prices"))
         latest = catalog.catalog_rows(catalog.catalog_state(changes), keep_seq=True)
         if scores is None:
