@@ -16,14 +16,20 @@ query-product score matrix never becomes rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain, islice
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.text import FIELD_ANALYZER, edge_grams, tokens, words
-from shelfwise.functions.vectors import dot, norm, usable
+from shelfwise.functions.vectors import usable
+from shelfwise.sources.sinks import store
+from shelfwise.sources.tables import work_folder
 
 K1, B, BOOST = 1.2, 0.75, 3.0
 FACET_FIELDS = ("mfg_brand_name", "articleType")
@@ -134,6 +140,7 @@ def vector_candidates(catalog: DataFrame) -> DataFrame:
 
 _TOPK_SCHEMA = T.StructType([T.StructField("query_id", T.LongType()), T.StructField("id", T.StringType()),
                              T.StructField("vscore", T.DoubleType())])
+_ANSWERS = "query_id bigint, rank int, id string, vscore double"
 
 
 def _topk_body(shared, k: int):
@@ -190,38 +197,54 @@ def vector_search(catalog: DataFrame, requests: DataFrame, k: int = 100,
                   block: int = QUERY_BLOCK) -> DataFrame:
     """The ``k`` nearest products of every request by ``(1 + cosine) / 2``, ranked, ties by id.
 
-    Request vectors are broadcast in blocks of at most ``block`` requests (a
-    checked bound); each product partition keeps its own top ``k`` per
-    request, and one window per request merges those.
+    Requests are answered in blocks of at most ``block``, whose vectors are
+    broadcast.  Each product partition keeps its own top ``k`` per request, and
+    one window per request merges those.  Where one block isn't enough, the
+    answers of each are written before the next starts, so neither the plan nor
+    the driver's memory grows with the number of requests.
     """
     spark = catalog.sparkSession
-    reqs = requests.select("query_id", "qvec").where(usable(F.col("qvec")))
-    n = reqs.count()
-    cands = vector_candidates(catalog)
-    parts = []
-    for start in range(0, n, block):
-        chunk = (reqs.orderBy("query_id").offset(start).limit(block) if n > block else reqs).collect()
-        qids = np.asarray([r["query_id"] for r in chunk], dtype=np.int64)
-        qmat = np.asarray([np.asarray(r["qvec"], dtype=np.float64) for r in chunk])
-        qmat /= np.linalg.norm(qmat, axis=1, keepdims=True)
-        shared = spark.sparkContext.broadcast((qids, qmat))
-        parts.append(cands.mapInPandas(_topk_body(shared, k), _TOPK_SCHEMA))
-    if not parts:
-        return spark.createDataFrame([], "query_id bigint, rank int, id string, vscore double")
-    local = parts[0]
-    for p in parts[1:]:
-        local = local.unionByName(p)
-    return _rank_top(local, k)
+
+    def nearest(products: DataFrame, asked: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+        shared = spark.sparkContext.broadcast(asked)
+        return _rank_top(products.mapInPandas(_topk_body(shared, k), _TOPK_SCHEMA), k)
+
+    products = vector_candidates(catalog)
+    blocks = _request_blocks(requests.select("query_id", "qvec").where(usable(F.col("qvec"))), block)
+    first, second = next(blocks, None), next(blocks, None)
+    if first is None:
+        return spark.createDataFrame([], _ANSWERS)
+    if second is None:
+        return nearest(products, first)
+    folder = work_folder(spark, "vector_search")
+    products = store(products, f"{folder}/products")
+    for asked in chain((first, second), blocks):
+        nearest(products, asked).write.mode("append").parquet(f"{folder}/answers")
+    # Ranked again, as rows that repeat a query_id may lie in different blocks.
+    return _rank_top(spark.read.schema(_ANSWERS).parquet(f"{folder}/answers"), k)
+
+
+def _request_blocks(requests: DataFrame, block: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and unit vectors of up to ``block`` requests at a time, fetched partition by partition."""
+    rows = requests.toLocalIterator()
+    while chunk := list(islice(rows, block)):
+        vectors = np.asarray([r["qvec"] for r in chunk], dtype=np.float64)
+        yield (np.asarray([r["query_id"] for r in chunk], dtype=np.int64),
+               vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
 
 
 def scored_pairs(pairs: DataFrame, catalog: DataFrame, requests: DataFrame) -> DataFrame:
-    """``vscore`` of given ``(query_id, id)`` pairs, in Spark SQL expressions."""
-    vecs = vector_candidates(catalog).withColumn("vnorm", norm(F.col("vec")))
-    reqs = (requests.select("query_id", "qvec").where(usable(F.col("qvec")))
-            .withColumn("qnorm", norm(F.col("qvec"))))
-    s = pairs.select("query_id", "id").join(vecs, "id").join(reqs, "query_id")
-    return s.select("query_id", "id", ((F.lit(1.0) + dot(F.col("qvec"), F.col("vec"))
-                                        / (F.col("qnorm") * F.col("vnorm"))) / 2.0).alias("vscore"))
+    """``vscore`` of given ``(query_id, id)`` pairs, computed by Arrow batch."""
+    @F.arrow_udf("double")
+    def relevance(asked: pa.Array, product: pa.Array) -> pa.Array:
+        a, b = (x.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(x), -1)
+                for x in (asked, product))
+        cosine = np.einsum("ij,ij->i", a, b) / (np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1))
+        return pa.array((1.0 + cosine) / 2.0)
+
+    reqs = requests.select("query_id", "qvec").where(usable(F.col("qvec")))
+    s = pairs.select("query_id", "id").join(vector_candidates(catalog), "id").join(reqs, "query_id")
+    return s.select("query_id", "id", relevance("qvec", "vec").alias("vscore"))
 
 
 def hybrid_search(text_hits: DataFrame, catalog: DataFrame, requests: DataFrame, k: int = 100) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import catalog, embedding, search
 from shelfwise.plans.catalog import serving
 from shelfwise.sources import load, work_folder, write_snapshot
+from shelfwise.sources.sinks import read_snapshot, store
 
 
 def _requests(spark: SparkSession, tables: str, mode: str, need_text: bool = True,
@@ -20,65 +21,78 @@ def _requests(spark: SparkSession, tables: str, mode: str, need_text: bool = Tru
     return r.select("query_id", "text", "qvec")
 
 
-def build_text_index(spark: SparkSession, tables: str, index: str | None = None):
-    """Write the postings and term tables of the serving catalog; returns both, read back."""
-    index = index or work_folder(spark, "text_index")
-    post = search.postings(serving(spark, tables))
-    post = spark.read.parquet(write_snapshot(post, index + "/postings"))
-    terms = spark.read.parquet(write_snapshot(search.term_statistics(post), index + "/terms"))
-    return post, terms
+def build_search_index(spark: SparkSession, tables: str, index: str | None = None) -> str:
+    """Save what searches read in the folder ``index``, and return that folder.
 
+    It holds the serving catalog, its postings and terms, and the prefixes of the
+    suggestion phrases.  Searches that get the folder as ``index`` don't read the
+    change stream again; the others build what they need for themselves.  A later
+    call with the same folder replaces the tables by a new version.
+    """
+    index = index or work_folder(spark, "search_index")
+    _write_text_index(store(serving(spark, tables), f"{index}/catalog"), index)
+    edge_grams(spark, tables, f"{index}/grams")
+    return index
+
+
+def _write_text_index(products: DataFrame, index: str) -> tuple[DataFrame, DataFrame]:
+    post = store(search.postings(products), f"{index}/postings")
+    return post, store(search.term_statistics(post), f"{index}/terms")
 
-def term_statistics(spark: SparkSession, tables: str) -> DataFrame:
-    """Document frequency and occurrences per (field, term), with field doc counts and mean lengths."""
-    _, terms = build_text_index(spark, tables)
-    return terms.select("field", "term", "df", "occurrences", "docs", "avg_len")
 
+def _catalog(spark: SparkSession, tables: str, index: str | None) -> DataFrame:
+    return read_snapshot(spark, f"{index}/catalog") if index else serving(spark, tables)
 
-def _text_hits(spark: SparkSession, tables: str, requests: DataFrame) -> DataFrame:
-    post, terms = build_text_index(spark, tables)
-    return search.text_search(post, terms, requests)
+
+def _text_index(spark: SparkSession, tables: str, index: str | None) -> tuple[DataFrame, DataFrame]:
+    """Postings and terms of the saved index, or new ones."""
+    if index:
+        return read_snapshot(spark, f"{index}/postings"), read_snapshot(spark, f"{index}/terms")
+    return _write_text_index(serving(spark, tables), work_folder(spark, "text_index"))
+
+
+def term_statistics(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
+    """Document frequency and occurrences per (field, term), with field doc counts and mean lengths."""
+    _, terms = _text_index(spark, tables, index)
+    return terms.select("field", "term", "df", "occurrences", "docs", "avg_len")
 
 
-def text_search(spark: SparkSession, tables: str) -> DataFrame:
+def text_search(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
     """BM25 relevance of every matching product for every text request."""
-    return _text_hits(spark, tables, _requests(spark, tables, "text"))
+    return search.text_search(*_text_index(spark, tables, index), _requests(spark, tables, "text"))
 
 
-def search_results_page(spark: SparkSession, tables: str) -> DataFrame:
+def search_results_page(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
     """Result page of every text request: best 20, reordered by business fields."""
-    hits = _text_hits(spark, tables, _requests(spark, tables, "text"))
-    return search.results_page(hits, serving(spark, tables))
+    return search.results_page(text_search(spark, tables, index), _catalog(spark, tables, index))
 
 
-def text_facets(spark: SparkSession, tables: str) -> DataFrame:
+def text_facets(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
     """Brand and article-type facets over all text matches of each facet request."""
-    hits = _text_hits(spark, tables, _requests(spark, tables, "facets"))
-    return search.facet_counts(hits, serving(spark, tables))
+    hits = search.text_search(*_text_index(spark, tables, index), _requests(spark, tables, "facets"))
+    return search.facet_counts(hits, _catalog(spark, tables, index))
 
 
-def vector_search(spark: SparkSession, tables: str) -> DataFrame:
+def vector_search(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
     """The 100 nearest products of every vector request."""
-    return search.vector_search(serving(spark, tables), _requests(spark, tables, "vector", False, True))
+    return search.vector_search(_catalog(spark, tables, index), _requests(spark, tables, "vector", False, True))
 
 
-def vector_facets(spark: SparkSession, tables: str) -> DataFrame:
+def vector_facets(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
     """Brand and article-type facets over the 100 nearest products of each vector request."""
-    s = serving(spark, tables)
-    hits = search.vector_search(s, _requests(spark, tables, "vector", False, True))
-    return search.facet_counts(hits, s)
+    return search.facet_counts(vector_search(spark, tables, index), _catalog(spark, tables, index))
 
 
-def hybrid_search(spark: SparkSession, tables: str) -> DataFrame:
+def hybrid_search(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
     """Nearest 100 among the text matches of every hybrid request."""
     reqs = _requests(spark, tables, "hybrid", True, True)
-    s = serving(spark, tables)
-    return search.hybrid_search(_text_hits(spark, tables, reqs), s, reqs)
+    hits = search.text_search(*_text_index(spark, tables, index), reqs)
+    return search.hybrid_search(hits, _catalog(spark, tables, index), reqs)
 
 
-def approx_vector_search(spark: SparkSession, tables: str) -> DataFrame:
+def approx_vector_search(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
     """Approximate 100 nearest products per vector request (inverted-file index)."""
-    return search.approx_vector_search(serving(spark, tables), _requests(spark, tables, "vector", False, True))
+    return search.approx_vector_search(_catalog(spark, tables, index), _requests(spark, tables, "vector", False, True))
 
 
 def edge_grams(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
@@ -87,9 +101,9 @@ def edge_grams(spark: SparkSession, tables: str, target: str | None = None) -> D
     return spark.read.parquet(write_snapshot(search.suggestion_grams(load(spark, tables, "suggestion_log")), target))
 
 
-def autocomplete(spark: SparkSession, tables: str) -> DataFrame:
+def autocomplete(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
     """Top 10 fuzzy prefix suggestions for every suggest request."""
-    grams = edge_grams(spark, tables)
+    grams = read_snapshot(spark, f"{index}/grams") if index else edge_grams(spark, tables)
     return search.autocomplete(grams, load(spark, tables, "suggestion_log"),
                                _requests(spark, tables, "suggest"))
 
@@ -104,17 +118,16 @@ def embed_titles(spark: SparkSession, tables: str) -> DataFrame:
     return embedding.embed_text(titles.unionByName(texts), "text", enc)
 
 
-def replay_search_requests(spark: SparkSession, tables: str) -> DataFrame:
+def replay_search_requests(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
     """Every request of the search log answered by its mode, in one result table.
 
     Rows: ``query_id, mode, rank, item, score, facet, count``; ``item`` is a
     product id, a suggestion phrase or a facet value.
     """
-    # The serving catalog feeds every mode: materialize it once (reliable checkpoint in the
-    # session's shared checkpoint folder).
-    work_folder(spark, "replay_search_requests")
-    s = serving(spark, tables).checkpoint(eager=True)
-    post, terms = build_text_index(spark, tables)
+    # The serving catalog feeds every mode, so it is written once.
+    index = index or build_search_index(spark, tables)
+    s = _catalog(spark, tables, index)
+    post, terms = _text_index(spark, tables, index)
     all_reqs = load(spark, tables, "search_requests").select("query_id", "mode", "text", "qvec")
 
     def reqs(mode, text=True, vec=False):
@@ -139,8 +152,8 @@ def replay_search_requests(spark: SparkSession, tables: str) -> DataFrame:
     fac = search.facet_counts(search.text_search(post, terms, reqs("facets")), s)
     fac = fac.withColumn("rank", F.row_number().over(
         Window.partitionBy("query_id", "facet").orderBy(F.col("count").desc(), F.col("value").asc())))
-    sug = search.autocomplete(search.suggestion_grams(load(spark, tables, "suggestion_log")),
-                              load(spark, tables, "suggestion_log"), reqs("suggest"))
+    sug = search.autocomplete(read_snapshot(spark, f"{index}/grams"), load(spark, tables, "suggestion_log"),
+                              reqs("suggest"))
     # The featured list (at most 20 rows) is one scalar subquery, exploded per request.
     top = catalog.featured_products(s)
     listed = top.select(F.sort_array(F.collect_list(F.struct("rank", "id", "score")))).scalar()
@@ -304,7 +317,7 @@ SELECT query_id, CAST(rank AS INTEGER) AS rank, query AS suggestion, "count", ir
 """
 
 
-def unanswered_search_requests(spark: SparkSession, tables: str) -> DataFrame:
+def unanswered_search_requests(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
     """Requests of the search log that get no answer in their mode, with the reason.
 
     ``no_text`` (a text mode without usable text), ``no_vector`` (a vector mode
@@ -315,7 +328,7 @@ def unanswered_search_requests(spark: SparkSession, tables: str) -> DataFrame:
     from shelfwise.functions.text import words
     from shelfwise.functions.vectors import usable
 
-    answered = replay_search_requests(spark, tables).select("query_id").distinct()
+    answered = replay_search_requests(spark, tables, index).select("query_id").distinct()
     reqs = load(spark, tables, "search_requests").select("query_id", "mode", "text", "qvec")
     mode = F.col("mode")
     needs_text = mode.isin("text", "facets", "suggest", "hybrid")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog, search
+from shelfwise.plans import search as plans
 from shelfwise.schemas import FEED_CHANGES, IMAGE_FEED, PRODUCT_FEED, STOCK_FEED, TITLE_EMBEDDINGS
 
 
@@ -128,6 +129,33 @@ def test_vector_hybrid_and_vector_facets(spark):
     assert [(r["value"], r["count"], r["total_hits"]) for r in facets] == [("Navy Blue", 1, 2)]
 
 
+def test_requests_in_several_blocks_get_the_same_answers(spark):
+    cat = _search_catalog(spark)
+    vectors = [[1.0, 0.0], [0.0, 1.0], [0.6, 0.8], [0.0, 0.0], None, [-1.0, 0.5]]
+    reqs = spark.createDataFrame([(i, v) for i, v in enumerate(vectors)] + [(0, [0.0, 1.0])],
+                                 "query_id bigint, qvec array<float>")
+    whole = sorted(search.vector_search(cat, reqs, k=3).collect())
+    assert {r["query_id"] for r in whole} == {0, 1, 2, 5}
+    assert sorted(search.vector_search(cat, reqs, k=3, block=2).collect()) == whole
+
+
+def test_searches_on_a_saved_index_leave_the_change_stream_alone(spark, sf001, tmp_path):
+    index = plans.build_search_index(spark, sf001, str(tmp_path / "index"))
+    for job in (plans.search_results_page, plans.text_facets, plans.vector_facets, plans.hybrid_search,
+                plans.autocomplete):
+        saved = job(spark, sf001, index)
+        assert not [f for f in saved.inputFiles() if "feed_changes" in f]
+        digits = [F.round(c, 9).alias(c) if t == "double" else F.col(c) for c, t in saved.dtypes]
+        assert sorted(map(str, saved.select(digits).collect())) == sorted(
+            map(str, job(spark, sf001).select(digits).collect()))
+
+
+def test_hybrid_search_without_text_matches(spark):
+    cat = _search_catalog(spark)
+    hits, reqs = _hits(spark, cat, "zeppelin")
+    assert search.hybrid_search(hits, cat, reqs).collect() == []
+
+
 def test_approx_search_returns_exact_row_count(spark):
     cat = _search_catalog(spark)
     _, reqs = _hits(spark, cat)
