@@ -92,7 +92,8 @@ class Classifier:
         Each distinct window is compressed once; ``known`` remembers up to a million of them.
         """
         wide = windows(words)
-        keys, first, back = np.unique(mix(wide).sum(axis=1, dtype=np.uint64), return_index=True, return_inverse=True)
+        whole = sum(mix(column) for column in wide.T)  # by column, as temporary copies of all windows take much memory
+        keys, first, back = np.unique(whole, return_index=True, return_inverse=True)
         keys = keys.tolist()
         new = [i for i, key in enumerate(keys) if key not in self.known]
         if len(self.known) + len(new) > 1_000_000:
