@@ -26,16 +26,25 @@ SEED_EVERY = 3
 LEAST_SCORE = 0.6
 #: Items searched for at a time; more items take more passes over the documents.
 BLOCK_ITEMS = 20_000
-#: Longest item in words that is aligned in one piece; longer ones are searched for piece by piece.
+#: Longest item in words that is aligned in one piece; longer ones are searched for in pieces of nearly equal length.
 PIECE_WORDS = 256
+#: Items of up to so many words are short: they count only word for word, as a part of them can be any text.
+SHORT_WORDS = 5
+#: A short item is an everyday phrase if documents hold it more than ``COMMON_COUNT`` times and more than once in
+#: ``COMMON_EVERY`` words.
+COMMON_COUNT, COMMON_EVERY = 10, 100_000
 
 
 @dataclass
 class Seeds:
-    """Pieces of items, and the n-grams that lead to them, sorted by hash."""
+    """Pieces of items, and the n-grams that lead to them, sorted by hash.
+
+    A piece that is ``alone`` counts only in documents that hold nothing else.
+    """
 
     item: np.ndarray
     words: list[np.ndarray]
+    alone: np.ndarray
     hashes: np.ndarray
     piece: np.ndarray
     at: np.ndarray
@@ -49,17 +58,27 @@ class Seeds:
         for part, words in slices([batch]):
             hashes = words.hashes()
             for row, low, high in zip(*_rows(words)):
-                for start in range(low, high, PIECE_WORDS):
-                    owner.append(part["item"][int(row)].as_py())
-                    pieces.append(hashes[start:min(start + PIECE_WORDS, high)])
-        grams = [ngram_hashes(p, min(SEED_WORDS, len(p))) for p in pieces]
+                cut = np.array_split(hashes[low:high], math.ceil((high - low) / PIECE_WORDS))
+                owner += [part["item"][int(row)].as_py()] * len(cut)
+                pieces += cut
+        grams = [ngram_hashes(p, _seed_words(p)) for p in pieces]
         piece = np.repeat(np.arange(len(pieces)), [len(g) for g in grams])
         at = np.concatenate([np.arange(len(g)) for g in grams] or [np.empty(0, dtype=np.int64)])
         hashes = np.concatenate(grams or [np.empty(0, dtype=np.uint64)])
-        return cls(np.array(owner, dtype=np.int64), pieces, hashes, piece, at)._take(np.argsort(hashes, kind="stable"))
+        alone = np.array([len(p) == 1 for p in pieces], dtype=bool)
+        return cls(np.array(owner, dtype=np.int64), pieces, alone, hashes, piece, at)._take(
+            np.argsort(hashes, kind="stable"))
 
     def _take(self, rows: np.ndarray) -> "Seeds":
-        return Seeds(self.item, self.words, self.hashes[rows], self.piece[rows], self.at[rows])
+        return Seeds(self.item, self.words, self.alone, self.hashes[rows], self.piece[rows], self.at[rows])
+
+    def without_phrases(self, seen: dict[int, int], total: int) -> "Seeds":
+        """Let everyday phrases, by how often ``seen`` counts them in ``total`` words, count only alone."""
+        common = max(COMMON_COUNT, total / COMMON_EVERY)
+        alone = self.alone.copy()
+        for h, piece in zip(self.hashes.view(np.int64).tolist(), self.piece.tolist()):
+            alone[piece] |= len(self.words[piece]) <= SHORT_WORDS and seen.get(h, 0) > common
+        return Seeds(self.item, self.words, alone, self.hashes, self.piece, self.at)
 
     def rare(self, seen: dict[int, int]) -> "Seeds":
         """Keep, of every ``SEED_EVERY`` neighbouring n-grams, the one that ``seen`` counts least.
@@ -77,6 +96,11 @@ class Seeds:
         return self._take(np.sort(order[chosen]))
 
 
+def _seed_words(piece: np.ndarray) -> int:
+    """Words of the seeds of a piece: a short item is one seed."""
+    return len(piece) if len(piece) <= SHORT_WORDS else SEED_WORDS
+
+
 def _rows(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows that have words, with the first and the end of their words' positions."""
     row, low = np.unique(words.row, return_index=True)
@@ -87,7 +111,7 @@ def _hits(words: Words, seeds: Seeds) -> tuple[np.ndarray, np.ndarray, np.ndarra
     """Hashes of the words, and each position at which a seed begins with the seed's first place."""
     hashes = words.hashes()
     at, place = [], []
-    lengths = {min(SEED_WORDS, len(p)) for p in seeds.words}
+    lengths = {_seed_words(p) for p in seeds.words}
     for n in sorted(lengths):
         start = runs(words, n)
         grams = ngram_hashes(hashes, n)[start]
@@ -125,11 +149,14 @@ def _matches(words: Words, seeds: Seeds) -> tuple[np.ndarray, ...]:
     copies = np.searchsorted(seeds.hashes, seeds.hashes[place], side="right") - place
     at, place = np.repeat(at, copies), np.repeat(place, copies)
     place += np.arange(len(place)) - np.repeat(np.cumsum(copies) - copies, copies)
+    lengths = np.array([len(p) for p in seeds.words], dtype=np.int64)
+    size = np.bincount(words.row, minlength=words.rows)[words.row[at]]
+    fits = ~seeds.alone[seeds.piece[place]] | (size == lengths[seeds.piece[place]])
+    at, place = at[fits], place[fits]
     piece, begin = seeds.piece[place], at - seeds.at[place]
     # Seeds of one copy suggest nearly the same begin; one alignment serves them all.
     step = 16
     tries = np.unique(np.stack([piece, words.row[at], begin // step]), axis=1)
-    lengths = np.array([len(p) for p in seeds.words], dtype=np.int64)
     rows, low, high = _rows(words)
     found = []
     for size in np.unique(np.ceil(np.log2(np.maximum(lengths[tries[0]], 8)))):
@@ -167,7 +194,10 @@ def contaminated_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     Returns one row per document and item found in it: doc_id, item_id, score (1 for an
     exact copy; matches less edits, as a share of the item's words) and end_word, the
     number of words up to the end of the best passage.  Words are compared in lower case.
-    Items of more than ``PIECE_WORDS`` words are found by their pieces.  A null text or item
+    Items of more than ``PIECE_WORDS`` words are found by their pieces, each over half that
+    long; the score is then that of the best piece.  Items of up to ``SHORT_WORDS`` words are
+    found only word for word.  Single words and everyday phrases stand in many texts by
+    chance, so such items count only where they are the whole document.  A null text or item
     matches nothing.  Other columns are ignored.  No documents or no items give no rows.
     """
     found = None
@@ -177,14 +207,18 @@ def contaminated_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
             continue
 
         def count(batches: Iterator[pa.RecordBatch], seeds: Seeds = seeds) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(seeds.hashes), dtype=np.int64)
+            total, length = np.zeros(len(seeds.hashes), dtype=np.int64), 0
             for _, words in slices(batches):
                 total += np.bincount(_hits(words, seeds)[2], minlength=len(total))
+                length += len(words.row)
             seen = np.flatnonzero(total)
-            yield pa.record_batch({"seed": seeds.hashes.view(np.int64)[seen], "n": total[seen]})
+            # The row without a seed counts all words.
+            yield pa.record_batch({"seed": pa.array([*seeds.hashes.view(np.int64)[seen].tolist(), None], pa.int64()),
+                                   "n": pa.array([*total[seen].tolist(), length], pa.int64())})
 
         counts = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-        seeds = seeds.rare({r.seed: r.n for r in counts.collect()})
+        seen = {r.seed: r.n for r in counts.collect()}
+        seeds = seeds.without_phrases(seen, seen.get(None, 0)).rare(seen)
 
         def search(batches: Iterator[pa.RecordBatch], seeds: Seeds = seeds) -> Iterator[pa.RecordBatch]:
             for part, words in slices(batches):

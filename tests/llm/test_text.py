@@ -227,6 +227,20 @@ def test_leaks(spark, documents, odd_documents, no_documents):
     assert decontamination.contaminated_passages(odd_documents, table.limit(0)).count() == 0
 
 
+def test_a_few_common_words_are_no_leak(spark, documents):
+    """Neither the end of a long item nor a short item is found in documents that share a few words with it."""
+    draw = random.Random(12)
+    long = {n: f"{sentence(draw, n - 5)} at the end of it" for n in (257, 261, 600)}
+    items = [*long.items(), (1, "it"), (2, "of it"), (5, "the end of my rope")]
+    rows = [(i, f"{sentence(draw, 50)} at the end of it {sentence(draw, 50)}", "a") for i in range(20)]
+    rows += [(100 + n, f"{sentence(draw, 50)} {text}", "a") for n, text in long.items()]
+    rows += [(30, "It", "a"), (31, "of it", "a"), (32, f"{sentence(draw, 50)} the end of my rope", "a")]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.contaminated_passages(documents(rows), table).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(357, 257), (361, 261), (700, 600), (30, 1), (31, 2), (32, 5)}
+    assert all(r.score == 1 for r in found)
+
+
 # --- chat ----------------------------------------------------------------------------------------
 
 #: Made up: turns full of control strings, null and empty texts, ties, and characters of several bytes.
