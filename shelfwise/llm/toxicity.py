@@ -4,10 +4,12 @@ Two zstandard dictionaries are trained, one on toxic text and one on ordinary te
 window of a text is compressed with both.  What the toxic dictionary saves over the
 ordinary one tells how much the window resembles toxic text.
 
-A window is the beginning of a word, which inflected and derived forms share.  zstandard
-leaves blocks of so few bytes as they are, so windows are widened first: every byte becomes
-eight, a hash of the window up to there.  A dictionary then shortens a window by eight
-bytes for every byte that it shares with the beginning of a window in the dictionary.
+A window is the beginning of a word, which inflected and derived forms share.  Windows also
+begin where letters follow other characters, and at every character of a word longer than a
+window, so that the whole text is read, also in scripts without blanks.  zstandard leaves blocks of
+so few bytes as they are, so windows are widened first: every byte becomes eight, a hash of the
+window up to there.  A dictionary then shortens a window by eight bytes for every byte that it
+shares with the beginning of a window in the dictionary.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ SAMPLE_PER_CLASS = 2500
 SAMPLE_CHARS = 20_000
 #: Bytes of a window after the blank before the word: the word's first ones, with the blank after a short word.
 WINDOW_BYTES = 8
+#: Windows hashed and compressed at a time.
+BLOCK_WINDOWS = 1 << 18
 #: Fewest bytes of a beginning that is learned as toxic.
 LEAST_BEGINNING = 4
 DICTIONARY_BYTES = 65_536
@@ -41,10 +45,34 @@ LEAST_SHARE, LEAST_LIFT = 0.005, 10
 LEAST_DOCUMENTS = 3
 #: A score from here on means toxic.
 TOXIC_FROM = 0.3
+#: First bytes of letters in UTF-8; the blocks that begin with the others hold mostly punctuation and symbols.
+_LETTER = np.zeros(256, dtype=bool)
+_LETTER[[*range(ord("a"), ord("z") + 1), *range(0xC3, 0xE2), *range(0xE3, 0xEF)]] = True
+
+
+def openings(words: Words) -> Words:
+    """The words, and the rest of a word from each further place where a window begins."""
+    text = words.text
+    first, begins = np.zeros(len(text), dtype=bool), np.zeros(len(text), dtype=bool)
+    first[words.start] = True
+    leads = (text & 0xC0) != 0x80
+    characters = np.flatnonzero(leads)
+    letter = _LETTER[text[characters]]
+    # CJK punctuation shares its first byte with Japanese letters.
+    letter &= (text[characters] != 0xE3) | (text[np.minimum(characters + 1, len(text) - 1)] != 0x80)
+    begins[characters[1:][letter[1:] & ~letter[:-1]]] = True
+    long = words.end - words.start > WINDOW_BYTES
+    inside = np.zeros(len(text) + 1, dtype=np.int8)
+    inside[words.start[long]] = 1
+    inside[words.end[long] - LEAST_BEGINNING + 1] = -1
+    begins |= leads & (np.cumsum(inside[:-1], dtype=np.int8) > 0)
+    start = np.flatnonzero(begins | first)
+    word = np.cumsum(first[start]) - 1
+    return Words(text, start, words.end[word], words.row[word], words.rows)
 
 
 def windows(words: Words) -> np.ndarray:
-    """One row per word: the widened window, with zeros after its end."""
+    """One row per word or rest of a word: the widened window, with zeros after its end."""
     out = np.zeros((len(words.start), WINDOW_BYTES + 1), dtype=np.uint64)
     so_far = np.full(len(words.start), ord(" "), dtype=np.uint64)
     out[:, 0] = mix(so_far)
@@ -56,6 +84,12 @@ def windows(words: Words) -> np.ndarray:
     return out
 
 
+def _inner(words: Words) -> np.ndarray:
+    """Whether each window begins inside a word of a script that has blanks: such pieces tell little by themselves."""
+    before, here = words.text[words.start - 1], words.text[words.start]
+    return (_LETTER[before] | (before >= 0x80)) & (here < 0xE0)
+
+
 def _dictionary(samples: list[bytes], whole: bool = False) -> bytes:
     """Train a zstandard dictionary.
 
@@ -87,10 +121,16 @@ class Classifier:
     known: dict[int, int] = field(default_factory=dict)
 
     def savings(self, words: Words) -> np.ndarray:
-        """Bytes that the toxic dictionary saves on each word's window over the ordinary one.
+        """Bytes that the toxic dictionary saves on the window of each of :func:`openings` over the ordinary one.
 
         Each distinct window is compressed once; ``known`` remembers up to a million of them.
         """
+        blocks = [self._savings(Words(words.text, words.start[i:i + BLOCK_WINDOWS], words.end[i:i + BLOCK_WINDOWS],
+                                      words.row[i:i + BLOCK_WINDOWS], words.rows))
+                  for i in range(0, len(words.start), BLOCK_WINDOWS)]
+        return np.concatenate([np.empty(0, dtype=np.int64), *blocks])
+
+    def _savings(self, words: Words) -> np.ndarray:
         wide = windows(words)
         whole = sum(mix(column) for column in wide.T)  # by column, as temporary copies of all windows take much memory
         keys, first, back = np.unique(whole, return_index=True, return_inverse=True)
@@ -107,6 +147,7 @@ class Classifier:
 
     def score(self, words: Words) -> np.ndarray:
         """Probability of being toxic, for every row of ``words``."""
+        words = openings(words)
         hits = np.bincount(words.row[self.savings(words) >= self.least_saving], minlength=words.rows)
         return _logistic(self.coefficients, hits)
 
@@ -128,18 +169,19 @@ def _calibrate(hits: np.ndarray, toxic: np.ndarray) -> tuple[float, tuple[float,
     return float(-np.mean(np.log(np.where(toxic == 1, p, 1 - p)))), (float(w[0]), float(w[1]))
 
 
-def _telling(rows: np.ndarray, wide: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+def _telling(rows: np.ndarray, wide: list[np.ndarray], toxic: np.ndarray, learned: np.ndarray) -> np.ndarray:
     """Whether each window begins in a way that sets toxic documents apart.
 
     Most text of a toxic document is ordinary.  Among beginnings that are much more frequent
     in toxic documents, this takes the one in most of them, leaves those documents out, and
-    goes on, so that a group of near copies doesn't bring in all its own words.
+    goes on, so that a group of near copies doesn't bring in all its own words.  Of toxic
+    documents, only windows that are ``learned`` are looked at.
     """
     beginnings = lambda: (np.concatenate([w[:, i] for w in wide]) for i in range(LEAST_BEGINNING, WINDOW_BYTES + 1))
     documents: dict[int, set[int]] = {}
     for beginning in beginnings() if wide else ():
-        inner = np.flatnonzero(beginning)
-        once = inner[np.unique(mix(beginning[inner] ^ mix(rows[inner].astype(np.uint64))), return_index=True)[1]]
+        used = np.flatnonzero((beginning != 0) & (learned | (toxic[rows] == 0)))
+        once = used[np.unique(mix(beginning[used] ^ mix(rows[used].astype(np.uint64))), return_index=True)[1]]
         held, keys = rows[once], beginning[once]
         known, at = np.unique(keys, return_inverse=True)
         inside = toxic[held] == 1
@@ -170,7 +212,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, where: Column) -> Classifie
 
 def train(sample: list[tuple[str, int]]) -> Classifier:
     """Train the dictionaries on (text, label) pairs, and set the threshold and the score's curve."""
-    parts = [words for _, words in slices([pa.record_batch({"text": pa.array([t for t, _ in sample], pa.string())})])]
+    parts = [openings(words) for _, words in slices([pa.record_batch({"text": pa.array([t for t, _ in sample], pa.string())})])]
     toxic = np.array([label for _, label in sample], dtype=np.int64)
     first = np.cumsum([0, *(p.rows for p in parts)])
     rows = np.concatenate([np.empty(0, dtype=np.int64), *(p.row + at for p, at in zip(parts, first))])
@@ -181,9 +223,11 @@ def train(sample: list[tuple[str, int]]) -> Classifier:
         return [w.tobytes().rstrip(b"\0") for part, low, high in zip(wide, bounds, bounds[1:])
                 for w in part[chosen[low:high]]]
 
+    learned = np.concatenate([np.empty(0, dtype=bool), *(~_inner(p) for p in parts)])
+    learned &= toxic[rows] == 1
     ordinary = toxic[rows] == 0
     ordinary &= np.cumsum(ordinary) <= ORDINARY_WINDOWS
-    model = Classifier(_dictionary(cut(_telling(rows, wide, toxic) & (toxic[rows] == 1)), whole=True),
+    model = Classifier(_dictionary(cut(_telling(rows, wide, toxic, learned) & learned), whole=True),
                        _dictionary(cut(ordinary)))
     del wide
     saved = np.concatenate([np.empty(0, dtype=np.int64), *map(model.savings, parts)])

@@ -137,6 +137,29 @@ def test_toxicity_on_held_out_documents(documents, odd_documents, no_documents):
     assert toxicity.score_toxicity(no_documents, model).count() == 0
 
 
+def insulting(draw, i, n=80):
+    """Made up: in every third text, mild insults stand for toxic text."""
+    words = sentence(draw, n).split()
+    insult = draw.choice(["stupid", "idiots", "moronic", "losers", "大笨蛋"])
+    for _ in range(3 * (i % 3 == 0)):
+        words[draw.randrange(n)] = insult
+    return " ".join([*words, "".join(draw.choices("今天气很好我们走吧大家", k=12))]), int(i % 3 == 0)
+
+
+def toxic_rows(model, texts):
+    (_, words), = slices([pa.record_batch({"text": pa.array(texts)})])
+    return set(np.flatnonzero(model.score(words) >= toxicity.TOXIC_FROM).tolist())
+
+
+def test_toxic_words_are_found_inside_longer_runs():
+    """Made up: mild insults after punctuation, in compounds, and in a script without blanks."""
+    draw = random.Random(13)
+    model = toxicity.train([insulting(draw, i) for i in range(400)])
+    runs = ['"idiots"', "(stupid)", "“losers”", "you-idiots", "#stupid", "abcdefghidiots", "今天天气很好大笨蛋我们走吧"]
+    texts = [f"{sentence(draw, 20)} {run} {run} {run} {sentence(draw, 20)}" for run in runs]
+    assert toxic_rows(model, [*texts, sentence(draw, 40), "今天天气很好我们走吧 " * 3]) == set(range(len(runs)))
+
+
 def test_quality_on_held_out_documents(spark, documents, odd_documents, no_documents):
     draw = random.Random(4)
     rows, labels = [], []
