@@ -10,6 +10,10 @@ window, so that the whole text is read, also in scripts without blanks.  zstanda
 so few bytes as they are, so windows are widened first: every byte becomes eight, a hash of the
 window up to there.  A dictionary then shortens a window by eight bytes for every byte that it
 shares with the beginning of a window in the dictionary.
+
+Some ordinary windows look toxic by chance, and the longer a text, the more of them it has.  The
+score therefore rises with how far the windows that look toxic exceed what chance brings, in
+the whole text or in its densest stretch.
 """
 
 from __future__ import annotations
@@ -32,6 +36,8 @@ SAMPLE_PER_CLASS = 2500
 SAMPLE_CHARS = 20_000
 #: Bytes of a window after the blank before the word: the word's first ones, with the blank after a short word.
 WINDOW_BYTES = 8
+#: Windows of the stretch in which toxic ones are counted, besides the whole text.
+STRETCH_WINDOWS = 200
 #: Windows hashed and compressed at a time.
 BLOCK_WINDOWS = 1 << 18
 #: Fewest bytes of a beginning that is learned as toxic.
@@ -112,11 +118,13 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 @dataclass
 class Classifier:
-    """The two dictionaries, the saving in bytes from which a window counts, and the score's coefficients."""
+    """The two dictionaries, the saving in bytes from which a window counts, the share of ordinary windows that
+    do, and the score's coefficients."""
 
     toxic: bytes
     ordinary: bytes
     least_saving: int = 0
+    chance: float = 1.0
     coefficients: tuple[float, float] = (0.0, 0.0)
     known: dict[int, int] = field(default_factory=dict)
 
@@ -148,24 +156,46 @@ class Classifier:
     def score(self, words: Words) -> np.ndarray:
         """Probability of being toxic, for every row of ``words``."""
         words = openings(words)
-        hits = np.bincount(words.row[self.savings(words) >= self.least_saving], minlength=words.rows)
-        return _logistic(self.coefficients, hits)
+        return _logistic(self.coefficients,
+                         evidence(words.row, self.savings(words) >= self.least_saving, words.rows, self.chance))
 
     def __reduce__(self):
-        return Classifier, (self.toxic, self.ordinary, self.least_saving, self.coefficients)
+        return Classifier, (self.toxic, self.ordinary, self.least_saving, self.chance, self.coefficients)
+
+
+def evidence(rows: np.ndarray, hit: np.ndarray, count: int, chance: float) -> np.ndarray:
+    """How unlikely the hits of each row are by chance, as a negative logarithm: 0 for what chance brings.
+
+    ``rows`` has the row of every window, in order, and ``chance`` is the share of windows hit
+    by chance.  The larger value counts of the whole row and of its densest stretch, which is
+    one of many in a long row.
+    """
+    def surprise(hits: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        # Chernoff's bound for a Poisson variable.
+        return np.where(hits > expected, hits * np.log(np.maximum(hits, 1) / expected) - hits + expected, 0.0)
+
+    length = np.maximum(np.bincount(rows, minlength=count), 1)
+    at = np.flatnonzero(hit)
+    own = rows[at]
+    ends = np.minimum(np.searchsorted(at, at + STRETCH_WINDOWS), np.searchsorted(own, own, side="right"))
+    densest = np.zeros(count, dtype=np.int64)
+    np.maximum.at(densest, own, ends - np.arange(len(at)))
+    stretch = np.minimum(length, STRETCH_WINDOWS)
+    return np.maximum(surprise(np.bincount(own, minlength=count), chance * length),
+                      surprise(densest, chance * stretch) - np.log(length / stretch))
 
 
-def _logistic(coefficients: tuple[float, float], hits: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-(coefficients[0] + coefficients[1] * np.log1p(hits))))
+def _logistic(coefficients: tuple[float, float], found: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-(coefficients[0] + coefficients[1] * np.log1p(found))))
 
 
-def _calibrate(hits: np.ndarray, toxic: np.ndarray) -> tuple[float, tuple[float, float]]:
-    """Loss and coefficients of the logistic curve from hits to labels, by Newton's method with a small ridge."""
-    x, w = np.stack([np.ones(len(hits)), np.log1p(hits)], axis=1), np.zeros(2)
+def _calibrate(found: np.ndarray, toxic: np.ndarray) -> tuple[float, tuple[float, float]]:
+    """Loss and coefficients of the logistic curve from evidence to labels, by Newton's method with a small ridge."""
+    x, w = np.stack([np.ones(len(found)), np.log1p(found)], axis=1), np.zeros(2)
     for _ in range(25):
-        p = _logistic(tuple(w), hits)
+        p = _logistic(tuple(w), found)
         w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), x.T @ (p - toxic) + 0.1 * w)
-    p = np.clip(_logistic(tuple(w), hits), 1e-9, 1 - 1e-9)
+    p = np.clip(_logistic(tuple(w), found), 1e-9, 1 - 1e-9)
     return float(-np.mean(np.log(np.where(toxic == 1, p, 1 - p)))), (float(w[0]), float(w[1]))
 
 
@@ -231,16 +261,20 @@ def train(sample: list[tuple[str, int]]) -> Classifier:
                        _dictionary(cut(ordinary)))
     del wide
     saved = np.concatenate([np.empty(0, dtype=np.int64), *map(model.savings, parts)])
-    best = min((*_calibrate(np.bincount(rows[saved >= least], minlength=len(sample)), toxic), least)
-               for least in range(1, 8 * WINDOW_BYTES + 1))
-    model.coefficients, model.least_saving = best[1:]
+    clean = saved[toxic[rows] == 0]
+
+    def calibrated(least: int) -> tuple[float, tuple[float, float], int, float]:
+        chance = (np.count_nonzero(clean >= least) + 1) / (len(clean) + 1)
+        return *_calibrate(evidence(rows, saved >= least, len(sample), chance), toxic), least, chance
+
+    model.coefficients, model.least_saving, model.chance = min(map(calibrated, range(1, 8 * WINDOW_BYTES + 1)))[1:]
     return model
 
 
 def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
     """doc_id and score of every row: the probability of being toxic.
 
-    The whole text is read.  A null text counts as empty, and an empty text scores like one
+    The whole text is read, and its length alone doesn't raise the score.  A null text counts as empty, and an empty text scores like one
     without a toxic window.  Rows that repeat an id each get a score.  Other columns of
     ``docs`` are ignored, and no rows give no rows.
     """

@@ -160,6 +160,16 @@ def test_toxic_words_are_found_inside_longer_runs():
     assert toxic_rows(model, [*texts, sentence(draw, 40), "今天天气很好我们走吧 " * 3]) == set(range(len(runs)))
 
 
+def test_long_texts_are_not_toxic_by_chance():
+    """Made up: a mild insult in 4,000 clean words is chance; a stretch full of them isn't."""
+    draw = random.Random(14)
+    rare = lambda n: " ".join(sentence(draw, 4000) + " stupid" for _ in range(n))
+    sample = [insulting(draw, i) for i in range(600)] + [(sentence(draw, 80) + " stupid", 0) for _ in range(6)]
+    model = toxicity.train(sample)
+    insults = " ".join(["stupid idiots moronic losers"] * 3)
+    assert toxic_rows(model, [rare(10), f"{rare(5)} {insults} {rare(5)}", insults]) == {1, 2}
+
+
 def test_quality_on_held_out_documents(spark, documents, odd_documents, no_documents):
     draw = random.Random(4)
     rows, labels = [], []
