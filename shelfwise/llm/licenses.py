@@ -42,6 +42,18 @@ TEMPLATES = {
                 " furnished to do so, subject to the following conditions: The above copyright notice and this"
                 " permission notice shall be included in all copies or substantial portions of the Software.",
 }
+#: What tells a short notice apart, at its end: name and version, which allow no other word between them.
+NAMES = {
+    "Apache-2.0": "Apache License, Version 2.0",
+    "GPL-3.0": "GNU General Public License, version 3",
+    "GPL-2.0": "GNU General Public License, version 2",
+    "MIT": "MIT License",
+    "BSD-3-Clause": "BSD 3-Clause License",
+    "MPL-2.0": "Mozilla Public License, version 2.0",
+    "CC-BY-4.0": "CC BY 4.0",
+    "CC-BY-SA-4.0": "CC BY-SA 4.0",
+    "CC-BY-NC-4.0": "CC BY-NC 4.0",
+}
 _WORD = re.compile(r"\w+(?:[.\-]\w+)*")
 FOUND = "doc_id long, license string, coverage double, start_char long, end_char long"
 
@@ -107,11 +119,38 @@ def passages(text: list[str], template: list[str]) -> Iterator[tuple[int, int]]:
             done = i + size
 
 
+def notices(text: list[str], template: list[str], name: list[str]) -> Iterator[tuple[int, int, int]]:
+    """Aligned words, first and last place of every short notice, which ends in ``name``; "version" may be missing."""
+    lead = template[:len(template) - len(name)]
+    forms = [name, [w for w in name if w != "version"]]
+    done = 0
+    for i in (i for i, w in enumerate(text) if w == name[0]):
+        form = next((f for f in forms if text[i:i + len(f)] == f), None)
+        if form:
+            low = max(done, i - 2 * len(lead))
+            pairs = align(text[low:i], lead)
+            done = i + len(form)
+            yield len(pairs) + len(form), low + pairs[0][0] if pairs else i, done - 1
+
+
+def copies(text: list[str], template: list[str]) -> Iterator[tuple[int, int, int]]:
+    """Aligned words, first and last place of every copy of a template."""
+    # A stretch can hold several copies, so what lies before and after a copy is searched as well.
+    rest = list(passages(text, template))
+    while rest:
+        low, high = rest.pop()
+        pairs = align(text[low:high], template)
+        if len(pairs) >= LEAST_COVERAGE * len(template):
+            first, last = low + pairs[0][0], low + pairs[-1][0]
+            yield len(pairs), first, last
+            rest += [(low, first), (last + 1, high)]
+
+
 def find_licenses(text: str | None, templates: dict[str, list[str]]) -> dict[str, tuple[float, int, int]]:
     """Templates found in a text, with their coverage and the characters where the best copy lies."""
     lower = (text or "").lower()
     spans = None
-    found: dict[str, tuple[float, int, int]] = {}
+    found: list[tuple[str, int, float, int, int]] = []
     present = set(_WORD.findall(lower))
     for name, template in templates.items():
         wanted = set(template)
@@ -120,16 +159,20 @@ def find_licenses(text: str | None, templates: dict[str, list[str]]) -> dict[str
         if spans is None:
             spans = [m.span() for m in _WORD.finditer(lower)]
             words = [lower[a:b] for a, b in spans]
-        for start, end in passages(words, template):
-            pairs = align(words[start:end], template)
-            coverage = len(pairs) / len(template)
-            if coverage >= LEAST_COVERAGE and coverage > found.get(name, (0.0,))[0]:
-                found[name] = coverage, spans[start + pairs[0][0]][0], spans[start + pairs[-1][0]][1]
+        short = words_of(NAMES.get(name, ""))
+        own = short and template[-len(short):] == short
+        for aligned, first, last in notices(words, template, short) if own else copies(words, template):
+            if aligned >= LEAST_COVERAGE * len(template):
+                found.append((name, aligned, aligned / len(template), spans[first][0], spans[last][1]))
     # Notices differ in a word or two, so each stretch of text goes to the template that fits it best.
     best: dict[str, tuple[float, int, int]] = {}
-    for name, (coverage, a, b) in sorted(found.items(), key=lambda x: (-x[1][0], x[1][1] - x[1][2], x[0])):
-        if all(b <= c or d <= a for _, c, d in best.values()):
-            best[name] = coverage, a, b
+    starts, ends = [], []  # of the stretches given away, which don't overlap, in order
+    for name, _, coverage, a, b in sorted(set(found), key=lambda x: (-x[2], -x[1], x[4] - x[3], x[0], x[3])):
+        at = bisect_left(ends, a + 1)
+        if at == len(starts) or b <= starts[at]:
+            starts.insert(at, a)
+            ends.insert(at, b)
+            best.setdefault(name, (coverage, a, b))
     return best
 
 

@@ -223,6 +223,18 @@ def test_licenses(documents, odd_documents, no_documents):
     assert licenses.scan_licenses(odd_documents).count() == licenses.scan_licenses(no_documents).count() == 0
 
 
+def test_a_license_is_found_beside_a_similar_one():
+    """The notice of one version also fits the other version's template, but each is reported."""
+    known = {name: licenses.words_of(text) for name, text in licenses.TEMPLATES.items()}
+    second = "Licensed under the GNU General Public License, version 2"
+    third = "under the terms of the GNU General Public License, version 3"
+    for gap in (" and ", f" {sentence(random.Random(15), 200)} "):
+        text = second + gap + third
+        found = licenses.find_licenses(text, known)
+        assert set(found) == {"GPL-2.0", "GPL-3.0"}
+        assert text[slice(*found["GPL-2.0"][1:])] == second and text[slice(*found["GPL-3.0"][1:])].endswith("version 3")
+
+
 # --- decontamination -----------------------------------------------------------------------------
 
 def plain_alignment(item, text):
