@@ -21,7 +21,17 @@ from shelfwise.llm.tables import load
 #: Coverage from which a template counts as found.
 LEAST_COVERAGE = 0.8
 
-#: The notices by which works are commonly put under a license, and two short license texts.
+_GNU = ("This {0} is free software: you can redistribute it and/or modify it under the terms of the GNU {1} as published"
+        " by the Free Software Foundation, either version {2} of the License, or (at your option) any later version.")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+        " following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this"
+        " list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above"
+        " copyright notice, this list of conditions and the following disclaimer in the documentation and/or other"
+        " materials provided with the distribution.")
+_BSD_NAMES = (" 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or"
+              " promote products derived from this software without specific prior written permission.")
+
+#: The notices by which works are commonly put under a license, and the terms of short licenses.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
     "GPL-3.0": "licensed under the GNU General Public License, version 3",
@@ -32,6 +42,20 @@ TEMPLATES = {
     "CC-BY-4.0": "Licensed under CC BY 4.0",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
+    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0",
+    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0",
+    "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0",
+    "AGPL-3.0": "licensed under the GNU Affero General Public License, version 3",
+    "LGPL-3.0": "licensed under the GNU Lesser General Public License, version 3",
+    "LGPL-2.1": "licensed under the GNU Lesser General Public License, version 2.1",
+    "BSD-2-Clause": "Released under the BSD 2-Clause License",
+    "GPL-3.0 notice": _GNU.format("program", "General Public License", "3"),
+    "GPL-2.0 notice": _GNU.format("program", "General Public License", "2"),
+    "AGPL-3.0 notice": _GNU.format("program", "Affero General Public License", "3"),
+    "LGPL-3.0 notice": _GNU.format("library", "Lesser General Public License", "3"),
+    "LGPL-2.1 notice": _GNU.format("library", "Lesser General Public License", "2.1"),
+    "BSD-2-Clause text": _BSD,
+    "BSD-3-Clause text": _BSD + _BSD_NAMES,
     "ISC text": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
                 " is hereby granted, provided that the above copyright notice and this permission notice appear in"
                 " all copies.",
@@ -53,6 +77,13 @@ NAMES = {
     "CC-BY-4.0": "CC BY 4.0",
     "CC-BY-SA-4.0": "CC BY-SA 4.0",
     "CC-BY-NC-4.0": "CC BY-NC 4.0",
+    "CC-BY-ND-4.0": "CC BY-ND 4.0",
+    "CC-BY-NC-SA-4.0": "CC BY-NC-SA 4.0",
+    "CC-BY-NC-ND-4.0": "CC BY-NC-ND 4.0",
+    "AGPL-3.0": "GNU Affero General Public License, version 3",
+    "LGPL-3.0": "GNU Lesser General Public License, version 3",
+    "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
+    "BSD-2-Clause": "BSD 2-Clause License",
 }
 _WORD = re.compile(r"\w+(?:[.\-]\w+)*")
 FOUND = "doc_id long, license string, coverage double, start_char long, end_char long"

@@ -235,6 +235,14 @@ def test_a_license_is_found_beside_a_similar_one():
         assert text[slice(*found["GPL-2.0"][1:])] == second and text[slice(*found["GPL-3.0"][1:])].endswith("version 3")
 
 
+def test_related_licenses_go_by_their_own_names():
+    known = {name: licenses.words_of(text) for name, text in licenses.TEMPLATES.items()}
+    for name, text in licenses.TEMPLATES.items():
+        assert set(licenses.find_licenses(f"Some words before. {text} Some words after.", known)) == {name}
+    assert {"AGPL-3.0", "LGPL-3.0", "CC-BY-ND-4.0", "BSD-3-Clause text"} <= set(known)
+    assert not licenses.find_licenses("Licensed under the GNU Free General Public License, version 3", known)
+
+
 # --- decontamination -----------------------------------------------------------------------------
 
 def plain_alignment(item, text):
