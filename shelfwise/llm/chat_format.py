@@ -117,7 +117,7 @@ def format_conversations(turns: DataFrame, tokenizer_file: str, learned: str = "
 def read_back(formatted: DataFrame) -> DataFrame:
     """What the output of :func:`format_conversations` says, per conversation.
 
-    conv_id, n_turns, turns_sha256 (over role, line end and text of each turn), loss_chars and
+    conv_id, n_turns, turns_sha256 (over role and text of each turn, both with a line end), loss_chars and
     loss_sha256 (over the text under the loss mask), formatted_chars.  All come from the
     formatted text, the offsets and the mask, with escapes undone.
     """
@@ -139,7 +139,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
                     conversation, state = key, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
                 for role, body in _TURN.findall(text):
                     state[0] += 1
-                    state[1].update(f"{unescape(role)}\n{unescape(body)}".encode())
+                    state[1].update(f"{unescape(role)}\n{unescape(body)}\n".encode())
                 for start, end in masked_spans(*(batch[c][r].values.to_numpy(zero_copy_only=False) for c in (
                         "token_starts", "token_ends", "loss_mask"))):
                     learned = unescape(text[start:end])

@@ -313,7 +313,7 @@ def test_chat_round_trip(spark, part_chars):
         own = sorted(((t if t is not None else -1, r or "", x or "") for c, t, r, x in TURNS if c == conv))
         learned = "".join(x for _, r, x in own if r == "assistant")
         assert (row.n_turns, row.loss_chars) == (len(own), len(learned))
-        assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{x}" for _, r, x in own).encode()).hexdigest()
+        assert row.turns_sha256 == hashlib.sha256("".join(f"{r}\n{x}\n" for _, r, x in own).encode()).hexdigest()
         assert row.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
     tokens = {}
     for r in sorted(formatted.collect(), key=lambda r: (r.conv_id, r.part)):
