@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import keep
 
-#: Latin letters, with A-Z in lower case.
-LETTERS = "a-zÀ-ÿ"
+LETTERS = "A-Za-zÀ-ÿ"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 END = "$"
 PAIRS = "word string, n long, near string, near_n long"
@@ -30,8 +29,10 @@ def text_words(docs: DataFrame, min_length: int = 6) -> DataFrame:
 
     Only A-Z become lower case.  A null text has no words.
     """
-    found = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(f"[{LETTERS}]{{{min_length},}}"), F.lit(0))
-    return docs.select("doc_id", F.explode(found).alias("word"))
+    found = F.regexp_extract_all("text", F.lit(f"[{LETTERS}]{{{min_length},}}+"), F.lit(0))
+    # Translating is slow, and few words need it.
+    lowered = F.when(F.lower("word") == F.col("word"), F.col("word")).otherwise(F.translate("word", UPPER, LOWER))
+    return docs.select("doc_id", F.explode(found).alias("word")).select("doc_id", lowered.alias("word"))
 
 
 def spelling_variants(words: DataFrame, min_length: int = 6, min_count: int = 5, ratio: int = 5) -> DataFrame:
