@@ -2,8 +2,8 @@
 
 A is a byte-level BPE, B a SentencePiece model.  Both cover the same bytes, so their tokens
 fall into groups, cut wherever a token of each ends.  Most groups are one token of each with
-the same bytes: those are counted in one vector per task, indexed by the id in A.  Only pairs
-from other groups are shuffled.
+the same bytes: those are kept as the id in A alone and counted in one vector per task.  Only
+pairs from other groups are shuffled.
 """
 
 from __future__ import annotations
@@ -32,8 +32,9 @@ FREQUENT = 1 << 18
 #: A pair of ids is one number: the id in A times this, plus the id in B.
 SHIFT = 1 << 32
 
-SCORED = """doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long,
-    groups_sha256 string, rare array<long>"""
+ALIGNED = """doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, same array<int>,
+    others array<long>"""
+SUMS = "row long, n_best long, count_sum long, rare array<long>"
 
 
 @dataclass
@@ -74,11 +75,13 @@ class Aligner:
         a = [self.encoder.encode_ordinary(w) for w in words]
         b = self.processor.encode([w[1:] for w in words], num_threads=1)
         exact = np.ones(len(words), dtype=bool)
-        for i, word in enumerate(words):
-            whole = word.encode()
-            if (b"".join(map(self.b_bytes.__getitem__, b[i])) != whole
-                    or b"".join(map(self.a_bytes.__getitem__, a[i])) != whole):
-                exact[i], a[i], b[i] = False, [], []
+        text = "".join(words).encode()
+        if any(b"".join(map(tokens.__getitem__, chain.from_iterable(ids))) != text
+               for ids, tokens in ((a, self.a_bytes), (b, self.b_bytes))):
+            for i, word in enumerate(words):
+                if any(b"".join(map(tokens.__getitem__, ids)) != word.encode()
+                       for ids, tokens in ((a[i], self.a_bytes), (b[i], self.b_bytes))):
+                    exact[i], a[i], b[i] = False, [], []
         (a, a_word), (b, b_word) = (
             (np.fromiter(chain.from_iterable(ids), np.int64), np.repeat(np.arange(len(words)), list(map(len, ids))))
             for ids in (a, b))
@@ -127,8 +130,23 @@ class Slice:
 
     def sums(self, of_words: np.ndarray) -> np.ndarray:
         """Per document the sum of a number that each word has."""
-        total = np.concatenate([[0], np.cumsum(of_words[self.codes])])
-        return total[self.bounds[1:]] - total[self.bounds[:-1]]
+        return sums_between(of_words[self.codes], self.bounds)
+
+    def lists(self, values: np.ndarray, word: np.ndarray, kept: np.ndarray) -> pa.Array:
+        """Per document a list of what its words have: ``values``, in the order of their ``word``.
+
+        Documents that aren't ``kept`` get none.
+        """
+        first = np.searchsorted(word, np.arange(len(self.words) + 1))
+        held = np.diff(first)[self.codes] * np.repeat(kept, np.diff(self.bounds))
+        entries = np.arange(held.sum()) + np.repeat(first[self.codes] - np.cumsum(held) + held, held)
+        offsets = np.concatenate([[0], np.cumsum(held)])[self.bounds]
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[entries]))
+
+
+def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    total = np.concatenate([[0], np.cumsum(values)])
+    return total[bounds[1:]] - total[bounds[:-1]]
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Slice]:
@@ -152,27 +170,45 @@ def read_tokenizers(byte_level_file: str, piece_file: str) -> Callable[[], Align
     return lambda: aligner(definition, model)
 
 
-def pair_counts(docs: DataFrame, tokenizers: Callable[[], Aligner]) -> DataFrame:
-    """(pair, n, best): how often two tokens overlap in all documents, and whether no token of A
-    does so more often with this token of B."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def tokens_and_links(docs: DataFrame, tokenizers: Callable[[], Aligner]) -> DataFrame:
+    """Per document its numbers of tokens, groups and links, and the links themselves: ``same`` has the
+    ids in A of groups of two equal tokens, ``others`` all other pairs."""
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tools = tokenizers()
-        same = np.zeros(len(tools.same), dtype=np.int64)
         for part in slices(batches):
             found = tools.align(part.words)
             exact = part.sums(~found.exact) == 0
-            uses = np.bincount(part.codes[np.repeat(exact, np.diff(part.bounds))], minlength=len(part.words))
-            uses = uses[found.link_word]
-            np.add.at(same, found.pairs[found.same] // SHIFT, uses[found.same])
-            pairs, at = np.unique(found.pairs[~found.same], return_inverse=True)
-            n = np.zeros(len(pairs), dtype=np.int64)
-            np.add.at(n, at, uses[~found.same])
+            ends = np.flatnonzero(np.append(found.a_group[1:] != found.a_group[:-1], True)[:len(found.a)])
+            numbers = [np.where(exact, part.sums(np.bincount(word, minlength=len(part.words))), 0)
+                       for word in (found.a_word, found.b_word, found.a_word[ends], found.link_word)]
+            texts = tools.group_texts(found)
+            digests = [hashlib.sha256("".join(map(texts.__getitem__, part.codes[low:high].tolist()))[:-1].encode())
+                       .hexdigest() if good and high > low else ""
+                       for good, low, high in zip(exact.tolist(), part.bounds.tolist(), part.bounds[1:].tolist())]
+            same, other = found.same, ~found.same
+            yield pa.record_batch(
+                [part.rows["doc_id"], *map(pa.array, numbers), pa.array(digests, pa.string()),
+                 part.lists((found.pairs[same] // SHIFT).astype(np.int32), found.link_word[same], exact),
+                 part.lists(found.pairs[other], found.link_word[other], exact)],
+                [column.split()[0] for column in ALIGNED.split(",")])
+
+    return docs.select("doc_id", "text").mapInArrow(align, ALIGNED)
+
+
+def pair_counts(aligned: DataFrame, same: np.ndarray) -> DataFrame:
+    """(pair, n, best): how often two tokens are linked in all documents, and whether no other token of A
+    is linked more often with this token of B.  ``same`` has for each id in A its equal in B."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        equal = np.zeros(len(same), dtype=np.int64)
+        for batch in batches:
+            equal += np.bincount(batch["same"].flatten().to_numpy(), minlength=len(same))
+            pairs, n = np.unique(batch["others"].flatten().to_numpy(), return_counts=True)
             yield pa.record_batch({"pair": pairs, "n": n})
-        used = np.flatnonzero(same)
-        yield pa.record_batch({"pair": used * SHIFT + tools.same[used], "n": same[used]})
+        used = np.flatnonzero(equal)
+        yield pa.record_batch({"pair": used * SHIFT + same[used], "n": equal[used]})
 
-    counted = (docs.select("text").mapInArrow(count, "pair long, n long").where("n > 0")
-               .groupBy("pair").agg(F.sum("n").alias("n")))
+    counted = aligned.select("same", "others").mapInArrow(count, "pair long, n long").groupBy("pair").agg(
+        F.sum("n").alias("n"))
     # Such a window has at most as many rows as there are ids in A.
     most = F.max("n").over(Window.partitionBy(F.col("pair") % SHIFT))
     return counted.select("pair", "n", (F.col("n") == most).alias("best"))
@@ -192,56 +228,37 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str, freq
     tokens: its numbers are 0 and its digest is empty.  Repeated rows count as often as they
     occur; other columns are ignored; no rows give no rows.
     """
-    spark = docs.sparkSession
     tokenizers = read_tokenizers(byte_level_file, piece_file)
-    counts = keep(pair_counts(docs, tokenizers), "token_pairs")
+    same = tokenizers().same
+    aligned = keep(tokens_and_links(docs, tokenizers).withColumn("row", F.monotonically_increasing_id()),
+                   "aligned_documents")
+    counts = keep(pair_counts(aligned, same), "token_pairs")
     top = counts.orderBy(F.desc("n"), "pair").limit(frequent).toPandas().sort_values("pair")
-    known = spark.sparkContext.broadcast(tuple(top[c].to_numpy() for c in ("pair", "n", "best")))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tools, (pairs, n, best) = tokenizers(), known.value
-        for part in slices(batches):
-            found = tools.align(part.words)
-            size = len(part.words)
-            exact = part.sums(~found.exact) == 0
-            at = np.minimum(np.searchsorted(pairs, found.pairs), len(pairs) - 1)
-            common = pairs[at] == found.pairs
-            total, most = np.zeros(size, dtype=np.int64), np.zeros(size, dtype=np.int64)
-            np.add.at(total, found.link_word[common], n[at[common]])
-            np.add.at(most, found.link_word[common], best[at[common]])
-            per_word = [np.bincount(w, minlength=size) for w in (found.a_word, found.b_word)]
-            ends = np.flatnonzero(np.append(found.a_group[1:] != found.a_group[:-1], True)[:len(found.a)])
-            per_word += [np.bincount(w, minlength=size) for w in (found.a_word[ends], found.link_word)]
-            columns = [np.where(exact, part.sums(values), 0) for values in (*per_word, most, total)]
-            texts = tools.group_texts(found)
-            digests = [hashlib.sha256("".join(map(texts.__getitem__, part.codes[low:high].tolist()))[:-1].encode())
-                       .hexdigest() if good and high > low else ""
-                       for good, low, high in zip(exact.tolist(), part.bounds.tolist(), part.bounds[1:].tolist())]
-            yield pa.record_batch([part.rows["doc_id"], *map(pa.array, columns), pa.array(digests, pa.string()),
-                                   _rare_pairs(part, found, ~common, exact)],
-                                  [c.split()[0] for c in SCORED.split(",")])
-
-    scored = keep(docs.select("doc_id", "text").mapInArrow(score, SCORED)
-                  .withColumn("row", F.monotonically_increasing_id()), "aligned_documents")
+    known = docs.sparkSession.sparkContext.broadcast(tuple(top[c].to_numpy() for c in ("pair", "n", "best")))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, n, best = known.value
+        for batch in batches:
+            equal = batch["same"].flatten().to_numpy().astype(np.int64)
+            for column, links in (("same", equal * SHIFT + same[equal]), ("others", batch["others"].flatten().to_numpy())):
+                ends = np.concatenate([[0], np.cumsum(pc.list_value_length(batch[column]))])
+                at = np.minimum(np.searchsorted(pairs, links), len(pairs) - 1)
+                common = pairs[at] == links
+                rare = np.concatenate([[0], np.cumsum(~common)])[ends]
+                yield pa.record_batch(
+                    [batch["row"], pa.array(sums_between(best[at] & common, ends)),
+                     pa.array(sums_between(n[at] * common, ends)),
+                     pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(links[~common]))],
+                    [name.split()[0] for name in SUMS.split(",")])
+
+    found = keep(aligned.select("row", "same", "others").mapInArrow(look_up, SUMS), "token_pair_sums")
     # Rare pairs are looked up by a join; none of them has more than a small share of all links.
-    rest = (scored.select("row", F.explode("rare").alias("pair")).join(counts, "pair").groupBy("row")
-            .agg(F.sum("n").alias("more"), F.count_if("best").alias("top")))
-    return (scored.join(rest, "row", "left")
-            .select("doc_id", "n_a", "n_b", "n_groups", "n_links",
-                    (F.col("n_best") + F.coalesce("top", F.lit(0))).alias("n_best"),
-                    (F.col("count_sum") + F.coalesce("more", F.lit(0))).alias("count_sum"), "groups_sha256"))
-
-
-def _rare_pairs(part: Slice, found: Alignment, rare: np.ndarray, exact: np.ndarray) -> pa.Array:
-    """Per document its links whose counts were not sent along."""
-    pairs, word = found.pairs[rare], found.link_word[rare]
-    first = np.searchsorted(word, np.arange(len(part.words) + 1))
-    held = np.diff(first)
-    codes = part.codes
-    links = held[codes] * np.repeat(exact, np.diff(part.bounds))
-    entries = np.arange(links.sum()) + np.repeat(first[codes] - np.cumsum(links) + links, links)
-    offsets = np.concatenate([[0], np.cumsum(links)])[part.bounds]
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(pairs[entries], pa.int64()))
+    rest = (found.select("row", F.explode("rare").alias("pair")).join(counts, "pair")
+            .select("row", F.col("best").cast("long").alias("n_best"), F.col("n").alias("count_sum")))
+    sums = found.drop("rare").unionByName(rest).groupBy("row").agg(
+        F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    return aligned.join(sums, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                                            "groups_sha256")
 
 
 def aligned_documents(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
