@@ -26,7 +26,7 @@ from shelfwise.llm.tables import keep, load
 from shelfwise.llm.tokens import byte_level_encoder, encoder_bytes, piece_bytes, split_at_blanks
 
 #: Bytes of text aligned at a time; a longer single text makes a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 #: Counts of this many of the most frequent pairs are sent to all tasks, 17 bytes each.
 FREQUENT = 1 << 18
 #: A pair of ids is one number: the id in A times this, plus the id in B.
@@ -240,7 +240,8 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str, freq
         pairs, n, best = known.value
         for batch in batches:
             equal = batch["same"].flatten().to_numpy().astype(np.int64)
-            for column, links in (("same", equal * SHIFT + same[equal]), ("others", batch["others"].flatten().to_numpy())):
+            others = batch["others"].flatten().to_numpy()
+            for column, links in (("same", equal * SHIFT + same[equal]), ("others", others)):
                 ends = np.concatenate([[0], np.cumsum(pc.list_value_length(batch[column]))])
                 at = np.minimum(np.searchsorted(pairs, links), len(pairs) - 1)
                 common = pairs[at] == links
