@@ -268,4 +268,10 @@ def id_counts(sources: dict[str, DataFrame], exact: bool = True, rsd: float = 0.
         tagged = part if tagged is None else tagged.unionByName(part)
     distinct = (F.count_distinct("id").alias("distinct_ids") if exact
                 else F.approx_count_distinct("id", rsd).cast("double").alias("distinct_estimate"))
-    return tagged.groupBy("source").agg(F.count("*").alias("rows"), distinct)
+    return every_source(tagged.groupBy("source").agg(F.count("*").alias("rows"), distinct), tuple(sources))
+
+
+def every_source(counts: DataFrame, sources: tuple[str, ...]) -> DataFrame:
+    """``counts`` with a row of zeros for each of the ``sources`` that has none."""
+    names = counts.sparkSession.createDataFrame([(s,) for s in sources], "source string")
+    return names.join(counts, "source", "left").fillna(0)

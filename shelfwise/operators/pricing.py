@@ -93,7 +93,9 @@ def train_price_model(summary: DataFrame, label: str = "label", max_iter: int =
 
 
 def predict_price(summary: DataFrame, model) -> DataFrame:
-    """``pred_price`` per product: the model's multiplier on list price."""
+    """``pred_price`` per product: the model's multiplier on list price, null without a model."""
+    if model is None:
+        return summary.withColumn("pred_price", F.lit(None).cast("double"))
     return model.transform(summary).withColumnRenamed("prediction", "pred_price").drop("features")
 
 

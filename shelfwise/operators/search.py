@@ -38,10 +38,6 @@ FACET_FIELDS = ("mfg_brand_name", "articleType")
 # A block's score matrix per Arrow batch is QUERY_BLOCK x batch rows doubles.
 QUERY_BLOCK = 1024
 
-# Approximate search looks into so many clusters that this share of the true neighbours of
-# up to RECALL_SAMPLE requests lies in them.
-RECALL, RECALL_SAMPLE = 0.97, 64
-
 
 # ------------------------------------------------------------------ index
 
@@ -252,68 +248,6 @@ def hybrid_search(text_hits: DataFrame, catalog: DataFrame, requests: DataFrame,
     return _rank_top(scored_pairs(text_hits, catalog, requests), k)
 
 
-def approx_vector_search(catalog: DataFrame, requests: DataFrame, k: int = 100, clusters: int | None = None,
-                         recall: float = RECALL, seed: int = 7) -> DataFrame:
-    """Approximate ``k`` nearest products per request via an inverted-file index.
-
-    MLlib k-means (cosine) partitions the candidate vectors into clusters.
-    Each request probes its nearest clusters; candidates are scored exactly.
-    How many clusters that takes depends on the catalog, so it is measured:
-    a sample of requests is answered exactly, and the share ``recall`` of
-    those products must lie in the clusters probed.  A request probes on
-    until it has ``k`` products (or all), so it never gets fewer rows than
-    the exact result.  Cost per request is the probed clusters, not the catalog.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
-
-    spark = catalog.sparkSession
-    cands = vector_candidates(catalog).withColumn("features", array_to_vector(F.col("vec")))
-    n = cands.count()
-    if n == 0:
-        return spark.createDataFrame([], "query_id bigint, id string, vscore double")
-    c = clusters or max(2, int(round(n ** 0.5)))
-    model = KMeans(k=min(c, n), distanceMeasure="cosine", seed=seed, maxIter=20,
-                   featuresCol="features", predictionCol="cluster").fit(cands)
-    assigned = model.transform(cands).select("id", "vec", "cluster")
-    sizes = {r["cluster"]: r["count"] for r in assigned.groupBy("cluster").count().collect()}
-    centers = np.asarray(model.clusterCenters(), dtype=np.float64)
-    centers /= np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
-    size_arr = np.asarray([sizes.get(i, 0) for i in range(len(centers))], dtype=np.int64)
-    reqs = requests.select("query_id", "qvec").where(usable(F.col("qvec")))
-    least = _clusters_to_probe(catalog, reqs, assigned, centers, k, recall)
-    shared = spark.sparkContext.broadcast((centers, size_arr, min(n, k), least))
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def probes(qvec: pd.Series) -> pd.Series:
-        cen, sz, need, least = shared.value
-        out = []
-        for q in qvec:
-            qa = np.asarray(q, dtype=np.float64)
-            order = np.argsort(-(cen @ (qa / np.linalg.norm(qa))), kind="stable")
-            cum = np.cumsum(sz[order])
-            stop = max(int(np.searchsorted(cum, need)) + 1, least)
-            out.append(order[:stop].astype(np.int32).tolist())
-        return pd.Series(out)
-
-    probed = reqs.select("query_id", F.explode(probes(F.col("qvec"))).alias("cluster"))
-    pairs = probed.join(assigned.select("id", "cluster"), "cluster").select("query_id", "id")
-    return _rank_top(scored_pairs(pairs, catalog, reqs), k).select("query_id", "id", "vscore")
-
-
-def _clusters_to_probe(catalog: DataFrame, requests: DataFrame, assigned: DataFrame, centers: np.ndarray,
-                       k: int, recall: float) -> int:
-    """Number of nearest clusters that hold the share ``recall`` of the sampled requests' exact neighbours."""
-    sample = requests.orderBy(F.xxhash64("query_id"), "query_id").limit(RECALL_SAMPLE)
-    place = {}
-    for r in sample.collect():
-        order = np.argsort(-(centers @ np.asarray(r["qvec"], dtype=np.float64)), kind="stable")
-        place[r["query_id"]] = np.argsort(order)
-    near = vector_search(catalog, sample, k).join(assigned.select("id", "cluster"), "id")
-    places = [place[r["query_id"]][r["cluster"]] for r in near.select("query_id", "cluster").collect()]
-    return int(np.quantile(places, recall, method="higher")) + 1 if places else 1
-
-
 # ------------------------------------------------------------ autocomplete
 
 def suggestion_grams(suggestions: DataFrame, min_len: int = 3, max_len: int = 7) -> DataFrame:

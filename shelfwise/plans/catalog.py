@@ -86,7 +86,7 @@ def feed_counts(spark: SparkSession, tables: str) -> DataFrame:
                .where(F.col("feed").isin("scores", "prices")).distinct()
                .groupBy(F.col("feed").alias("source"))
                .agg(F.count("*").alias("rows"), F.count_distinct("id").alias("distinct_ids")))
-    return feeds.unionByName(changes)
+    return feeds.unionByName(catalog.every_source(changes, ("scores", "prices")))
 
 
 def feed_counts_approx(spark: SparkSession, tables: str) -> DataFrame:

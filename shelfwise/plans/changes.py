@@ -32,6 +32,7 @@ def checkout_clicks(spark: SparkSession, tables: str, target: str | None = None)
 
     Appended purchases are a table of their own in ``target``, so the log is never copied.
     A later run with the same ``target`` adds only checkouts that aren't there yet.
+    Their ``event_seq`` are negative, so clicks delivered later never have the same ones.
     """
     target = target or work_folder(spark, "checkout_clicks")
     clicks = load(spark, tables, "click_log").withColumn("checkout_seq", F.lit(None).cast("bigint"))
@@ -41,11 +42,11 @@ def checkout_clicks(spark: SparkSession, tables: str, target: str | None = None)
 
     times = (load(spark, tables, "cart_actions").where("action = 'checkout'")
              .select(F.col("seq").alias("checkout_seq"), "acted_at").distinct())
-    last = clicks.agg(F.max("event_seq").alias("n")).first().n or 0
-    last = max(last, appended.agg(F.max("event_seq").alias("n")).first().n or 0)
+    lowest = appended.agg(F.min("event_seq").alias("n")).first().n or 0
     new = (carts.checkout_events(spark, tables).join(appended.select("checkout_seq"), "checkout_seq", "left_anti")
            .join(times, "checkout_seq")
-           .select((F.monotonically_increasing_id() + last + 1).alias("event_seq"), F.col("acted_at").alias("ingested_at"),
+           .select((F.lit(lowest - 1) - F.monotonically_increasing_id()).alias("event_seq"),
+                   F.col("acted_at").alias("ingested_at"),
                    event_time_text(F.col("acted_at")).alias("event_time"), F.lit("purchase").alias("event_type"),
                    F.col("id").alias("product_id"), "price", F.uuid().alias("user_session"), "count", "checkout_seq"))
     return clicks.unionByName(store(appended.unionByName(new), target))

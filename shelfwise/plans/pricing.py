@@ -34,10 +34,14 @@ def price_elasticity(spark: SparkSession, tables: str) -> DataFrame:
 def fit_and_save_model(spark: SparkSession, tables: str, models: str, name: str = PRICE_MODEL):
     """Fit the price model on the summarized sales periods and save it as a new version of ``name``.
 
+    Without any labelled period there is nothing to fit: nothing is saved, and the result is None.
+
     Versions live in ``models/name/v=<n>``; the feature order is saved inside
     the version, so a caller can check it before scoring.
     """
     summary = pricing.summarize_sales(load(spark, tables, "sales_periods"))
+    if summary.where("label IS NOT NULL").isEmpty():
+        return None
     model = pricing.train_price_model(summary)
     path = next_version(spark, f"{models.rstrip('/')}/{name}", marker="metadata")
     model.write().save(path)
@@ -62,9 +66,10 @@ def load_model(spark: SparkSession, models: str, name: str = PRICE_MODEL):
 def train_price_model(spark: SparkSession, tables: str, models: str | None = None) -> DataFrame:
     """Fit, save and reload the price model; fitted value per product."""
     models = models or work_folder(spark, "train_price_model") + "/models"
-    fit_and_save_model(spark, tables, models)
-    model = load_model(spark, models)
     summary = pricing.summarize_sales(load(spark, tables, "sales_periods"))
+    if fit_and_save_model(spark, tables, models) is None:
+        return summary.select("id", F.lit(None).cast("double").alias("fitted"))
+    model = load_model(spark, models)
     return model.transform(summary).select("id", F.col("prediction").alias("fitted"))
 
 
@@ -75,10 +80,11 @@ def product_prices(spark: SparkSession, tables: str, models: str | None = None,
     When ``models`` is not given, the model is first fitted and saved in a
     fresh folder.  Also prints the ten largest discounts.
     """
+    fitted = True
     if models is None:
         models = work_folder(spark, "product_prices") + "/models"
-        fit_and_save_model(spark, tables, models, name)
-    model = load_model(spark, models, name)
+        fitted = fit_and_save_model(spark, tables, models, name)
+    model = load_model(spark, models, name) if fitted else None
     summary = pricing.summarize_sales(load(spark, tables, "sales_periods"))
     prices = pricing.product_prices(summary, model)
     target = target or work_folder(spark, "product_prices") + "/prices"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators import catalog, embedding, search
+from shelfwise.operators import catalog, embedding, neighbours, search
 from shelfwise.plans.catalog import serving
 from shelfwise.sources import load, work_folder, write_snapshot
 from shelfwise.sources.sinks import read_snapshot, store
@@ -91,8 +91,14 @@ def hybrid_search(spark: SparkSession, tables: str, index: str | None = None) ->
 
 
 def approx_vector_search(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
-    """Approximate 100 nearest products per vector request (inverted-file index)."""
-    return search.approx_vector_search(_catalog(spark, tables, index), _requests(spark, tables, "vector", False, True))
+    """Approximate 100 nearest products per vector request, for request sets too large to compare exhaustively."""
+    return neighbours.approx_vector_search(_catalog(spark, tables, index), _requests(spark, tables, "vector", False, True))
+
+
+def related_products(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
+    """The ten products in stock that are most similar to each product, for its page."""
+    in_stock = F.coalesce(F.col("atp") == 1, F.lit(False))
+    return neighbours.related(_catalog(spark, tables, index).select("id", "vec", in_stock.alias("available")))
 
 
 def edge_grams(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:

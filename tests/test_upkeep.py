@@ -13,10 +13,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import events, inventory, pricing, search
+from shelfwise.operators import events, inventory, neighbours, pricing, search
 from shelfwise.plans import changes, inventory as stock_jobs
 from shelfwise.plans import catalog as catalog_jobs
 from shelfwise.plans import clicks as click_jobs
+from shelfwise.plans import pricing as pricing_jobs
+from shelfwise.plans.nightly import nightly_catalog_refresh
 from shelfwise.schemas import TABLES
 from shelfwise.sources import load
 from shelfwise.sources.tables import shared_folder
@@ -80,6 +82,19 @@ def test_jobs_without_input_give_no_rows(spark, nothing, job):
     assert job(spark, nothing).count() == 0
 
 
+@pytest.mark.parametrize("job", [pricing_jobs.train_price_model, pricing_jobs.product_prices, nightly_catalog_refresh])
+def test_pricing_without_sales_gives_no_rows(spark, nothing, job):
+    assert job(spark, nothing).count() == 0
+
+
+def test_sources_without_rows_are_counted_as_empty(spark, nothing):
+    exact, approximate = (job(spark, nothing).collect() for job in (catalog_jobs.feed_counts,
+                                                                    catalog_jobs.feed_counts_approx))
+    assert sorted(exact) == [(source, 0, 0) for source in (
+        "catalog", "image_feed", "prices", "product_feed", "scores", "stock_feed", "title_embeddings")]
+    assert len(approximate) == 6 and all((r.rows, r.distinct_estimate) == (0, 0.0) for r in approximate)
+
+
 def test_topics_stay_as_given(spark, tmp_path):
     """Made up: request bodies with an empty topic and one that looks like a path."""
     topics = ["", "a/b=c", "7", "clicks"]
@@ -98,7 +113,7 @@ def test_approximate_search_keeps_its_recall_on_a_large_catalog(spark):
                                      "query_id long, qvec array<float>")
     exact, found = {}, {}
     for into, result in ((exact, search.vector_search(catalog, requests)),
-                         (found, search.approx_vector_search(catalog, requests))):
+                         (found, neighbours.approx_vector_search(catalog, requests))):
         for r in result.select("query_id", "id").collect():
             into.setdefault(r.query_id, set()).add(r.id)
     assert all(len(found[q]) == len(ids) for q, ids in exact.items())
@@ -153,6 +168,8 @@ def test_checkout_clicks_are_appended_once(spark, sf001, tmp_path):
         events.dedupe_clicks(log.select(clicks.columns))).collect()}
     assert sum(after.values()) == sum(before.values()) + new.count()
     assert changes.checkout_clicks(spark, sf001, target).count() == log.count()
+    # Clicks that are delivered later continue the log's own numbers.
+    assert new.agg(F.max("event_seq")).first()[0] < 0
 
 
 def test_compacting_changes_keeps_the_catalog(spark, sf001, tmp_path):
