@@ -43,7 +43,7 @@ def fit_and_save_model(spark: SparkSession, tables: str, models: str, name: str
     if summary.where("label IS NOT NULL").isEmpty():
         return None
     model = pricing.train_price_model(summary)
-    path = next_version(spark, f"{models.rstrip('/')}/{name}", marker="metadata")
+    path = next_version(spark, f"{models.rstrip('/')}/{name}")
     model.write().save(path)
     spark.createDataFrame([(json.dumps(list(pricing.MODEL_FEATURES)),)], "features string") \
         .write.json(path + "/feature_order")

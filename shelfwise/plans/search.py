@@ -92,7 +92,8 @@ def hybrid_search(spark: SparkSession, tables: str, index: str | None = None) ->
 
 def approx_vector_search(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
     """Approximate 100 nearest products per vector request, for request sets too large to compare exhaustively."""
-    return neighbours.approx_vector_search(_catalog(spark, tables, index), _requests(spark, tables, "vector", False, True))
+    asked = _requests(spark, tables, "vector", False, True)
+    return neighbours.approx_vector_search(_catalog(spark, tables, index), asked)
 
 
 def related_products(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:

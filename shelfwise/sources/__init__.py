@@ -11,6 +11,7 @@ from shelfwise.sources.tables import (
     table_path,
     work_folder,
 )
+from shelfwise.sources.buckets import read_buckets, upsert_buckets
 from shelfwise.sources.sinks import next_version, read_snapshot, write_keyed, write_rejects, write_snapshot
 
 __all__ = [
@@ -24,7 +25,9 @@ __all__ = [
     "table_path",
     "work_folder",
     "next_version",
+    "read_buckets",
     "read_snapshot",
+    "upsert_buckets",
     "write_keyed",
     "write_rejects",
     "write_snapshot",

@@ -10,14 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.sources.tables import latest_version
+from shelfwise.sources.tables import latest_version, versions
 
 
-def next_version(spark: SparkSession, target: str, marker: str = "_SUCCESS") -> str:
-    """Path of the version after the newest one under ``target`` (``v=0`` for a new table)."""
-    latest = latest_version(spark, target, marker=marker)
-    n = 0 if latest is None else int(latest.rstrip("/").rsplit("v=", 1)[1]) + 1
-    return f"{target.rstrip('/')}/v={n}"
+def next_version(spark: SparkSession, target: str) -> str:
+    """Path of the version after the newest one under ``target`` (``v=0`` for a new table).
+
+    What an interrupted write left behind keeps its number.
+    """
+    found = versions(spark, target)
+    return f"{target.rstrip('/')}/v={found[0][0] + 1 if found else 0}"
 
 
 def write_snapshot(df: DataFrame, target: str, columns: list[str] | None = None,

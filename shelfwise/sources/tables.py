@@ -108,23 +108,21 @@ def work_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/shelfwise/{job}/{uuid.uuid4().hex}"
 
 
-def latest_version(spark: SparkSession, folder: str, prefix: str = "v=", marker: str = "_SUCCESS") -> str | None:
+def versions(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """Number and path of each ``v=<n>`` folder under ``folder``, complete or not, newest first."""
+    p, fs = _hadoop_path(spark, folder)
+    paths = [status.getPath() for status in fs.listStatus(p) if status.isDirectory()] if fs.exists(p) else []
+    return sorted(((int(path.getName()[2:]), path.toString()) for path in paths if path.getName().startswith("v=")),
+                  reverse=True)
+
+
+def latest_version(spark: SparkSession, folder: str, marker: str = "_SUCCESS") -> str | None:
     """Path of the highest committed ``v=<n>`` version under ``folder``, if any.
 
     A version counts as committed once its ``marker`` entry exists.
     """
-    p, fs = _hadoop_path(spark, folder)
-    if not fs.exists(p):
-        return None
-    best = None
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith(prefix)):
-            continue
-        done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)
-        if not fs.exists(done):
-            continue
-        n = int(name[len(prefix):])
-        if best is None or n > best[0]:
-            best = (n, status.getPath().toString())
-    return None if best is None else best[1]
+    for _, path in versions(spark, folder):
+        done, fs = _hadoop_path(spark, f"{path}/{marker}")
+        if fs.exists(done):
+            return path
+    return None

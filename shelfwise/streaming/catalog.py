@@ -28,7 +28,7 @@ SERVING_LOG = "serving_changes"
 _SEQ_COLUMNS = tuple(f"{f}_seq" for f in catalog.FEEDS)
 
 
-def _catalog_log_schema() -> T.StructType:
+def catalog_log_schema() -> T.StructType:
     types = {"id": T.StringType(), "count": T.LongType(), "atp": T.IntegerType(), "price": T.DoubleType(),
              "score": T.DoubleType(), "pred_price": T.DoubleType(), "price_elasticity": T.DoubleType()}
     fields = [T.StructField(c, types.get(c, T.StringType())) for c in catalog.CATALOG_COLUMNS]
@@ -52,7 +52,7 @@ def start_catalog_merge(spark: SparkSession, tables: str, ws: Workspace,
 
 
 def read_catalog(spark: SparkSession, ws: Workspace, keep_seq: bool = False) -> DataFrame:
-    cur = read_latest(spark, ws.table(CATALOG_LOG), ["id"], _catalog_log_schema())
+    cur = read_latest(spark, ws.table(CATALOG_LOG), ["id"], catalog_log_schema())
     return cur.select(*catalog.CATALOG_COLUMNS, *(_SEQ_COLUMNS if keep_seq else ()))
 
 
@@ -66,7 +66,7 @@ def maintain_catalog(spark: SparkSession, tables: str, workspace: str | Workspac
 
 def start_serving_enrichment(spark: SparkSession, tables: str, ws: Workspace,
                              processing_time: str | None = None):
-    changes = (spark.readStream.schema(_catalog_log_schema()).parquet(ensure_folder(spark, ws.table(CATALOG_LOG)))
+    changes = (spark.readStream.schema(catalog_log_schema()).parquet(ensure_folder(spark, ws.table(CATALOG_LOG)))
                .withColumnRenamed("version", "catalog_version"))
     enriched = catalog.enrich(changes.drop(*_SEQ_COLUMNS), load(spark, tables, "title_embeddings"))
     enriched = enriched.select(*catalog.SERVING_COLUMNS, "catalog_version")

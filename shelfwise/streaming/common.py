@@ -56,15 +56,32 @@ def read_latest(spark: SparkSession, target: str, keys: list[str], schema=None)
     return latest.select(*keys, *[F.col("_row").getField(c).alias(c) for c in cols])
 
 
+#: Where streams keep their state: on the executors' disks instead of their heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Many small stores would otherwise reserve more disk than their state takes.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
+
 def run(writer, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start a configured ``DataStreamWriter``.
 
     By default it processes everything available and stops; with
     ``processing_time`` it keeps running on that trigger.
     """
-    if processing_time:
-        return writer.trigger(processingTime=processing_time).start()
-    return writer.trigger(availableNow=True).start()
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    # A stream copies the session's settings when it starts; the session itself gets back its own.
+    conf = SparkSession.active().conf
+    before = {name: conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        conf.set(name, value)
+    try:
+        return writer.start()
+    finally:
+        for name, value in before.items():
+            conf.unset(name) if value is None else conf.set(name, value)
 
 
 def finish(*queries: StreamingQuery) -> None:

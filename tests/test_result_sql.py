@@ -16,7 +16,7 @@ import pytest
 from shelfwise.plans import carts, catalog, changes, clicks, inventory, pricing, scoring, search
 from shelfwise.streaming import catalog as catalog_streams
 from shelfwise.streaming import clicks as click_streams
-from shelfwise.streaming import freshness
+from shelfwise.streaming import freshness, search_index
 
 CASES = {
     "dedupe_click_events": (clicks.dedupe_click_events, clicks.DEDUPE_CLICK_EVENTS_SQL),
@@ -37,6 +37,7 @@ CASES = {
     "top_discounts": (pricing.top_discounts, pricing.TOP_DISCOUNTS_SQL),
     "maintain_catalog": (catalog_streams.maintain_catalog, catalog.MAINTAIN_CATALOG_SQL),
     "maintain_serving_catalog": (catalog_streams.maintain_serving_catalog, catalog.MAINTAIN_SERVING_CATALOG_SQL),
+    "maintain_search_index": (search_index.maintain_search_index, search_index.MAINTAIN_SEARCH_INDEX_SQL),
     "complete_products": (catalog.complete_products, catalog.COMPLETE_PRODUCTS_SQL),
     "available_products": (catalog.available_products, catalog.AVAILABLE_PRODUCTS_SQL),
     "featured_products": (catalog.featured_products, catalog.FEATURED_PRODUCTS_SQL),
