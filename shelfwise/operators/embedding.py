@@ -5,20 +5,26 @@ standard-analyzer tokens into ``dim`` signed buckets, scaled to unit length.
 It is deterministic: tokens and hashes come from Spark expressions, and the
 bucket sums from NumPy on Arrow batches.  It captures
 shared words, not meaning: for semantic search supply a sentence model
-through :func:`pandas_encoder`, which runs it on Arrow batches.
+through :func:`pandas_encoder`, which runs it on Arrow batches.  Where some vectors of such a
+model are stored, :func:`title_encoder` learns to place other texts among them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.functions.text import tokens
+from shelfwise.functions.vectors import usable
 
 DIM = 384
 
@@ -50,6 +56,65 @@ def hashing_encoder(dim: int = DIM) -> Callable[[Column], Column]:
     return encode
 
 
+def title_encoder(known: DataFrame, features: int = 1024, ridge: float = 1.0,
+                  dim: int = DIM) -> Callable[[Column], Column]:
+    """Encoder into the space of given vectors: a ridge regression from a text's words to its vector.
+
+    ``known`` has text and vec, a usable vector of ``dim`` values.  Each word is one of
+    ``features`` by its hash, and its weights are added up over the text, so texts that share
+    words lie close to each other and to the known vectors of such texts.  Tasks send sums of
+    ``features`` rows, whatever the number of texts, and those sums are solved here.
+
+    A text without known words gets the mean direction of all known vectors.
+    """
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((features + 1, features + 1 + dim))
+        for batch in batches:
+            counts = np.zeros((batch.num_rows, features + 1))
+            counts[:, features] = 1
+            words = batch["words"]
+            text = np.repeat(np.arange(batch.num_rows), np.asarray(pc.list_value_length(words)))
+            np.add.at(counts, (text, words.flatten().to_numpy()), 1)
+            vectors = batch["vec"].flatten().to_numpy().reshape(-1, dim)
+            total += counts.T @ np.hstack([counts, vectors])
+        yield pa.record_batch([pa.array(np.arange(features + 1)), pa.array(list(total))], ["feature", "sums"])
+
+    def hashed(text: Column) -> Column:
+        return F.transform(tokens(text, "standard"), lambda word: F.pmod(F.xxhash64(word), F.lit(features)).cast("int"))
+
+    rows = (known.select(hashed(F.col("text")).alias("words"), "vec")
+            .mapInArrow(sums, "feature long, sums array<double>")
+            .groupBy("feature").agg(Summarizer.sum(array_to_vector("sums")).alias("sums")).orderBy("feature").collect())
+    total = np.array([row["sums"].toArray() for row in rows]).reshape(-1, features + 1 + dim)
+    weights = np.zeros((features + 1, dim))
+    if len(total):
+        weights = np.linalg.solve(total[:, :features + 1] + ridge * np.eye(features + 1), total[:, features + 1:])
+    if not weights[features].any():
+        weights[features, 0] = 1e-6
+    shared = known.sparkSession.sparkContext.broadcast(weights)
+
+    @F.arrow_udf(T.ArrayType(T.FloatType()))
+    def project(words: pa.Array) -> pa.Array:
+        # Row by row, so that equal texts get equal vectors whatever stands beside them.
+        vectors = [shared.value[[*found, features]].sum(axis=0) for found in words.to_pylist()]
+        return pa.array([(v / np.linalg.norm(v)).astype(np.float32) for v in vectors], pa.list_(pa.float32()))
+
+    return lambda text: project(hashed(text))
+
+
+def complete_vectors(catalog: DataFrame) -> DataFrame:
+    """``catalog`` with a vector for every row that has a title, and its ``origin``.
+
+    ``stored`` vectors stay; rows without a usable one get one ``encoded`` from the title.
+    """
+    stored = F.coalesce(usable(F.col("vec")), F.lit(False))
+    titled = F.col("title").isNotNull()
+    encode = title_encoder(catalog.where(stored & titled).select(F.col("title").alias("text"), "vec"))
+    missing = catalog.where(~stored & titled)
+    return (catalog.where(stored | ~titled).withColumn("origin", F.when(stored, F.lit("stored")))
+            .unionByName(missing.withColumns({"vec": encode(F.col("title")), "origin": F.lit("encoded")})))
+
+
 def pandas_encoder(embed: Callable[[list[str]], np.ndarray], dim: int = DIM) -> Callable[[Column], Column]:
     """Wrap a batch function (texts -> ``(n, dim)`` array) as an Arrow-batched encoder.
 

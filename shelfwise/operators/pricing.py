@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,15 +51,15 @@ def sales_features(clicks: DataFrame) -> DataFrame:
     return with_previous_day(daily_sales(clicks))
 
 
-def summarize_sales(periods: DataFrame) -> DataFrame:
-    """The six model inputs per product: summed units, unweighted means of daily prices.
+def summarize_sales(periods: DataFrame, by: tuple[str, ...] = ("id",)) -> DataFrame:
+    """The six model inputs per product, or per group ``by``: summed units, unweighted means of daily prices.
 
     Null units count as 0 in the sums; means skip nulls and a null mean
     becomes 0.  Repeated (id, day) rows are whole copies and count once.
     """
-    p = periods.select("id", "day", "total_sales", "old_sales", "avg_price", "max_price",
+    p = periods.select(*{"id", "day", *by}, "total_sales", "old_sales", "avg_price", "max_price",
                        "min_price", "old_avg_price", *(["price_ratio"] if "price_ratio" in periods.columns else []))
-    return (p.distinct().groupBy("id")
+    return (p.distinct().groupBy(*by)
             .agg(F.sum(F.coalesce("total_sales", F.lit(0.0))).alias("total_sales"),
                  F.sum(F.coalesce("old_sales", F.lit(0.0))).alias("old_sales"),
                  *[F.coalesce(F.avg(c), F.lit(0.0)).alias(c)
@@ -92,6 +93,42 @@ def train_price_model(summary: DataFrame, label: str = "label", max_iter: int =
     return Pipeline(stages=[assembler, regression]).fit(summary.where(F.col(label).isNotNull()))
 
 
+def backtest_price_model(periods: DataFrame) -> DataFrame:
+    """Per week the error of the price model fitted on all earlier weeks, and that of their mean label.
+
+    An example is a product's week.  The sums that determine a least-squares fit are taken per
+    week and added up over the weeks, so no week is fitted again: one row per week is solved here.
+    """
+    week = F.trunc("day", "week")
+    examples = (summarize_sales(periods.withColumn("week", week), ("id", "week")).where(F.col("label").isNotNull())
+                .withColumn("x", F.array(F.lit(1.0), *MODEL_FEATURES)))
+    terms = len(MODEL_FEATURES) + 1
+    pairs = [(i, j) for i in range(terms) for j in range(i, terms)]
+    sums = examples.groupBy("week").agg(
+        F.array(*(F.sum(F.col("x")[i] * F.col("x")[j]) for i, j in pairs)).alias("xx"),
+        F.array(*(F.sum(F.col("x")[i] * F.col("label")) for i in range(terms))).alias("xy")).orderBy("week").collect()
+
+    fits, xx, xy = [], np.zeros((terms, terms)), np.zeros(terms)
+    for row in sums:
+        if fits or xx.any():
+            # Columns of one scale; columns that depend on each other may have any fit.
+            scale = np.sqrt(np.diag(xx)) + (np.diag(xx) == 0)
+            solved = np.linalg.pinv(xx / np.outer(scale, scale), rcond=1e-13, hermitian=True) @ (xy / scale) / scale
+            fits.append((row["week"], solved.tolist(), float(xy[0] / xx[0, 0])))
+        for (i, j), value in zip(pairs, row["xx"]):
+            xx[i, j] += value
+            xx[j, i] = xx[i, j]
+        xy += row["xy"]
+
+    fitted = periods.sparkSession.createDataFrame(fits, "week date, fit array<double>, mean double")
+    predicted = sum((F.col("x")[i] * F.col("fit")[i] for i in range(1, terms)), F.col("fit")[0])
+    error = lambda prediction: F.sqrt(F.avg(F.pow(prediction - F.col("label"), F.lit(2.0))))
+    # One row per week is broadcast.
+    return (examples.join(F.broadcast(fitted), "week").groupBy("week")
+            .agg(F.count("*").alias("products"), error(predicted).alias("rmse"),
+                 error(F.col("mean")).alias("baseline_rmse")))
+
+
 def predict_price(summary: DataFrame, model) -> DataFrame:
     """``pred_price`` per product: the model's multiplier on list price, null without a model."""
     if model is None:

@@ -96,6 +96,20 @@ def approx_vector_search(spark: SparkSession, tables: str, index: str | None = N
     return neighbours.approx_vector_search(_catalog(spark, tables, index), asked)
 
 
+def complete_title_vectors(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
+    """A vector for every titled product: the stored one, or one encoded from the title.
+
+    The completed catalog replaces the one in the folder ``index``, so that later searches
+    there find new products too.
+    """
+    target = index or work_folder(spark, "complete_title_vectors")
+    products = _catalog(spark, tables, index)
+    if index is None:
+        products = store(products, f"{target}/catalog")
+    completed = store(embedding.complete_vectors(products), f"{target}/catalog")
+    return completed.where("title IS NOT NULL").select("id", "origin", "vec")
+
+
 def related_products(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
     """The ten products in stock that are most similar to each product, for its page."""
     in_stock = F.coalesce(F.col("atp") == 1, F.lit(False))

@@ -111,6 +111,19 @@ SEARCH_REQUESTS = T.StructType([
     T.StructField("asked_at", T.TimestampType()),
 ])
 
+SEARCH_LOG = T.StructType([
+    T.StructField("search_id", T.LongType()),
+    T.StructField("searched_at", T.TimestampType()),
+    T.StructField("visitor", T.StringType()),
+    T.StructField("text", T.StringType()),
+    T.StructField("shown", T.ArrayType(T.StringType())),
+])
+
+CLICK_VISITORS = T.StructType([
+    T.StructField("event_seq", T.LongType()),
+    T.StructField("visitor", T.StringType()),
+])
+
 TABLES: dict[str, T.StructType] = {
     "click_log": CLICK_LOG,
     "push_requests": PUSH_REQUESTS,
@@ -124,6 +137,8 @@ TABLES: dict[str, T.StructType] = {
     "cart_actions": CART_ACTIONS,
     "feed_changes": FEED_CHANGES,
     "search_requests": SEARCH_REQUESTS,
+    "search_log": SEARCH_LOG,
+    "click_visitors": CLICK_VISITORS,
 }
 
 # Documents of the change stream, one schema per feed.  Ids are declared as

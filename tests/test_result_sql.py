@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from shelfwise.plans import carts, catalog, changes, clicks, inventory, pricing, scoring, search
+from shelfwise.plans import carts, catalog, changes, clicks, inventory, pricing, reports, scoring, search
 from shelfwise.streaming import catalog as catalog_streams
 from shelfwise.streaming import clicks as click_streams
 from shelfwise.streaming import freshness, search_index
@@ -38,6 +38,8 @@ CASES = {
     "maintain_catalog": (catalog_streams.maintain_catalog, catalog.MAINTAIN_CATALOG_SQL),
     "maintain_serving_catalog": (catalog_streams.maintain_serving_catalog, catalog.MAINTAIN_SERVING_CATALOG_SQL),
     "maintain_search_index": (search_index.maintain_search_index, search_index.MAINTAIN_SEARCH_INDEX_SQL),
+    "audit_shown_prices": (reports.audit_shown_prices, reports.AUDIT_SHOWN_PRICES_SQL),
+    "search_click_through": (reports.search_click_through, reports.SEARCH_CLICK_THROUGH_SQL),
     "complete_products": (catalog.complete_products, catalog.COMPLETE_PRODUCTS_SQL),
     "available_products": (catalog.available_products, catalog.AVAILABLE_PRODUCTS_SQL),
     "featured_products": (catalog.featured_products, catalog.FEATURED_PRODUCTS_SQL),

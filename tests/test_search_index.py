@@ -41,8 +41,8 @@ def test_terms_that_a_product_no_longer_holds_disappear(spark, tmp_path):
     """Made up: one product gets a new title, then loses it; an older change arrives last."""
     def arrive(seq, title):
         doc = '{"id": "1", "productDisplayName": %s}' % title
-        spark.createDataFrame([(seq, "descriptions", "1", None, doc)], TABLES["feed_changes"]).write.mode("append").parquet(
-            str(tmp_path / "feed_changes.parquet"))
+        change = spark.createDataFrame([(seq, "descriptions", "1", None, doc)], TABLES["feed_changes"])
+        change.write.mode("append").parquet(str(tmp_path / "feed_changes.parquet"))
         return rows(maintain_search_index(spark, str(tmp_path), str(tmp_path / "work")))
 
     assert arrive(1, '"red Red hat"') == [("1", "title", "hat", 1, 3), ("1", "title", "red", 2, 3)]
