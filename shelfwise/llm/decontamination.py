@@ -24,27 +24,21 @@ SEED_WORDS = 3
 SEED_EVERY = 3
 #: Alignment score, as a share of the item's words, from which a passage counts as a copy.
 LEAST_SCORE = 0.6
-#: Items searched for at a time; more items take more passes over the documents.
-BLOCK_ITEMS = 20_000
+#: A passage with this score counts whatever share of a long item it is: so many words aren't alike by chance.
+COPIED_WORDS = 32
+#: Items searched for at a time, and characters in them; more items take more passes over the documents.
+BLOCK_ITEMS, BLOCK_CHARS = 20_000, 1 << 25
 #: Longest item in words that is aligned in one piece; longer ones are searched for in pieces of nearly equal length.
 PIECE_WORDS = 256
 #: Items of up to so many words are short: they count only word for word, as a part of them can be any text.
 SHORT_WORDS = 5
-#: A short item is an everyday phrase if documents hold it more than ``COMMON_COUNT`` times and more than once in
-#: ``COMMON_EVERY`` words.
-COMMON_COUNT, COMMON_EVERY = 10, 100_000
-
 
 @dataclass
 class Seeds:
-    """Pieces of items, and the n-grams that lead to them, sorted by hash.
-
-    A piece that is ``alone`` counts only in documents that hold nothing else.
-    """
+    """Pieces of items, and the n-grams that lead to them, sorted by hash."""
 
     item: np.ndarray
     words: list[np.ndarray]
-    alone: np.ndarray
     hashes: np.ndarray
     piece: np.ndarray
     at: np.ndarray
@@ -65,20 +59,11 @@ class Seeds:
         piece = np.repeat(np.arange(len(pieces)), [len(g) for g in grams])
         at = np.concatenate([np.arange(len(g)) for g in grams] or [np.empty(0, dtype=np.int64)])
         hashes = np.concatenate(grams or [np.empty(0, dtype=np.uint64)])
-        alone = np.array([len(p) == 1 for p in pieces], dtype=bool)
-        return cls(np.array(owner, dtype=np.int64), pieces, alone, hashes, piece, at)._take(
+        return cls(np.array(owner, dtype=np.int64), pieces, hashes, piece, at)._take(
             np.argsort(hashes, kind="stable"))
 
     def _take(self, rows: np.ndarray) -> "Seeds":
-        return Seeds(self.item, self.words, self.alone, self.hashes[rows], self.piece[rows], self.at[rows])
-
-    def without_phrases(self, seen: dict[int, int], total: int) -> "Seeds":
-        """Let everyday phrases, by how often ``seen`` counts them in ``total`` words, count only alone."""
-        common = max(COMMON_COUNT, total / COMMON_EVERY)
-        alone = self.alone.copy()
-        for h, piece in zip(self.hashes.view(np.int64).tolist(), self.piece.tolist()):
-            alone[piece] |= len(self.words[piece]) <= SHORT_WORDS and seen.get(h, 0) > common
-        return Seeds(self.item, self.words, alone, self.hashes, self.piece, self.at)
+        return Seeds(self.item, self.words, self.hashes[rows], self.piece[rows], self.at[rows])
 
     def rare(self, seen: dict[int, int]) -> "Seeds":
         """Keep, of every ``SEED_EVERY`` neighbouring n-grams, the one that ``seen`` counts least.
@@ -150,15 +135,16 @@ def _matches(words: Words, seeds: Seeds) -> tuple[np.ndarray, ...]:
     at, place = np.repeat(at, copies), np.repeat(place, copies)
     place += np.arange(len(place)) - np.repeat(np.cumsum(copies) - copies, copies)
     lengths = np.array([len(p) for p in seeds.words], dtype=np.int64)
-    size = np.bincount(words.row, minlength=words.rows)[words.row[at]]
-    fits = ~seeds.alone[seeds.piece[place]] | (size == lengths[seeds.piece[place]])
-    at, place = at[fits], place[fits]
+    rows, low, high = _rows(words)
+    # The seed of a short item is the whole item: there is nothing to align.
+    short = lengths[seeds.piece[place]] <= SHORT_WORDS
+    piece, row = seeds.piece[place[short]], words.row[at[short]]
+    found = [(row, piece, np.ones(len(row)), at[short] + lengths[piece] - low[np.searchsorted(rows, row)])]
+    at, place = at[~short], place[~short]
     piece, begin = seeds.piece[place], at - seeds.at[place]
     # Seeds of one copy suggest nearly the same begin; one alignment serves them all.
     step = 16
     tries = np.unique(np.stack([piece, words.row[at], begin // step]), axis=1)
-    rows, low, high = _rows(words)
-    found = []
     for size in np.unique(np.ceil(np.log2(np.maximum(lengths[tries[0]], 8)))):
         width = int(2 ** size)
         group = tries[:, np.ceil(np.log2(np.maximum(lengths[tries[0]], 8))) == size]
@@ -173,16 +159,17 @@ def _matches(words: Words, seeds: Seeds) -> tuple[np.ndarray, ...]:
             inside = window < high[spot][:, None]
             passages = np.where(inside, hashes[np.minimum(window, len(hashes) - 1)], np.uint64(1))
             score, end = align(items, passages)
-            good = score >= LEAST_SCORE * lengths[piece]
+            good = score >= np.minimum(LEAST_SCORE * lengths[piece], COPIED_WORDS)
             found.append((row[good], piece[good], score[good] / lengths[piece[good]],
                           (first + end - low[spot])[good]))
-    return tuple(map(np.concatenate, zip(*found))) if found else (np.empty(0),) * 4
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
     """The items in blocks small enough to send to every task."""
     items = items.select("item_id", "text").where("item_id is not null and text is not null").distinct()
-    count = math.ceil(items.count() / BLOCK_ITEMS)
+    size = items.agg(F.count("*").alias("items"), F.sum(F.length("text")).alias("chars")).first()
+    count = math.ceil(max(size.items / BLOCK_ITEMS, (size.chars or 0) / BLOCK_CHARS))
     for block in range(count):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block)
         yield [(r.item_id, r.text) for r in rows.orderBy("item_id", "text").collect()]
@@ -192,13 +179,16 @@ def contaminated_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Passages of ``docs`` (doc_id, text) that copy an item (item_id, text), edited copies included.
 
     Returns one row per document and item found in it: doc_id, item_id, score (1 for an
-    exact copy; matches less edits, as a share of the item's words) and end_word, the
-    number of words up to the end of the best passage.  Words are compared in lower case.
-    Items of more than ``PIECE_WORDS`` words are found by their pieces, each over half that
-    long; the score is then that of the best piece.  Items of up to ``SHORT_WORDS`` words are
-    found only word for word.  Single words and everyday phrases stand in many texts by
-    chance, so such items count only where they are the whole document.  A null text or item
-    matches nothing.  Other columns are ignored.  No documents or no items give no rows.
+    exact copy; matches less edits, as a share of the item's words), end_word (the number of
+    words up to the end of the best passage), item_words and doc_words.  Words are compared in
+    lower case.  A passage counts from ``LEAST_SCORE`` of the item on, or with ``COPIED_WORDS``
+    matching words.  Items of more than ``PIECE_WORDS`` words are found by their pieces, each
+    over half that long; the score is then that of the best piece.
+
+    Items of up to ``SHORT_WORDS`` words are found only word for word, and wherever they stand,
+    everyday phrases too: ``item_words`` and ``doc_words`` let the caller decide on those.  A null
+    text or item matches nothing.  Other columns are ignored.  No documents or no items give
+    no rows.
     """
     found = None
     for block in _blocks(items):
@@ -207,33 +197,35 @@ def contaminated_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
             continue
 
         def count(batches: Iterator[pa.RecordBatch], seeds: Seeds = seeds) -> Iterator[pa.RecordBatch]:
-            total, length = np.zeros(len(seeds.hashes), dtype=np.int64), 0
+            total = np.zeros(len(seeds.hashes), dtype=np.int64)
             for _, words in slices(batches):
                 total += np.bincount(_hits(words, seeds)[2], minlength=len(total))
-                length += len(words.row)
             seen = np.flatnonzero(total)
-            # The row without a seed counts all words.
-            yield pa.record_batch({"seed": pa.array([*seeds.hashes.view(np.int64)[seen].tolist(), None], pa.int64()),
-                                   "n": pa.array([*total[seen].tolist(), length], pa.int64())})
+            yield pa.record_batch({"seed": seeds.hashes.view(np.int64)[seen], "n": total[seen]})
 
         counts = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-        seen = {r.seed: r.n for r in counts.collect()}
-        seeds = seeds.without_phrases(seen, seen.get(None, 0)).rare(seen)
+        seeds = seeds.rare({r.seed: r.n for r in counts.collect()})
+        item_words = np.bincount(np.searchsorted(np.unique(seeds.item), seeds.item), [len(p) for p in seeds.words])
+        item_words = item_words[np.searchsorted(np.unique(seeds.item), seeds.item)].astype(np.int64)
 
-        def search(batches: Iterator[pa.RecordBatch], seeds: Seeds = seeds) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], seeds: Seeds = seeds,
+                   item_words: np.ndarray = item_words) -> Iterator[pa.RecordBatch]:
             for part, words in slices(batches):
                 row, piece, score, end = _matches(words, seeds)
                 if len(row):
-                    yield pa.record_batch({"doc_id": part["doc_id"].take(pa.array(row)), "item_id": seeds.item[piece],
-                                           "score": score, "end_word": end})
+                    yield pa.record_batch({
+                        "doc_id": part["doc_id"].take(pa.array(row)), "item_id": seeds.item[piece], "score": score,
+                        "end_word": end, "item_words": item_words[piece],
+                        "doc_words": np.bincount(words.row, minlength=words.rows)[row]})
 
         block = docs.select("doc_id", "text").mapInArrow(
-            search, "doc_id long, item_id long, score double, end_word long")
+            search, "doc_id long, item_id long, score double, end_word long, item_words long, doc_words long")
         found = block if found is None else found.unionByName(block)
     if found is None:
-        return docs.limit(0).selectExpr("doc_id", "doc_id as item_id", "0D as score", "0L as end_word")
-    return (found.groupBy("doc_id", "item_id").agg(F.max(F.struct("score", "end_word")).alias("best"))
-            .select("doc_id", "item_id", "best.score", "best.end_word"))
+        return docs.limit(0).selectExpr("doc_id", "doc_id as item_id", "0D as score", "0L as end_word", "0L as item_words",
+                                        "0L as doc_words")
+    best = F.max(F.struct("score", "end_word", "item_words", "doc_words")).alias("best")
+    return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

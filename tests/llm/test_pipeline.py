@@ -43,3 +43,14 @@ def test_stages_take_odd_rows_and_none(spark, corpus, documents, no_documents):
         assert stage(spark, no_documents, corpus).count() == 0, name
         if name != "shards":
             assert kept.columns == odd.columns, name
+
+
+def test_rows_without_or_with_the_same_id_are_judged_one_by_one(spark, corpus, documents):
+    """Made up: a clean, a leaked and a copied text share one id or have none."""
+    leak = spark.read.parquet(f"{corpus}/benchmark.parquet").first().text
+    clean = sentence(random.Random(5), 60)
+    rows = documents([(i, text, "a") for i in (None, 7) for text in (clean + f" {i}", leak)] + [(9, clean + " None", "a")])
+    kept = corpus_pipeline.without_benchmark_leaks(spark, rows, corpus)
+    assert sorted(r.text for r in kept.collect()) == sorted([clean + " None", clean + " 7", clean + " None"])
+    once = corpus_pipeline.without_near_duplicates(spark, rows.where("text LIKE '%None'"), corpus).collect()
+    assert [r.doc_id for r in once] == [9]

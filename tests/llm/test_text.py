@@ -287,11 +287,26 @@ def test_a_few_common_words_are_no_leak(spark, documents):
     items = [*long.items(), (1, "it"), (2, "of it"), (5, "the end of my rope")]
     rows = [(i, f"{sentence(draw, 50)} at the end of it {sentence(draw, 50)}", "a") for i in range(20)]
     rows += [(100 + n, f"{sentence(draw, 50)} {text}", "a") for n, text in long.items()]
-    rows += [(30, "It", "a"), (31, "of it", "a"), (32, f"{sentence(draw, 50)} the end of my rope", "a")]
+    rows += [(30, "It", "a"), (31, "of it", "a")]
+    rows += [(40 + i, f"{sentence(draw, 50)} the end of my rope", "a") for i in range(12)]
     table = spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.contaminated_passages(documents(rows), table).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(357, 257), (361, 261), (700, 600), (30, 1), (31, 2), (32, 5)}
+    # Short items are found wherever they stand, however often; long ones only in their copies.
+    expected = {(i, n) for i, text, _ in rows for n, item in items[3:] if f" {item} " in f" {text.lower()} "}
+    assert {(r.doc_id, r.item_id) for r in found} == expected | {(357, 257), (361, 261), (700, 600)}
+    assert len({i for i, n in expected if n == 5}) == 12
     assert all(r.score == 1 for r in found)
+    assert {(r.item_words, r.doc_words) for r in found if r.doc_id in (30, 700)} >= {(1, 1), (600, 650)}
+
+
+def test_long_passages_of_longer_items_are_found(spark, documents):
+    draw = random.Random(13)
+    item = sentence(draw, 200).split()
+    rows = [(at, " ".join([sentence(draw, 60), *item[at:at + n], sentence(draw, 60)]), "a")
+            for at, n in ((0, 100), (50, 100), (99, 101), (20, 20))]
+    table = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.score for r in decontamination.contaminated_passages(documents(rows), table).collect()}
+    assert set(found) == {0, 50, 99} and min(found.values()) >= 0.5
 
 
 # --- chat ----------------------------------------------------------------------------------------
