@@ -144,6 +144,13 @@ class Slice:
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[entries]))
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, as each has long lists."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, rows):
+            yield batch.slice(low, rows)
+
+
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     total = np.concatenate([[0], np.cumsum(values)])
     return total[bounds[1:]] - total[bounds[:-1]]
@@ -200,7 +207,7 @@ def pair_counts(aligned: DataFrame, same: np.ndarray) -> DataFrame:
     is linked more often with this token of B.  ``same`` has for each id in A its equal in B."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         equal = np.zeros(len(same), dtype=np.int64)
-        for batch in batches:
+        for batch in few_rows(batches):
             equal += np.bincount(batch["same"].flatten().to_numpy(), minlength=len(same))
             pairs, n = np.unique(batch["others"].flatten().to_numpy(), return_counts=True)
             yield pa.record_batch({"pair": pairs, "n": n})
@@ -238,7 +245,7 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str, freq
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = known.value
-        for batch in batches:
+        for batch in few_rows(batches):
             equal = batch["same"].flatten().to_numpy().astype(np.int64)
             others = batch["others"].flatten().to_numpy()
             for column, links in (("same", equal * SHIFT + same[equal]), ("others", others)):
