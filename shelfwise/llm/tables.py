@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -38,6 +39,18 @@ def keep(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def arrow_rows(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send tasks' Python code so many rows at a time in what runs inside: fewer, where rows are long lists."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def folds(doc_id: Column, parts: int) -> Column:
     """Fold of a document: CRC-32 of its id written as text, modulo ``parts``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % parts

@@ -22,11 +22,13 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import keep, load
+from shelfwise.llm.tables import arrow_rows, keep, load
 from shelfwise.llm.tokens import byte_level_encoder, encoder_bytes, piece_bytes, split_at_blanks
 
 #: Bytes of text aligned at a time; a longer single text makes a slice of its own.
 SLICE_BYTES = 2 << 20
+#: Documents whose links are sent to Python at a time.
+LIST_ROWS = 256
 #: Counts of this many of the most frequent pairs are sent to all tasks, 17 bytes each.
 FREQUENT = 1 << 18
 #: A pair of ids is one number: the id in A times this, plus the id in B.
@@ -144,13 +146,6 @@ class Slice:
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[entries]))
 
 
-def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, as each has long lists."""
-    for batch in batches:
-        for low in range(0, batch.num_rows, rows):
-            yield batch.slice(low, rows)
-
-
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     total = np.concatenate([[0], np.cumsum(values)])
     return total[bounds[1:]] - total[bounds[:-1]]
@@ -207,7 +202,7 @@ def pair_counts(aligned: DataFrame, same: np.ndarray) -> DataFrame:
     is linked more often with this token of B.  ``same`` has for each id in A its equal in B."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         equal = np.zeros(len(same), dtype=np.int64)
-        for batch in few_rows(batches):
+        for batch in batches:
             equal += np.bincount(batch["same"].flatten().to_numpy(), minlength=len(same))
             pairs, n = np.unique(batch["others"].flatten().to_numpy(), return_counts=True)
             yield pa.record_batch({"pair": pairs, "n": n})
@@ -235,17 +230,19 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str, freq
     tokens: its numbers are 0 and its digest is empty.  Repeated rows count as often as they
     occur; other columns are ignored; no rows give no rows.
     """
+    spark = docs.sparkSession
     tokenizers = read_tokenizers(byte_level_file, piece_file)
     same = tokenizers().same
     aligned = keep(tokens_and_links(docs, tokenizers).withColumn("row", F.monotonically_increasing_id()),
                    "aligned_documents")
-    counts = keep(pair_counts(aligned, same), "token_pairs")
+    with arrow_rows(spark, LIST_ROWS):
+        counts = keep(pair_counts(aligned, same), "token_pairs")
     top = counts.orderBy(F.desc("n"), "pair").limit(frequent).toPandas().sort_values("pair")
-    known = docs.sparkSession.sparkContext.broadcast(tuple(top[c].to_numpy() for c in ("pair", "n", "best")))
+    known = spark.sparkContext.broadcast(tuple(top[c].to_numpy() for c in ("pair", "n", "best")))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = known.value
-        for batch in few_rows(batches):
+        for batch in batches:
             equal = batch["same"].flatten().to_numpy().astype(np.int64)
             others = batch["others"].flatten().to_numpy()
             for column, links in (("same", equal * SHIFT + same[equal]), ("others", others)):
@@ -259,7 +256,8 @@ def align_documents(docs: DataFrame, byte_level_file: str, piece_file: str, freq
                      pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(links[~common]))],
                     [name.split()[0] for name in SUMS.split(",")])
 
-    found = keep(aligned.select("row", "same", "others").mapInArrow(look_up, SUMS), "token_pair_sums")
+    with arrow_rows(spark, LIST_ROWS):
+        found = keep(aligned.select("row", "same", "others").mapInArrow(look_up, SUMS), "token_pair_sums")
     # Rare pairs are looked up by a join; none of them has more than a small share of all links.
     rest = (found.select("row", F.explode("rare").alias("pair")).join(counts, "pair")
             .select("row", F.col("best").cast("long").alias("n_best"), F.col("n").alias("count_sum")))
