@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import catalog, search
+from shelfwise.operators import catalog, neighbours, search
 from shelfwise.plans import search as plans
 from shelfwise.schemas import FEED_CHANGES, IMAGE_FEED, PRODUCT_FEED, STOCK_FEED, TITLE_EMBEDDINGS
 
@@ -159,7 +159,7 @@ def test_hybrid_search_without_text_matches(spark):
 def test_approx_search_returns_exact_row_count(spark):
     cat = _search_catalog(spark)
     _, reqs = _hits(spark, cat)
-    approx = search.approx_vector_search(cat, reqs, k=2, clusters=2).collect()
+    approx = neighbours.approx_vector_search(cat, reqs, k=2).collect()
     assert len(approx) == 2
 
 
