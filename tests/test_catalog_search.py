@@ -159,7 +159,7 @@ def test_hybrid_search_without_text_matches(spark):
 def test_approx_search_returns_exact_row_count(spark):
     cat = _search_catalog(spark)
     _, reqs = _hits(spark, cat)
-    approx = neighbours.approx_vector_search(cat, reqs, k=2).collect()
+    approx = neighbours.approx_vector_search(cat, reqs, k=2, one_cell=1).collect()
     assert len(approx) == 2
 
 
