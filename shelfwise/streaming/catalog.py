@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shelfwise.operators import catalog
-from shelfwise.sources import ensure_folder, load, stream_table
-from shelfwise.streaming.common import Workspace, append_version, finish, read_latest, resolve, run
+from shelfwise.sources import load, stream_table
+from shelfwise.streaming.common import (Workspace, append_changes, append_version, finish, read_latest, resolve, run,
+                                        stream_changes)
 
 CATALOG_LOG = "catalog_changes"
 SERVING_LOG = "serving_changes"
@@ -44,7 +45,7 @@ def start_catalog_merge(spark: SparkSession, tables: str, ws: Workspace,
     target = ws.table(CATALOG_LOG)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        append_version(catalog.catalog_rows(batch, keep_seq=True), batch_id, target)
+        append_version(catalog.catalog_rows(batch, keep_seq=True), batch_id, target, ["id"])
 
     writer = (state.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", ws.checkpoint("catalog_merge")))
@@ -66,14 +67,14 @@ def maintain_catalog(spark: SparkSession, tables: str, workspace: str | Workspac
 
 def start_serving_enrichment(spark: SparkSession, tables: str, ws: Workspace,
                              processing_time: str | None = None):
-    changes = (spark.readStream.schema(catalog_log_schema()).parquet(ensure_folder(spark, ws.table(CATALOG_LOG)))
+    changes = (stream_changes(spark, ws.table(CATALOG_LOG), catalog_log_schema())
                .withColumnRenamed("version", "catalog_version"))
     enriched = catalog.enrich(changes.drop(*_SEQ_COLUMNS), load(spark, tables, "title_embeddings"))
     enriched = enriched.select(*catalog.SERVING_COLUMNS, "catalog_version")
     target = ws.table(SERVING_LOG)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumnRenamed("catalog_version", "version").write.mode("append").parquet(target)
+        append_changes(batch.withColumnRenamed("catalog_version", "version"), batch_id, target, ["id"])
 
     writer = (enriched.writeStream.outputMode("append").foreachBatch(upsert)
               .option("checkpointLocation", ws.checkpoint("serving_enrichment")))

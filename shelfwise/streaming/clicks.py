@@ -68,7 +68,7 @@ def live_funnel_counts(spark: SparkSession, tables: str, workspace: str | Worksp
     counts = events.funnel_counts(deduped_clicks(spark, tables, max_files_per_trigger, delay))
     target = ws.table(FUNNEL_LOG)
     q = run(counts.writeStream.outputMode("update")
-            .foreachBatch(lambda b, i: append_version(b, i, target))
+            .foreachBatch(lambda b, i: append_version(b, i, target, ["product_id"]))
             .option("checkpointLocation", ws.checkpoint("funnel")))
     finish(q)
     return read_latest(spark, target, ["product_id"]).select("product_id", "total_views", "purchase", "cart")
@@ -92,7 +92,7 @@ def live_sales_features(spark: SparkSession, tables: str, workspace: str | Works
     daily = pricing.daily_sales(deduped_clicks(spark, tables, max_files_per_trigger, delay))
     target = ws.table(SALES_LOG)
     q = run(daily.writeStream.outputMode("update")
-            .foreachBatch(lambda b, i: append_version(b, i, target))
+            .foreachBatch(lambda b, i: append_version(b, i, target, ["id", "day"]))
             .option("checkpointLocation", ws.checkpoint("daily_sales")))
     finish(q)
     return pricing.with_previous_day(read_latest(spark, target, ["id", "day"]))

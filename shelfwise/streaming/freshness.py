@@ -38,8 +38,8 @@ def catalog_freshness(spark: SparkSession, tables: str, workspace: str | Workspa
 
     def report(batch: DataFrame, batch_id: int) -> None:
         append_version(batch.select("feed", "id", "last.seq", F.col("last.captured_at").alias("merged_at"),
-                                    "newest_at"), batch_id, log)
-        append_version(freshness(read_latest(spark, log, ["feed", "id"], MERGED)), batch_id, ws.table("lags"))
+                                    "newest_at"), batch_id, log, ["feed", "id"])
+        append_version(freshness(read_latest(spark, log, ["feed", "id"], MERGED)), batch_id, ws.table("lags"), ["feed"])
 
     finish(run(latest.writeStream.outputMode("update").foreachBatch(report)
                .option("checkpointLocation", ws.checkpoint("freshness"))))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import FIELD_ANALYZER, tokens
 from shelfwise.operators import catalog, search
-from shelfwise.sources import ensure_folder, read_buckets, upsert_buckets
+from shelfwise.sources import read_buckets, upsert_buckets
 from shelfwise.streaming.catalog import CATALOG_LOG, catalog_log_schema, start_catalog_merge
-from shelfwise.streaming.common import Workspace, finish, resolve, run
+from shelfwise.streaming.common import Workspace, finish, resolve, run, stream_changes
 
 INDEX = "search_index"
 ENTRIES = "array<struct<field: string, term: string, tf: bigint, len: bigint>>"
@@ -39,7 +39,7 @@ def product_terms() -> Column:
 
 def start_indexing(spark: SparkSession, ws: Workspace, processing_time: str | None = None):
     """Keep the saved index up to date with the catalog's change log."""
-    changes = spark.readStream.schema(catalog_log_schema()).parquet(ensure_folder(spark, ws.table(CATALOG_LOG)))
+    changes = stream_changes(spark, ws.table(CATALOG_LOG), catalog_log_schema())
     rows = changes.select(*catalog.CATALOG_COLUMNS, "version", product_terms().alias("entries"))
     return run(rows.writeStream.foreachBatch(lambda batch, _: upsert_buckets(batch, ws.table(INDEX), "version"))
                .option("checkpointLocation", ws.checkpoint("search_index")), processing_time=processing_time)

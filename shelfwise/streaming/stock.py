@@ -1,8 +1,8 @@
 """Streaming stock tracking from clicks or from storefront requests.
 
-The opening stock is a fixed snapshot (stream-static join); the state per
-product is the number of units sold, kept by a streaming sum, so late
-purchases always count.  Feeding the published stock back in as opening
+The opening stock is a fixed snapshot.  Each batch of purchases is subtracted from
+the stock published so far, so late purchases always count, and the only state is what
+recognises redelivered clicks.  Feeding the published stock back in as opening
 stock would subtract each purchase twice, so the snapshot must stay fixed.
 """
 
@@ -19,31 +19,45 @@ from shelfwise.streaming.common import Workspace, append_version, finish, read_l
 
 STOCK_LOG = "stock_changes"
 REJECTS = "rejects"
+STOCK_ROW = "id string, count bigint, atp int, version bigint"
 
 
 def _start_stock(spark: SparkSession, purchases: DataFrame, stock: DataFrame, ws: Workspace,
                  processing_time: str | None = None):
-    """Sum matched units per product and publish ``(id, count, atp)`` changes; reject the rest."""
+    """One stream that subtracts each batch's units from the stock published before, and rejects unknown products.
+
+    Units are summed per product before anything is joined, so a product that
+    sells most is one row per task.  A retried batch starts from the stock before
+    it, so its purchases count once.
+    """
     opening = stock.select("id", F.col("count").alias("opening"))
-    matched = purchases.join(stock.select(F.col("id").alias("product_id")), "product_id", "left_semi")
-    sold = matched.groupBy(F.col("product_id").alias("id")).agg(F.sum("units").alias("sold"))
     target = ws.table(STOCK_LOG)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        count = F.col("opening") - F.col("sold")
-        changed = batch.join(opening, "id").select("id", count.alias("count"), stock_flag(count).alias("atp"))
-        append_version(changed, batch_id, target)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            unknown = batch.join(stock.select(F.col("id").alias("product_id")), "product_id", "left_anti")
+            unknown.withColumn("version", F.lit(batch_id)).write.mode("append").parquet(ws.table(REJECTS))
+            sold = batch.groupBy(F.col("product_id").alias("id")).agg(F.sum("units").alias("sold"))
+            before = read_latest(spark, target, ["id"], STOCK_ROW, before=batch_id).select("id", "count")
+            count = F.coalesce("count", "opening") - F.col("sold")
+            changed = (sold.join(opening, "id").join(before, "id", "left")
+                       .select("id", count.alias("count"), stock_flag(count).alias("atp")))
+            append_version(changed, batch_id, target, ["id"])
+        finally:
+            batch.unpersist()
 
-    q1 = run(sold.writeStream.outputMode("update").foreachBatch(upsert)
-             .option("checkpointLocation", ws.checkpoint("stock")), processing_time=processing_time)
-    rejects = purchases.join(stock.select(F.col("id").alias("product_id")), "product_id", "left_anti")
-    q2 = run(rejects.writeStream.format("parquet").option("path", ws.table(REJECTS))
-             .option("checkpointLocation", ws.checkpoint("stock_rejects")), processing_time=processing_time)
-    return q1, q2
+    return run(purchases.writeStream.foreachBatch(publish).option("checkpointLocation", ws.checkpoint("stock")),
+               processing_time=processing_time)
 
 
 def read_stock(spark: SparkSession, ws: Workspace) -> DataFrame:
-    return read_latest(spark, ws.table(STOCK_LOG), ["id"]).select("id", "count", "atp")
+    return read_latest(spark, ws.table(STOCK_LOG), ["id"], STOCK_ROW)
+
+
+def read_rejects(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """Purchases of products without a stock row; a retried batch may have written its own twice."""
+    return spark.read.parquet(ws.table(REJECTS)).distinct().drop("version")
 
 
 def track_stock(spark: SparkSession, tables: str, workspace: str | Workspace | None = None,
@@ -52,7 +66,7 @@ def track_stock(spark: SparkSession, tables: str, workspace: str | Workspace | N
     """Stock after all click purchases, per product with a matched purchase."""
     ws = resolve(spark, workspace, "track_stock")
     bought = inventory.purchases(click_streams.deduped_clicks(spark, tables, max_files_per_trigger, delay))
-    finish(*_start_stock(spark, bought, load(spark, tables, "stock_feed"), ws))
+    finish(_start_stock(spark, bought, load(spark, tables, "stock_feed"), ws))
     return read_stock(spark, ws)
 
 
@@ -67,7 +81,7 @@ def stream_purchases_to_stock(spark: SparkSession, tables: str, workspace: str |
         return spark.createDataFrame([], "id string, count bigint, atp int")
     clicks = spark.readStream.schema(schema).parquet(ensure_folder(spark, ws.table(click_streams.CLICK_TABLE)))
     bought = inventory.purchases(clicks)
-    finish(*_start_stock(spark, bought, load(spark, tables, "stock_feed"), ws))
+    finish(_start_stock(spark, bought, load(spark, tables, "stock_feed"), ws))
     return read_stock(spark, ws)
 
 
@@ -76,4 +90,4 @@ def _has_files(spark: SparkSession, path: str) -> bool:
     return is_directory(spark, path)
 
 
-__all__ = ["read_stock", "stream_purchases_to_stock", "track_stock"]
+__all__ = ["read_rejects", "read_stock", "stream_purchases_to_stock", "track_stock"]

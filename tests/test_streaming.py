@@ -14,6 +14,7 @@ from shelfwise.plans import clicks as click_jobs
 from shelfwise.sources import load
 from shelfwise.streaming import catalog as catalog_streams
 from shelfwise.streaming import clicks as click_streams
+from shelfwise.streaming import common
 from shelfwise.streaming import stock as stock_streams
 from shelfwise.streaming.common import Workspace
 
@@ -107,6 +108,24 @@ def test_track_stock_equals_batch(spark, sf001, split_tables, tmp_path):
     bought = inventory.purchases(events.dedupe_clicks(load(spark, sf001, "click_log")))
     batch = inventory.final_stock(bought, load(spark, sf001, "stock_feed"))
     assert _sorted(live, ["id", "count", "atp"]) == _sorted(batch, ["id", "count", "atp"])
+    known = {r.id for r in load(spark, sf001, "stock_feed").collect()}
+    rejected = stock_streams.read_rejects(spark, Workspace(str(tmp_path / "ws")))
+    assert _sorted(rejected, ["event_seq"]) == sorted(
+        ((r.event_seq,) for r in bought.collect() if r.product_id not in known), key=repr)
+
+
+def test_change_log_reads_the_last_table_and_what_follows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "COMPACT_EVERY", 3)
+    target, current = str(tmp_path / "log"), {}
+    for batch in [0, 1, 2, 3, 3, 4, 5, 6, 6, 7, 9]:  # 3 and 6 are retried, 8 never came
+        rows = {f"k{batch % 4}": batch, f"only {batch}": batch, None: batch}
+        current |= rows
+        common.append_version(spark.createDataFrame(list(rows.items()), "k string, v int").coalesce(1), batch, target, ["k"])
+        assert {r.k: r.v for r in common.read_latest(spark, target, ["k"]).collect()} == current
+    read = common.read_latest(spark, target, ["k"]).inputFiles()
+    assert len([f for f in read if "/changes/" in f]) == 1
+    before = common.read_latest(spark, target, ["k"], before=9).collect()
+    assert "only 9" not in {r.k for r in before} and "only 7" in {r.k for r in before}
 
 
 def test_request_stream_to_stock_equals_batch(spark, sf001, split_tables, tmp_path):
