@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.scalar import stock_flag
+from shelfwise.functions.scalar import parse_event_time, stock_flag
 
 # Rows with an order key in one block of this width share a window partition,
 # so even a product with a third of all purchases is cut into bounded tasks.
@@ -86,3 +86,20 @@ def final_stock(bought: DataFrame, stock: DataFrame, key: str = "product_id") ->
     opening = stock.select("id", F.col("count").alias("opening"))
     count = F.col("opening") - F.col("sold")
     return sold.join(opening, "id").select("id", count.alias("count"), stock_flag(count).alias("atp"))
+
+
+def days_of_stock(clicks: DataFrame, mapping: DataFrame, stock: DataFrame, days: int = 7) -> DataFrame:
+    """(id, count, daily_units, days_left) of each product in ``stock`` sold in the last ``days`` days.
+
+    The last days end with the newest click of any kind.  Units are summed per click id before the mapping
+    is joined, so a product that sells most is one row per task.
+    """
+    at = F.unix_seconds(parse_event_time(F.col("event_time")))
+    newest = clicks.select(F.max(at)).scalar()
+    sold = (purchases(clicks.select("event_seq", "event_time", "event_type", "product_id", "count").distinct())
+            .where(at > newest - days * 86400).groupBy("product_id").agg(F.sum("units").alias("units")))
+    daily = (sold.join(mapping, "product_id").groupBy(F.col("product_uid").alias("id"))
+             .agg((F.sum("units") / days).alias("daily_units")))
+    left = F.when(F.col("daily_units") > 0, F.when(F.col("count") > 0, F.col("count") / F.col("daily_units"))
+                  .when(F.col("count") <= 0, 0.0))
+    return stock.select("id", "count").join(daily, "id").select("id", "count", "daily_units", left.alias("days_left"))

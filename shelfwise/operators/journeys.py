@@ -21,23 +21,21 @@ def _minutes(time, length: int):
     return F.floor(F.unix_seconds(time) / (60 * length))
 
 
-def shown_prices(clicks: DataFrame, mapping: DataFrame, changes: DataFrame) -> DataFrame:
-    """(event_seq, id, price, catalog_price, difference) of each click whose price, time and product are known.
+def _with_prices_in_force(seen: DataFrame, changes: DataFrame) -> DataFrame:
+    """``seen`` (id, at, event_seq and more) with the list price and the multiplier in force at that moment.
 
     The change in force is the one with the highest ``seq`` among those captured by then.  A
     product's timeline is cut into blocks: what was in force when a block began comes from the
     blocks before it, one row each, so not even the busiest product is one task.
     """
+    own = [c for c in seen.columns if c not in ("id", "at")]
     change = changes.where(F.col("feed").isin("descriptions", "prices"))
     listed, factor = (
         F.when(F.col("feed") == feed, F.struct("seq", decode_doc(F.col("doc"), feed)[field].alias("value")))
         for feed, field in (("descriptions", "price"), ("prices", "pred_price")))
     changed = change.select("id", F.col("captured_at").alias("at"), listed.alias("listed"), factor.alias("factor"))
-    seen = (clicks.select("event_seq", "event_time", "product_id", "price").where("price IS NOT NULL").distinct()
-            .withColumn("at", parse_event_time(F.col("event_time"))).where("at IS NOT NULL")
-            .join(mapping, "product_id").select(F.col("product_uid").alias("id"), "at", "event_seq", "price"))
     rows = changed.unionByName(seen, allowMissingColumns=True).withColumn("block", _minutes(F.col("at"), BLOCK_MINUTES))
-    rows = store(rows, work_folder(clicks.sparkSession, "shown_prices"))
+    rows = store(rows, work_folder(seen.sparkSession, "prices_in_force"))
 
     earlier = Window.partitionBy("id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     begins = (rows.groupBy("id", "block").agg(F.max("listed").alias("listed"), F.max("factor").alias("factor"))
@@ -45,15 +43,43 @@ def shown_prices(clicks: DataFrame, mapping: DataFrame, changes: DataFrame) -> D
     # A change counts for clicks of the same instant.
     inside = (Window.partitionBy("id", "block").orderBy("at", F.col("event_seq").isNotNull())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    in_force = rows.select("id", "block", "event_seq", "price",
-                           *(F.max(c).over(inside).alias(c) for c in ("listed", "factor")))
-    latest = {c: F.greatest(F.col(c), F.col(f"{c}_before"))["value"] for c in ("listed", "factor")}
-    return (in_force.where("event_seq IS NOT NULL").join(begins, ["id", "block"])
-            .withColumn("catalog_price", latest["listed"] * latest["factor"])
+    in_force = rows.select("id", "block", *own, *(F.max(c).over(inside).alias(c) for c in ("listed", "factor")))
+    latest = (F.greatest(F.col(c), F.col(f"{c}_before"))["value"].alias(c) for c in ("listed", "factor"))
+    return in_force.where("event_seq IS NOT NULL").join(begins, ["id", "block"]).select("id", *own, *latest)
+
+
+def _timed(clicks: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Clicks, each once, whose time and catalog product are known."""
+    return (clicks.distinct().withColumn("at", parse_event_time(F.col("event_time"))).where("at IS NOT NULL")
+            .join(mapping, "product_id").withColumnRenamed("product_uid", "id").drop("product_id", "event_time"))
+
+
+def shown_prices(clicks: DataFrame, mapping: DataFrame, changes: DataFrame) -> DataFrame:
+    """(event_seq, id, price, catalog_price, difference) of each click whose price, time and product are known."""
+    seen = clicks.select("event_seq", "event_time", "product_id", "price").where("price IS NOT NULL")
+    return (_with_prices_in_force(_timed(seen, mapping), changes)
+            .withColumn("catalog_price", F.col("listed") * F.col("factor"))
             .select("event_seq", "id", "price", "catalog_price",
                     (F.col("price") - F.col("catalog_price")).alias("difference")))
 
 
+def price_response(clicks: DataFrame, mapping: DataFrame, changes: DataFrame) -> DataFrame:
+    """Views, purchases, units and revenue of each product under each price multiplier it has had.
+
+    Every view, cart add and purchase counts for the multiplier in force at its time, and is left
+    out where there was none.  A multiplier that returns later adds to the same row.
+    """
+    seen = (clicks.select("event_seq", "event_time", "event_type", "product_id", "price", "count")
+            .where(F.col("event_type").isin(*FUNNEL_TYPES)))
+    bought, units = F.col("event_type") == "purchase", F.coalesce("count", F.lit(1))
+    return (_with_prices_in_force(_timed(seen, mapping), changes).where("factor IS NOT NULL")
+            .groupBy("id", F.col("factor").alias("pred_price"))
+            .agg(F.count("*").alias("total_views"), F.count_if(bought).alias("purchases"),
+                 F.coalesce(F.sum(F.when(bought, units)), F.lit(0)).alias("units"),
+                 F.coalesce(F.sum(F.when(bought, F.col("price") * units)), F.lit(0.0)).alias("revenue"))
+            .withColumn("purchase_rate", F.col("purchases") / F.col("total_views")))
+
+
 def search_click_through(searches: DataFrame, clicks: DataFrame, visitors: DataFrame, mapping: DataFrame) -> DataFrame:
     """(text, searches, clicked, purchased, mrr) per typed text, in lower case and without blanks around it.
 

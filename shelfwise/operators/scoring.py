@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.scalar import beta_percentile, blend_score, smoothed_rate
+from shelfwise.functions.scalar import beta_percentile, blend_score, parse_event_time, smoothed_rate
 
 
 def funnel_priors(counts: DataFrame, cart_numerator: str = "purchase") -> DataFrame:
@@ -64,3 +64,28 @@ def product_scores(clicks: DataFrame, mapping: DataFrame, cart_numerator: str =
 
     counts = funnel_counts(clicks)
     return map_scores(score_products(funnel_priors(counts, cart_numerator)), mapping)
+
+
+def validate_scores(clicks: DataFrame, days: int = 7) -> DataFrame:
+    """How much products of each score band sold in the last ``days`` days, scored by the clicks before.
+
+    ``clicks`` holds each click once.  Those without a valid time or a product are left out.  Both
+    periods are counted in one aggregation per product.
+    """
+    from shelfwise.operators.events import FUNNEL_TYPES
+
+    timed = (clicks.withColumn("at", F.unix_seconds(parse_event_time(F.col("event_time"))))
+             .where("at IS NOT NULL AND product_id IS NOT NULL"))
+    later = F.col("at") > timed.select(F.max("at")).scalar() - days * 86400
+    seen, bought, carted = (F.coalesce(F.col("event_type").isin(*types), F.lit(False))
+                            for types in (FUNNEL_TYPES, ("purchase",), ("cart",)))
+    counts = timed.groupBy("product_id").agg(
+        F.count_if(~later).alias("earlier"), F.count_if(~later & seen).alias("total_views"),
+        F.count_if(~later & bought).alias("purchase"), F.count_if(~later & carted).alias("cart"),
+        F.count_if(later & seen).alias("later_views"), F.count_if(later & bought).alias("later_purchases"))
+    scored = score_products(funnel_priors(counts.where("earlier > 0"))).where("score IS NOT NULL")
+    band = F.least(F.floor(F.col("score") / 10) * 10, F.lit(90)).cast("int")
+    return (scored.groupBy(band.alias("band"))
+            .agg(F.count("*").alias("products"), F.sum("later_views").alias("later_views"),
+                 F.sum("later_purchases").alias("later_purchases"))
+            .withColumn("purchase_rate", F.try_divide("later_purchases", "later_views")))

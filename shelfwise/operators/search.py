@@ -284,3 +284,21 @@ def autocomplete(grams: DataFrame, suggestions: DataFrame, requests: DataFrame,
                                                F.col("query").asc())
     return (scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
             .select("query_id", "rank", F.col("query").alias("suggestion"), "count", "irscore"))
+
+
+def phrase(text: str) -> Column:
+    """A typed text in lower case, with single spaces for white space inside and none around it."""
+    return F.trim(F.regexp_replace(F.lower(text), r"(?U)\s+", " "))
+
+
+def searched_phrases(searches: DataFrame) -> DataFrame:
+    """Distinct (query, visitor) of the searches that showed a product."""
+    return (searches.where(F.exists("shown", lambda item: item.isNotNull()))
+            .select(phrase("text").alias("query"), "visitor").where("query != ''").distinct())
+
+
+def popular_phrases(suggestions: DataFrame, searched: DataFrame) -> DataFrame:
+    """Suggestions with one more count for each visitor who searched for the phrase."""
+    visitors = searched.groupBy("query").agg(F.count("visitor").alias("count"))
+    known = suggestions.select(phrase("query").alias("query"), F.coalesce("count", F.lit(0)).alias("count"))
+    return known.where("query != ''").unionByName(visitors).groupBy("query").agg(F.sum("count").alias("count"))

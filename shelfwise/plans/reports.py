@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import baskets, journeys, pricing
+from shelfwise.operators import baskets, inventory, journeys, pricing
+from shelfwise.operators.catalog import merge_changes
 from shelfwise.plans import carts
+from shelfwise.plans.catalog import MAINTAIN_CATALOG_SQL
 from shelfwise.sources import load
 
 
@@ -30,10 +32,21 @@ def backtest_price_model(spark: SparkSession, tables: str) -> DataFrame:
     return pricing.backtest_price_model(load(spark, tables, "sales_periods"))
 
 
-# The first two stated in SQL (DuckDB), used by the tests to check the jobs.
+def price_response(spark: SparkSession, tables: str) -> DataFrame:
+    """What each product sold and earned under each price multiplier it has had."""
+    return journeys.price_response(*(load(spark, tables, name) for name in ("click_log", "id_mapping", "feed_changes")))
+
+
+def forecast_stockouts(spark: SparkSession, tables: str) -> DataFrame:
+    """How many days the stock of each product lasts at last week's pace."""
+    return inventory.days_of_stock(load(spark, tables, "click_log"), load(spark, tables, "id_mapping"),
+                                   merge_changes(load(spark, tables, "feed_changes")))
+
+
+# Results stated in SQL (DuckDB), used by the tests to check the jobs.
 
 _CLICK_TIMES_SQL = """
-SELECT DISTINCT event_seq, event_type, product_id, price, try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') AS t
+SELECT DISTINCT event_seq, event_type, product_id, price, "count", try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') AS t
 FROM click_log
 WHERE regexp_matches(event_time, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$')
 """
@@ -62,3 +75,27 @@ SELECT trim(lower(coalesce(text, '')), ' ') AS text, count(*) AS searches, count
        count(*) FILTER (WHERE bought) AS purchased, avg(coalesce(1.0 / place, 0)) AS mrr
 FROM search_log LEFT JOIN f USING (search_id) GROUP BY 1
 """
+
+PRICE_RESPONSE_SQL = f"""
+WITH c AS (SELECT event_seq, event_type, price, coalesce("count", 1) AS units, t, product_uid AS id
+           FROM ({_CLICK_TIMES_SQL}) JOIN id_mapping USING (product_id)
+           WHERE t IS NOT NULL AND event_type IN ('view', 'cart', 'purchase')),
+p AS (SELECT event_seq, TRY_CAST(json_extract_string(arg_max(doc, seq), '$.pred_price') AS DOUBLE) AS pred_price
+      FROM c JOIN feed_changes f ON f.id = c.id AND f.captured_at <= c.t AND feed = 'prices' GROUP BY event_seq)
+SELECT id, pred_price, count(*) AS total_views, count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       CAST(coalesce(sum(units) FILTER (WHERE event_type = 'purchase'), 0) AS BIGINT) AS units,
+       coalesce(sum(price * units) FILTER (WHERE event_type = 'purchase'), 0) AS revenue,
+       count(*) FILTER (WHERE event_type = 'purchase') / count(*) AS purchase_rate
+FROM c JOIN p USING (event_seq) WHERE pred_price IS NOT NULL GROUP BY id, pred_price
+"""
+
+FORECAST_STOCKOUTS_SQL = f"""
+WITH c AS ({_CLICK_TIMES_SQL}),
+s AS (SELECT product_uid AS id, sum(coalesce("count", 1)) / 7 AS daily_units
+      FROM c JOIN id_mapping USING (product_id)
+      WHERE event_type = 'purchase' AND t > (SELECT max(t) FROM c) - INTERVAL 7 DAY GROUP BY 1)
+SELECT id, "count", daily_units,
+       CASE WHEN "count" IS NULL OR daily_units <= 0 THEN NULL WHEN "count" <= 0 THEN 0
+            ELSE "count" / daily_units END AS days_left
+FROM ({MAINTAIN_CATALOG_SQL}) JOIN s USING (id)
+"""

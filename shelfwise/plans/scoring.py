@@ -33,6 +33,12 @@ def product_scores_cart_corrected(spark: SparkSession, tables: str) -> DataFrame
     return score_table(spark, tables, cart_numerator="cart")
 
 
+def validate_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether the score predicts sales: last week's purchases by the score from the clicks before."""
+    return scoring.validate_scores(events.dedupe_clicks(
+        load(spark, tables, "click_log").select("event_seq", "event_time", "event_type", "product_id")))
+
+
 # The results above stated in SQL (DuckDB), used by the tests.  DuckDB has no Beta CDF; I_x(a, b) is summed as the
 # series  x^a (1-x)^b  sum_j  Gamma(a+b+j) / (Gamma(a+1+j) Gamma(b))  x^j.
 
@@ -70,3 +76,25 @@ SELECT m.product_uid, s.score FROM id_mapping m LEFT JOIN s ON m.product_id = s.
 FUNNEL_PRIORS_SQL = _priors_sql("purchase")
 PRODUCT_SCORES_SQL = _scores_sql("purchase")
 PRODUCT_SCORES_CART_CORRECTED_SQL = _scores_sql("cart")
+
+VALIDATE_SCORES_SQL = f"""
+WITH e AS (SELECT DISTINCT event_seq, event_type, product_id, try_strptime(event_time, '%Y-%m-%d %H:%M:%S UTC') AS t
+           FROM click_log WHERE product_id IS NOT NULL
+             AND regexp_matches(event_time, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} UTC$')),
+l AS (SELECT product_id, event_type, t > (SELECT max(t) FROM e) - INTERVAL 7 DAY AS later FROM e WHERE t IS NOT NULL),
+f AS (SELECT product_id,
+             count(*) FILTER (WHERE NOT later AND event_type IN ('view', 'cart', 'purchase')) AS total_views,
+             count(*) FILTER (WHERE NOT later AND event_type = 'purchase') AS purchase,
+             count(*) FILTER (WHERE NOT later AND event_type = 'cart') AS cart,
+             count(*) FILTER (WHERE later AND event_type IN ('view', 'cart', 'purchase')) AS later_views,
+             count(*) FILTER (WHERE later AND event_type = 'purchase') AS later_purchases
+      FROM l GROUP BY product_id HAVING count(*) FILTER (WHERE NOT later) > 0),
+m AS (SELECT avg(total_views) AS v, avg(purchase) AS a, avg(cart) AS c FROM f),
+s AS (SELECT later_views, later_purchases, 70 * {_beta_sql('(purchase + a) / (total_views + v)', 'a', '(v - a)')}
+             + 30 * {_beta_sql('(purchase + c) / (total_views + v)', 'c', '(v - c)')} AS score
+      FROM f, m WHERE a > 0 AND v > a AND c > 0 AND v > c)
+SELECT CAST(least(floor(score / 10) * 10, 90) AS INTEGER) AS band, count(*) AS products,
+       CAST(sum(later_views) AS BIGINT) AS later_views, CAST(sum(later_purchases) AS BIGINT) AS later_purchases,
+       sum(later_purchases) / nullif(sum(later_views), 0) AS purchase_rate
+FROM s GROUP BY 1
+"""

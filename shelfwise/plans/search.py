@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import catalog, embedding, neighbours, search
 from shelfwise.plans.catalog import serving
-from shelfwise.sources import load, work_folder, write_snapshot
+from shelfwise.sources import ensure_folder, load, work_folder, write_snapshot
 from shelfwise.sources.sinks import read_snapshot, store
 
 
@@ -122,11 +122,35 @@ def edge_grams(spark: SparkSession, tables: str, target: str | None = None) -> D
     return spark.read.parquet(write_snapshot(search.suggestion_grams(load(spark, tables, "suggestion_log")), target))
 
 
-def autocomplete(spark: SparkSession, tables: str, index: str | None = None) -> DataFrame:
-    """Top 10 fuzzy prefix suggestions for every suggest request."""
-    grams = read_snapshot(spark, f"{index}/grams") if index else edge_grams(spark, tables)
-    return search.autocomplete(grams, load(spark, tables, "suggestion_log"),
-                               _requests(spark, tables, "suggest"))
+def refresh_suggestions(spark: SparkSession, tables: str, target: str | None = None) -> DataFrame:
+    """Add what visitors search for to the suggestion table, and write it for :func:`autocomplete`.
+
+    The folder ``target`` also remembers who searched for what, so a later run with it, on the same
+    or on newer searches, counts no visitor twice.
+    """
+    target = target or work_folder(spark, "suggestions")
+    seen = spark.read.schema("query string, visitor string").parquet(ensure_folder(spark, f"{target}/visitors"))
+    found = search.searched_phrases(load(spark, tables, "search_log"))
+    same = found["query"].eqNullSafe(seen["query"]) & found["visitor"].eqNullSafe(seen["visitor"])
+    found.join(seen, same, "left_anti").write.mode("append").parquet(f"{target}/visitors")
+    # An interrupted run may have left some pairs twice.
+    seen = spark.read.schema(seen.schema).parquet(f"{target}/visitors").distinct()
+    return store(search.popular_phrases(load(spark, tables, "suggestion_log"), seen), f"{target}/phrases")
+
+
+def autocomplete(spark: SparkSession, tables: str, index: str | None = None,
+                 suggestions: str | None = None) -> DataFrame:
+    """Top 10 fuzzy prefix suggestions for every suggest request.
+
+    ``suggestions`` is a folder of :func:`refresh_suggestions`, to be used instead of the suggestion log.
+    """
+    if suggestions:
+        phrases = read_snapshot(spark, f"{suggestions}/phrases")
+        grams = search.suggestion_grams(phrases)
+    else:
+        phrases = load(spark, tables, "suggestion_log")
+        grams = read_snapshot(spark, f"{index}/grams") if index else edge_grams(spark, tables)
+    return search.autocomplete(grams, phrases, _requests(spark, tables, "suggest"))
 
 
 def embed_titles(spark: SparkSession, tables: str) -> DataFrame:
@@ -362,3 +386,12 @@ def unanswered_search_requests(spark: SparkSession, tables: str, index: str | No
               .when(needs_vec & ~has_vec, F.lit("no_vector"))
               .otherwise(F.lit("no_match")))
     return reqs.join(answered, "query_id", "left_anti").select("query_id", "mode", reason.alias("reason"))
+
+_PHRASE_SQL = r"trim(regexp_replace(lower({0}), '[\s\x0B\x{{85}}\pZ]+', ' ', 'g'))"
+REFRESH_SUGGESTIONS_SQL = f"""
+WITH s AS (SELECT {_PHRASE_SQL.format('text')} AS query, count(DISTINCT visitor) AS n FROM search_log
+           WHERE list_count(shown) > 0 GROUP BY 1),
+p AS (SELECT {_PHRASE_SQL.format('query')} AS query, coalesce("count", 0) AS n FROM suggestion_log
+      UNION ALL SELECT query, n FROM s)
+SELECT query, CAST(sum(n) AS BIGINT) AS count FROM p WHERE query <> '' GROUP BY query
+"""

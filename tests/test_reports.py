@@ -91,3 +91,17 @@ def test_encoded_titles_lie_among_their_own_kind(spark, sf001):
             closer.append(cosine[types == r.articleType].mean() - cosine[types != r.articleType].mean())
             assert by_title.setdefault(r.title, r.vec) == r.vec
     assert len(closer) > 10 and np.mean(closer) > 0.1
+
+
+def test_suggestions_count_each_visitor_once(spark, sf001, tmp_path):
+    """The search log arrives in two parts, one of them twice; the result is that of all searches at once."""
+    searches, phrases = load(spark, sf001, "search_log"), load(spark, sf001, "suggestion_log")
+    target = str(tmp_path / "suggestions")
+    for part in (0, 1, 1):
+        folder = tmp_path / str(part)
+        searches.where(F.col("search_id") % 2 == part).write.mode("ignore").parquet(f"{folder}/search_log.parquet")
+        phrases.write.mode("ignore").parquet(f"{folder}/suggestion_log.parquet")
+        found = search.refresh_suggestions(spark, str(folder), target)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, search.refresh_suggestions(spark, sf001).collect()))
+    offered = {r.suggestion for r in search.autocomplete(spark, sf001, suggestions=target).collect()}
+    assert offered and offered <= {r["query"] for r in found.collect()}

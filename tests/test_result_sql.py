@@ -40,6 +40,10 @@ CASES = {
     "maintain_search_index": (search_index.maintain_search_index, search_index.MAINTAIN_SEARCH_INDEX_SQL),
     "audit_shown_prices": (reports.audit_shown_prices, reports.AUDIT_SHOWN_PRICES_SQL),
     "search_click_through": (reports.search_click_through, reports.SEARCH_CLICK_THROUGH_SQL),
+    "price_response": (reports.price_response, reports.PRICE_RESPONSE_SQL),
+    "forecast_stockouts": (reports.forecast_stockouts, reports.FORECAST_STOCKOUTS_SQL),
+    "validate_scores": (scoring.validate_scores, scoring.VALIDATE_SCORES_SQL),
+    "refresh_suggestions": (search.refresh_suggestions, search.REFRESH_SUGGESTIONS_SQL),
     "complete_products": (catalog.complete_products, catalog.COMPLETE_PRODUCTS_SQL),
     "available_products": (catalog.available_products, catalog.AVAILABLE_PRODUCTS_SQL),
     "featured_products": (catalog.featured_products, catalog.FEATURED_PRODUCTS_SQL),
