@@ -7,6 +7,9 @@ the digest of its payload.  Joining the two gives back the original records.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ from shelfwise.sources.tables import work_folder
 
 HEADERS = "record_id string, page_id long, digest binary, header string"
 PAYLOADS = "digest binary, payload binary"
+#: The profile of revisit records whose payload equals that of an earlier record.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -32,16 +37,21 @@ def _field(name: str) -> Column:
     return F.nullif(F.regexp_extract("header", rf"\n{name}: ([^\r]*)\r\n", 1), F.lit(""))
 
 
-def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
+def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, captured_at: datetime | None = None) -> None:
     """Archive one record per row of ``pages`` (page_id, url, html) in ``folder``.
 
+    All records are dated ``captured_at``, by default now; a time without a zone is taken as UTC.  Their ids
+    differ from those of every other archive, so archives can be merged.
+
     Of rows with equal payloads, that with the largest page_id becomes a response record
     and the others revisit it.  Payloads under ``least_bytes`` are all responses.  A null
     html is an empty payload, a null url an empty address.  If the largest page_id occurs
     twice with one payload, one of the two rows is the response.  Line ends in an address
     are percent-encoded.  Other columns are ignored, and no rows give an empty archive.
     """
-    spark = pages.sparkSession
+    spark, archive = pages.sparkSession, uuid4().hex
+    moment = captured_at or datetime.now(timezone.utc)
+    date = (moment.astimezone(timezone.utc) if moment.tzinfo else moment).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", F.replace(F.replace(F.coalesce("url", F.lit("")), F.lit("\r"), F.lit("%0D")),
                                              F.lit("\n"), F.lit("%0A")).alias("url"), payload.alias("payload"))
@@ -52,8 +62,9 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     rows.select("page_id", "url", digest, F.octet_length("payload").alias("bytes"), base32_sha1(F.col("payload"))
                 .alias("sha1"), F.monotonically_increasing_id().alias("row")).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    uuid = lambda row: F.regexp_replace(F.md5(row.cast("string").cast("binary")),
-                                        "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "<urn:uuid:$1-$2-$3-$4-$5>")
+    # The digits 3 and 8 mark a UUID made from an MD5 digest.
+    uuid = lambda row: F.regexp_replace(F.md5(F.concat(F.lit(archive), row.cast("string")).cast("binary")),
+                                        "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "<urn:uuid:$1-$2-3$3-8$4-$5>")
     last = rows.groupBy("digest").agg(F.max(F.struct("page_id", "row")).alias("last"))
     rows = rows.join(last, "digest").withColumns({
         "revisits": (F.col("row") != F.col("last.row")) & (F.col("bytes") >= least_bytes),
@@ -61,9 +72,11 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0) -> None:
     end = F.lit("\r\n")
     header = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(F.col("revisits"), F.lit("revisit")).otherwise(F.lit("response")), end,
-        F.lit("WARC-Record-ID: "), F.col("record_id"), end, F.lit("WARC-Target-URI: "), F.col("url"), end,
+        F.lit("WARC-Record-ID: "), F.col("record_id"), end, F.lit(f"WARC-Date: {date}"), end,
+        F.lit("WARC-Target-URI: "), F.col("url"), end,
         F.lit("WARC-Payload-Digest: sha1:"), F.col("sha1"), end,
-        F.when(F.col("revisits"), F.concat(F.lit("WARC-Refers-To: "), uuid(F.col("last.row")), end,
+        F.when(F.col("revisits"), F.concat(F.lit(f"WARC-Profile: {SAME_PAYLOAD}"), end,
+                                           F.lit("WARC-Refers-To: "), uuid(F.col("last.row")), end,
                                            F.lit("WARC-Refers-To-Page: "),
                                            F.coalesce(F.col("last.page_id").cast("string"), F.lit("")), end))
         .otherwise(F.lit("")),

@@ -7,6 +7,8 @@ import hashlib
 import re
 import zlib
 from collections import Counter, defaultdict
+from datetime import datetime
+from uuid import UUID
 
 import pytest
 from pyspark.sql import functions as F
@@ -177,3 +179,17 @@ def test_archive_of_small_payloads_and_of_nothing(spark, tmp_path):
     assert {(1, "response"), (2, "response"), (3, "response"), (4, "response"), (5, "revisit")} <= types
     warc.write_archive(pages.limit(0), str(tmp_path / "b"))
     assert warc.read_archive(spark, str(tmp_path / "b")).count() == 0
+
+
+def test_archive_records_have_the_mandatory_fields(spark, tmp_path):
+    """Records are dated, revisits name their profile, and the ids of two archives differ."""
+    pages = spark.createDataFrame([(1, "u", "same"), (2, "u", "same")], "page_id long, url string, html string")
+    ids = []
+    for name in "ab":
+        warc.write_archive(pages, str(tmp_path / name), captured_at=datetime(2024, 5, 6, 7, 8, 9))
+        for r in warc.read_archive(spark, str(tmp_path / name)).collect():
+            fields = dict(line.split(": ", 1) for line in bytes(r.record).decode().split("\r\n")[1:] if ": " in line)
+            assert fields["WARC-Date"] == "2024-05-06T07:08:09Z"
+            assert ("WARC-Profile" in fields) == (r.record_type == "revisit") == (r.page_id == 1)
+            ids.append(UUID(fields["WARC-Record-ID"].strip("<>")))
+    assert len(set(ids)) == 4 and {i.version for i in ids} == {3}
