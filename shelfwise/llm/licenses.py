@@ -85,6 +85,34 @@ NAMES = {
     "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
     "BSD-2-Clause": "BSD 2-Clause License",
 }
+#: Other ways to write the notices: what leads to a name, and the names.
+_OTHER_FORMS = {
+    "Subject to the terms of the": {"MPL-2.0": "Mozilla Public License, v. 2.0"},
+    "Released under the": {"BSD-2-Clause": "2-Clause BSD License", "BSD-3-Clause": "3-Clause BSD License"},
+    "Licensed under the": {
+        "GPL-2.0": "GNU General Public License v2.0",
+        "GPL-3.0": "GNU General Public License v3.0",
+        "AGPL-3.0": "GNU Affero General Public License v3.0",
+        "LGPL-2.1": "GNU Lesser General Public License v2.1",
+        "LGPL-3.0": "GNU Lesser General Public License v3.0",
+    },
+    "Licensed under a": {
+        "CC-BY-4.0": "Creative Commons Attribution 4.0 International License",
+        "CC-BY-SA-4.0": "Creative Commons Attribution-ShareAlike 4.0 International License",
+        "CC-BY-NC-4.0": "Creative Commons Attribution-NonCommercial 4.0 International License",
+        "CC-BY-ND-4.0": "Creative Commons Attribution-NoDerivatives 4.0 International License",
+        "CC-BY-NC-SA-4.0": "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+        "CC-BY-NC-ND-4.0": "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    },
+}
+#: SPDX identifiers; those of the GNU licenses also say whether later versions are allowed.
+_IDENTIFIERS = [*NAMES, "ISC", *(f"{name}-{later}" for name in NAMES if "GPL" in name for later in ("only", "or-later"))]
+for _lead, _names in _OTHER_FORMS.items():
+    TEMPLATES |= {f"{license} other form": f"{_lead} {name}" for license, name in _names.items()}
+    NAMES |= {f"{license} other form": name for license, name in _names.items()}
+_TAGS = {f"{license} identifier": f"SPDX-License-Identifier: {license}" for license in _IDENTIFIERS}
+TEMPLATES |= _TAGS
+NAMES |= _TAGS
 _WORD = re.compile(r"\w+(?:[.\-]\w+)*")
 FOUND = "doc_id long, license string, coverage double, start_char long, end_char long"
 

@@ -336,3 +336,16 @@ def test_chat_round_trip(spark, part_chars):
     whole = {r.conv_id: r.token_ids for r in chat_format.format_conversations(turns, tokenizer).collect()}
     assert tokens == whole
     assert chat_format.read_back(chat_format.format_conversations(turns.limit(0), tokenizer)).count() == 0
+
+
+@pytest.mark.parametrize("text, license", [
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "MPL-2.0 other form"),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0 other form"),
+    ("It is licensed under the GNU General Public License v3.0", "GPL-3.0 other form"),
+    ("Released under the 3-Clause BSD License, see LICENSE", "BSD-3-Clause other form"),
+    ("// SPDX-License-Identifier: Apache-2.0", "Apache-2.0 identifier"),
+    ("# SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0-or-later identifier"),
+])
+def test_other_forms_of_license_notices(text, license):
+    templates = {name: licenses.words_of(template) for name, template in licenses.TEMPLATES.items()}
+    assert list(licenses.find_licenses(text, templates)) == [license]
