@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfwise.operators.neighbours import related
+from shelfwise.operators.neighbours import _groups, related
 from shelfwise.plans import search
 from shelfwise.plans.catalog import serving
 
@@ -65,3 +65,35 @@ def test_recall_on_a_large_catalog_with_one_crowded_region(spark):
         best[ids[i]] = -np.sort(-scores)[:10]
     assert len(found) == 10 * n
     assert recall([r for r in found if r.id in best], best) >= 0.9
+
+
+def shuffled(found):
+    """Bytes that the last step of a collected result wrote for its shuffles."""
+    def walk(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return walk(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return walk(node.plan())
+        own = node.metrics().get("shuffleBytesWritten") if node.nodeName() == "Exchange" else None
+        children = node.children()
+        return (own.get().value() if own else 0) + sum(walk(children.apply(i)) for i in range(children.size()))
+    return walk(found._jdf.queryExecution().executedPlan())
+
+
+def test_vectors_are_not_sent_to_every_cell(spark):
+    n, size = 8_000, 96
+    draw = np.random.default_rng(4)
+    centers = draw.normal(size=(12, size))
+    vectors = (centers[draw.integers(0, 12, n)] + draw.normal(size=(n, size))).astype(np.float32)
+    found = related(spark.createDataFrame(pa.table({
+        "id": [f"p{i:06}" for i in range(n)], "available": np.ones(n, dtype=bool),
+        "vec": pa.FixedSizeListArray.from_arrays(pa.array(vectors.ravel()), size).cast(pa.list_(pa.float32()))})))
+    assert len(found.collect()) == 10 * n
+    assert shuffled(found) < 9 * vectors.nbytes
+
+
+def test_groups_of_equal_and_empty_cells():
+    sizes = np.array([0, 5, 5, 0, 90, 5, 5, 5])
+    group = _groups(np.ones((8, 3)), sizes)
+    assert sorted(set(group.tolist())) == list(range(group.max() + 1))
+    assert np.bincount(group, weights=sizes).max() == 90
